@@ -6,6 +6,7 @@ from strata.functions.columns import (
     calendar_parts,
     epoch_ms_to_timestamp,
     half_up_ratio,
+    lenient_number,
     minutes_between,
     month_key,
     strict_number,
@@ -18,6 +19,7 @@ __all__ = [
     "calendar_parts",
     "epoch_ms_to_timestamp",
     "half_up_ratio",
+    "lenient_number",
     "json_object_or_null",
     "minutes_between",
     "month_key",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch origin as a wall-clock timestamp; adding milliseconds to it gives the
-# UTC wall-clock time regardless of the session time zone.
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """The epoch as a wall-clock timestamp. Adding epoch milliseconds to it
+    gives the UTC wall-clock time regardless of the session time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -17,7 +19,7 @@ def _col(c: str | Column) -> Column:
 def epoch_ms_to_timestamp(c: str | Column) -> Column:
     """Epoch milliseconds (integer or double) to a UTC wall-clock ``TIMESTAMP_NTZ``
     that keeps the milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(c).cast("long"), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(c).cast("long"), epoch_ntz())
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
@@ -31,10 +33,19 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(F.regexp_like(c, F.lit(r"^\s*$")), F.lit(None)).otherwise(c)
 
 
-def strict_number(c: str | Column, to_type: str) -> Column:
-    """Cast text to ``to_type``: blank text is null, anything else must convert
-    (under ANSI mode a bad value fails the job rather than silently nulling)."""
-    return blank_to_null(c).cast(to_type)
+def strict_number(c: str | Column, to_type: str, what: str = "value") -> Column:
+    """Cast text to ``to_type``: blank text is null, and any other text that
+    does not convert fails the job (whatever the session's ANSI setting)."""
+    text = blank_to_null(c)
+    value = text.try_cast(to_type)
+    bad = text.isNotNull() & value.isNull()
+    message = F.concat(F.lit(f"cannot convert {what} to {to_type}: "), text)
+    return F.when(bad, F.raise_error(message).cast(to_type)).otherwise(value)
+
+
+def lenient_number(c: str | Column, to_type: str) -> Column:
+    """Cast text to ``to_type``: blank or unconvertible text is null."""
+    return blank_to_null(c).try_cast(to_type)
 
 
 def month_key(ts: str | Column) -> Column:

@@ -40,10 +40,10 @@ def top_level_text(obj: str | Column, key: str, ignore_case: bool = False) -> Co
     is null); otherwise the first key equal to ``key`` without regard to case.
     """
     obj = _col(obj)
-    exact = F.element_at(obj, F.lit(key))
+    exact = F.try_element_at(obj, F.lit(key))
     if not ignore_case:
         return F.when(F.map_contains_key(obj, F.lit(key)), exact)
     folded = F.map_filter(obj, lambda k, _v: F.lower(k) == F.lit(key.lower()))
     return F.when(F.map_contains_key(obj, F.lit(key)), exact).otherwise(
-        F.element_at(F.map_values(folded), 1)
+        F.try_element_at(F.map_values(folded), F.lit(1))
     )

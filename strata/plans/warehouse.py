@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import calendar_parts, epoch_ms_to_timestamp, strict_number
+from strata.functions.columns import calendar_parts, epoch_ms_to_timestamp, epoch_ntz, strict_number
 from strata.operators.surrogate import with_dense_id
 from strata.schemas import SONGPLAY_COLUMNS
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 # ---------------------------------------------------------------- staging
 
 
@@ -146,7 +144,7 @@ def users_latest_level(staged_events: DataFrame) -> DataFrame:
 
     pick = F.struct(
         # microseconds from ts back to the epoch: smaller means later
-        F.timestamp_diff("MICROSECOND", F.col("ts"), _EPOCH).alias("neg_ts"),
+        F.timestamp_diff("MICROSECOND", F.col("ts"), epoch_ntz()).alias("neg_ts"),
         *[e.alias(f"{c}_{i}") for c in ("level", "firstName", "lastName", "gender") for i, e in enumerate(nulls_last(c))],
         F.col("level").alias("v_level"),
         F.col("firstName").alias("v_first"),

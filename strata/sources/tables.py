@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Session setting naming the shared folder under which jobs write their runs.
-WORKSPACE_CONF = "strata.workspace.dir"
+WORKSPACE_CONF = "spark.strata.workspace.dir"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
-    Taken from the ``strata.workspace.dir`` session setting; otherwise a
+    Taken from the ``spark.strata.workspace.dir`` session setting; otherwise a
     ``strata`` folder under the cluster's ``spark.checkpoint.dir`` (a shared
     location by contract); otherwise under ``spark.sql.warehouse.dir``.
     """

@@ -36,13 +36,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
-        .config("strata.workspace.dir", f"{scratch}/workspace")
+        .config("spark.strata.workspace.dir", f"{scratch}/workspace")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-    session.conf.set("strata.workspace.dir", f"{scratch}/workspace")
+    session.conf.set("spark.strata.workspace.dir", f"{scratch}/workspace")
     yield session
 
 
