@@ -18,7 +18,10 @@ from strata.jobs.star import staged_inputs
 from strata.plans import quality as dq
 from strata.plans import reports as rp
 from strata.plans import warehouse as wh
-from strata.sources.sinks import register_table, write_parquet
+from strata.schemas import SONGPLAY_COLUMNS, SONGPLAYS_DDL, struct
+from strata.operators.surrogate import with_dense_id
+from pyspark.errors import AnalysisException
+from strata.sources.sinks import append_parquet, register_table, write_parquet
 from strata.sources.tables import new_run_dir, read_table
 
 WAREHOUSE_DB = "strata_warehouse"
@@ -176,3 +179,21 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
         register_table(spark, REPORTS_DB, name, path)
         written[name] = spark.table(f"`{REPORTS_DB}`.`{name}`")
     return dq.row_counts(written).select(F.col("table_name").alias("report_name"), "row_count")
+
+
+def append_songplays_batch(
+    spark: SparkSession, table_path: str, staged_events: DataFrame, staged_songs: DataFrame
+) -> int:
+    """Append one batch of events to the fact at ``table_path``: the batch's
+    distinct matched plays get ids continuing after the rows already in the
+    table (earlier batches keep their rows and ids). Returns rows appended.
+
+    Batches must not share plays (e.g. one batch per calendar month)."""
+    try:
+        start = spark.read.parquet(table_path).count()
+    except AnalysisException:
+        start = 0
+    rows = wh.songplay_rows(staged_events, staged_songs)
+    numbered = with_dense_id(rows, SONGPLAY_COLUMNS, "songplay_id", start)
+    append_parquet(numbered, table_path, struct(SONGPLAYS_DDL))
+    return spark.read.parquet(table_path).count() - start
