@@ -139,3 +139,37 @@ def crawl_zone_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     publish_lakehouse(spark, landing(spark, source_dir), run_dir=run_dir)
     return crawl_zones(spark, run_dir, f"{LAKEHOUSE_DB}_crawled")
 
+
+
+def _zone_job(spark: SparkSession, df: DataFrame, zone: str, name: str) -> DataFrame:
+    run_dir = new_run_dir(spark, f"zone_{name}")
+    return _write_zone_table(spark, df, run_dir, zone, name, LAKEHOUSE_DB)
+
+
+def customer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and register the trusted customer table; return it."""
+    return _zone_job(spark, landing(spark, source_dir).customer_trusted, "trusted", "customer_trusted")
+
+
+def accelerometer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and register the trusted phone reading table; return it."""
+    z = landing(spark, source_dir)
+    return _zone_job(spark, z.accelerometer_trusted, "trusted", "accelerometer_trusted")
+
+
+def customer_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and register the curated customer table; return it."""
+    return _zone_job(spark, landing(spark, source_dir).customer_curated, "curated", "customer_curated")
+
+
+def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and register the trusted device reading table; return it."""
+    z = landing(spark, source_dir)
+    return _zone_job(spark, z.step_trainer_trusted, "trusted", "step_trainer_trusted")
+
+
+def machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and register the curated training table; return it."""
+    z = landing(spark, source_dir)
+    ml = lk.machine_learning_curated(z.accelerometer_trusted, z.step_trainer_trusted)
+    return _zone_job(spark, ml, "curated", "machine_learning_curated")

@@ -114,3 +114,14 @@ def alignment_fanout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def device_sharing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return lk.device_sharing_groups(landing(spark, source_dir).customers)
+
+
+def train_step_detector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the step-detection model on the curated training table, save it
+    under the workspace, and return its held-out evaluation."""
+    from strata.plans.step_model import train_step_detector as train
+    from strata.sources.tables import new_run_dir
+
+    model, report = train(machine_learning_curated(spark, source_dir))
+    model.save(f"{new_run_dir(spark, 'step_detector')}/model")
+    return report
