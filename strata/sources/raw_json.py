@@ -23,7 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import epoch_ms_to_timestamp, lenient_number, strict_number
+from strata.functions.columns import (
+    blank_to_null,
+    epoch_ms_to_timestamp,
+    lenient_number,
+    strict_number,
+)
 from strata.functions.json import json_object_or_null, top_level_text
 from strata.schemas import (
     ACCELEROMETER_DDL,
@@ -53,8 +58,7 @@ def raw_lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(base)
+        .text(base, wholetext=True)
         .select(F.input_file_name().alias("uri"), "value")
     )
     # The file URI ends with "<root path>/<relative path>".
@@ -84,16 +88,27 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fail_on_malformed(lines: DataFrame) -> DataFrame:
+def _checked(lines: DataFrame, ddl: str) -> DataFrame:
+    """Lines parsed to ``obj``; the job fails on the first line that is not one
+    JSON object or whose non-blank value for a numeric column does not convert.
+    The checks sit in a filter, which is never pruned, so they run even for a
+    bare ``count()``."""
     obj = json_object_or_null("line")
-    msg = F.concat(
-        F.lit("malformed JSON line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")
-    )
-    # A filter is never pruned away, so the check runs even for a bare count().
-    checked = lines.select("path", "line_no", obj.alias("obj")).where(
-        F.when(F.col("obj").isNull(), F.raise_error(msg).cast("boolean")).otherwise(F.lit(True))
+    where = F.concat(F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
+    parsed = lines.select("path", "line_no", obj.alias("obj"))
+    bad_value = F.lit(False)
+    for field in struct(ddl).fields:
+        dtype = "long" if field.name == "ts" else field.dataType.simpleString()
+        if dtype == "string":
+            continue
+        text = blank_to_null(top_level_text(F.col("obj"), field.name))
+        bad_value = bad_value | (text.isNotNull() & text.try_cast(dtype).isNull())
+    failure = (
+        F.when(F.col("obj").isNull(), F.raise_error(F.concat(F.lit("malformed JSON line "), where)))
+        .when(bad_value, F.raise_error(F.concat(F.lit("value does not convert at "), where)))
+        .otherwise(F.lit(True))
     )
-    return checked
+    return parsed.where(failure)
 
 
 def _typed(obj: Column, ddl: str, *, ignore_case: bool, strict: bool, epoch_ts: set[str]) -> list[Column]:
@@ -117,7 +132,7 @@ def _typed(obj: Column, ddl: str, *, ignore_case: bool, strict: bool, epoch_ts:
 def load_staging_events(raw: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
     """Log events in the staging schema; ``ts`` epoch ms becomes a UTC
     wall-clock timestamp. Fails on any malformed line or bad value."""
-    checked = _fail_on_malformed(source_lines(raw, prefix))
+    checked = _checked(source_lines(raw, prefix), STAGING_EVENTS_DDL)
     return checked.select(
         *_typed(F.col("obj"), STAGING_EVENTS_DDL, ignore_case=False, strict=True, epoch_ts={"ts"})
     )
@@ -125,7 +140,7 @@ def load_staging_events(raw: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
 
 def load_staging_songs(raw: DataFrame, prefix: str = SONG_PREFIX) -> DataFrame:
     """Song records in the staging schema. Fails on any malformed line or bad value."""
-    checked = _fail_on_malformed(source_lines(raw, prefix))
+    checked = _checked(source_lines(raw, prefix), STAGING_SONGS_DDL)
     return checked.select(
         *_typed(F.col("obj"), STAGING_SONGS_DDL, ignore_case=False, strict=True, epoch_ts=set())
     )
