@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    The optimizer substitutes a projected column's definition wherever the
+    column is used, e.g. when it pushes a filter below the projection, so an
+    expensive expression used many times in a condition would be recomputed
+    for every use. Passing ``value`` through a one-element array and a lambda
+    leaves a single reference to it, whatever the optimizer inlines.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def epoch_ntz() -> Column:
     """The epoch as a wall-clock timestamp. Adding epoch milliseconds to it
     gives the UTC wall-clock time regardless of the session time zone."""

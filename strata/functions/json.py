@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.functions.columns import bind
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,12 +27,18 @@ def json_object_or_null(line: str | Column) -> Column:
     objects and arrays as JSON text, JSON null as null.
     """
     line = _col(line)
-    sentinel = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',"'), sentinel, F.lit('"]'))
-    parsed = F.try_parse_json(wrapped)
-    first = F.try_variant_get(parsed, "$[0]", "map<string,string>")
-    intact = F.try_variant_get(parsed, "$[1]", "string") == sentinel
-    return F.when(F.coalesce(intact, F.lit(False)), first)
+
+    def check(sentinel: Column) -> Column:
+        wrapped = F.concat(F.lit("["), line, F.lit(',"'), sentinel, F.lit('"]'))
+
+        def unwrap(parsed: Column) -> Column:
+            first = F.try_variant_get(parsed, "$[0]", "map<string,string>")
+            intact = F.try_variant_get(parsed, "$[1]", "string") == sentinel
+            return F.when(F.coalesce(intact, F.lit(False)), first)
+
+        return bind(F.try_parse_json(wrapped), unwrap)
+
+    return bind(F.xxhash64(line).cast("string"), check)
 
 
 def top_level_text(obj: str | Column, key: str, ignore_case: bool = False) -> Column:

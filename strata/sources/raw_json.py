@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
+    bind,
     blank_to_null,
     epoch_ms_to_timestamp,
     lenient_number,
@@ -93,22 +94,25 @@ def _checked(lines: DataFrame, ddl: str) -> DataFrame:
     JSON object or whose non-blank value for a numeric column does not convert.
     The checks sit in a filter, which is never pruned, so they run even for a
     bare ``count()``."""
-    obj = json_object_or_null("line")
     where = F.concat(F.col("path"), F.lit(":"), F.col("line_no").cast("string"))
-    parsed = lines.select("path", "line_no", obj.alias("obj"))
-    bad_value = F.lit(False)
-    for field in struct(ddl).fields:
-        dtype = "long" if field.name == "ts" else field.dataType.simpleString()
-        if dtype == "string":
-            continue
-        text = blank_to_null(top_level_text(F.col("obj"), field.name))
-        bad_value = bad_value | (text.isNotNull() & text.try_cast(dtype).isNull())
-    failure = (
-        F.when(F.col("obj").isNull(), F.raise_error(F.concat(F.lit("malformed JSON line "), where)))
-        .when(bad_value, F.raise_error(F.concat(F.lit("value does not convert at "), where)))
-        .otherwise(F.lit(True))
-    )
-    return parsed.where(failure)
+    parsed = lines.select("path", "line_no", json_object_or_null("line").alias("obj"))
+
+    def failure(obj: Column) -> Column:
+        bad_value = F.lit(False)
+        for field in struct(ddl).fields:
+            dtype = "long" if field.name == "ts" else field.dataType.simpleString()
+            if dtype == "string":
+                continue
+            text = blank_to_null(top_level_text(obj, field.name))
+            bad_value = bad_value | (text.isNotNull() & text.try_cast(dtype).isNull())
+        return (
+            F.when(obj.isNull(), F.raise_error(F.concat(F.lit("malformed JSON line "), where)))
+            .when(bad_value, F.raise_error(F.concat(F.lit("value does not convert at "), where)))
+            .otherwise(F.lit(True))
+        )
+
+    # The filter is pushed below the parse; bind keeps it to one parse per line.
+    return parsed.where(bind(F.col("obj"), failure))
 
 
 def _typed(obj: Column, ddl: str, *, ignore_case: bool, strict: bool, epoch_ts: set[str]) -> list[Column]:

@@ -35,3 +35,15 @@ def test_song_play_filter_and_pruning_reach_the_scan(spark, sf001):
     scan = [line for line in text.splitlines() if "listen_events" in line][0]
     for unused in ("firstName", "registration", "itemInSession", "method"):
         assert unused not in scan
+
+
+def test_staging_load_parses_each_line_a_bounded_number_of_times(spark, sf001):
+    # The all-or-nothing check is a filter that the optimizer pushes below the
+    # parse; the parsed map must not be re-derived once per checked column.
+    from strata.sources import raw_json as rj
+    from strata.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "raw_json_lines")
+    for load in (rj.load_staging_events, rj.load_staging_songs):
+        text = plan(load(raw))
+        assert text.count("xxhash64(") <= 4, text.count("xxhash64(")
