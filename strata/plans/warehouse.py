@@ -237,7 +237,7 @@ def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB SQL over the raw input tables, used by the tests as an independent
 # statement of what each function above returns.
 

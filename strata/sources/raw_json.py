@@ -178,7 +178,7 @@ def quarantine(raw: DataFrame, prefix: str) -> DataFrame:
     return malformed_lines(source_lines(raw, prefix))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB SQL over raw_json_lines. DuckDB's json_valid() is strict about
 # trailing text, which makes it an independent check of the sentinel parse.
 

@@ -21,7 +21,7 @@ def workspace_root(spark: SparkSession) -> str:
 
     Taken from the ``spark.strata.workspace.dir`` session setting; otherwise a
     ``strata`` folder under the cluster's ``spark.checkpoint.dir`` (a shared
-    location by contract); otherwise under ``spark.sql.warehouse.dir``.
+    location by convention); otherwise under ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
