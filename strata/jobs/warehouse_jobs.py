@@ -24,6 +24,12 @@ def users_latest_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(spark, source_dir).users_latest
 
 
+def level_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of subscription level between a user's consecutive events."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.level_transitions(events)
+
+
 def songs_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(spark, source_dir).songs
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import calendar_parts, epoch_ms_to_timestamp, epoch_ntz, strict_number
+from strata.operators.ordering import with_previous
 from strata.operators.surrogate import with_dense_id
 from strata.schemas import SONGPLAY_COLUMNS
 
@@ -166,6 +167,28 @@ def users_latest_level(staged_events: DataFrame) -> DataFrame:
     )
 
 
+def level_transitions(staged_events: DataFrame) -> DataFrame:
+    """Each change of a user's subscription level between consecutive logged
+    events (any page): ``user_id``, ``changed_at`` (time of the first event at
+    the new level), ``from_level`` and ``to_level``.
+
+    Events of a user are ordered by time, then session id, item in session and
+    level. The predecessor comes from :func:`strata.operators.with_previous`, so
+    a user with a huge history is spread over many tasks instead of one window
+    partition.
+    """
+    events = staged_events.where(
+        F.col("userId").isNotNull() & F.col("level").isNotNull()
+    ).select(F.col("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "level")
+    paired = with_previous(events, ["user_id"], ["ts", "sessionId", "itemInSession"], ["level"])
+    return paired.where(F.col("previous_level") != F.col("level")).select(
+        "user_id",
+        F.col("ts").alias("changed_at"),
+        F.col("previous_level").alias("from_level"),
+        F.col("level").alias("to_level"),
+    )
+
+
 def songs_dimension(staged_songs: DataFrame) -> DataFrame:
     """Distinct (song_id, title, artist_id, year, duration) with a song id."""
     return (
@@ -278,6 +301,16 @@ SELECT user_id, first_name, last_name, gender, level FROM (
 WHERE rn = 1
 """
 
+LEVEL_TRANSITIONS_SQL = """
+SELECT user_id, ts AS changed_at, previous_level AS from_level, level AS to_level FROM (
+  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, level,
+         lag(level) OVER (PARTITION BY CAST(NULLIF(trim(userId), '') AS INTEGER)
+                          ORDER BY ts, sessionId, itemInSession, level) AS previous_level
+  FROM listen_events
+  WHERE NULLIF(trim(userId), '') IS NOT NULL AND level IS NOT NULL)
+WHERE previous_level <> level
+"""
+
 SONGS_DIMENSION_SQL = """
 SELECT DISTINCT song_id, title, artist_id, year, duration
 FROM song_catalog WHERE song_id IS NOT NULL

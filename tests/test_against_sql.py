@@ -22,6 +22,7 @@ PURE = [
     (wj.songplays, wh.SONGPLAYS_SQL),
     (wj.users_dimension, wh.USERS_DIMENSION_SQL),
     (wj.users_latest_level, wh.USERS_LATEST_LEVEL_SQL),
+    (wj.level_transitions, wh.LEVEL_TRANSITIONS_SQL),
     (wj.songs_dimension, wh.SONGS_DIMENSION_SQL),
     (wj.artists_dimension, wh.ARTISTS_DIMENSION_SQL),
     (wj.time_dimension, wh.TIME_DIMENSION_SQL),

@@ -1,13 +1,16 @@
-"""Surrogate keys, gating and connected components against brute force."""
+"""Surrogate keys, gating, previous rows and connected components against
+brute force."""
 
 from __future__ import annotations
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
 from strata.operators.gating import gate_by_key, semi_gate
+from strata.operators.ordering import with_previous
 from strata.operators.surrogate import with_dense_id
 
 
@@ -64,3 +67,19 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node STRING, link STRING")
     got = {r.node: r.component for r in connected_components(df, "node", "link").collect()}
     assert got == _brute_components(edges)
+
+
+def test_previous_row_matches_window_lag(spark):
+    rng = random.Random(11)
+    # One hot key with most rows (split over many range partitions), small
+    # keys, a null key group, repeated rows and repeated times within a key.
+    rows = [("hot", rng.randrange(400), rng.choice("ab")) for _ in range(3000)]
+    rows += [(f"k{rng.randrange(30)}", rng.randrange(50), rng.choice("ab")) for _ in range(600)]
+    rows += [(None, rng.randrange(20), rng.choice("ab")) for _ in range(40)]
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, "key STRING, t INT, v STRING").repartition(6)
+    got = with_previous(df, ["key"], ["t"], ["v"])
+    lag = F.lag("v").over(Window.partitionBy("key").orderBy("t", "v"))
+    expected = df.select("key", "t", "v", lag.alias("previous_v"))
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert got.where(F.col("previous_v").isNull()).count() == 32
