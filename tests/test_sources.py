@@ -102,3 +102,46 @@ def test_listing_files_and_inventory(spark):
     )
     got = {r.source: tuple(r)[1:] for r in inventory.source_inventory(store).collect()}
     assert got == {"log_data": (1, 10, 0.0), "song_data": (1, 1572864, 1.5), None: (2, 1572874, 1.5)}
+
+
+def test_empty_typed_tables_take_appends(spark):
+    from strata.schemas import SONGPLAYS_DDL, struct
+    from strata.sources import ddl
+    from strata.sources.sinks import append_parquet
+
+    root = tempfile.mkdtemp(prefix="strata-ddl-")
+    names = ddl.create_empty_tables(spark, "ddl_db", root)
+    assert names == [f"ddl_db.{n}" for n in ddl.WAREHOUSE_TABLES]
+    fact = spark.table("ddl_db.songplays")
+    assert fact.schema == struct(SONGPLAYS_DDL) and fact.count() == 0
+    row = spark.createDataFrame(
+        [(7, dt.datetime(2018, 11, 1, 21, 1, 46), "8", "free", "S1", "A1", "139", "loc", "agent")],
+        "songplay_id INT, start_time TIMESTAMP_NTZ, user_id STRING, level STRING, song_id STRING, "
+        "artist_id STRING, session_id STRING, location STRING, user_agent STRING",
+    )
+    append_parquet(row, f"{root}/songplays", struct(SONGPLAYS_DDL))
+    spark.catalog.refreshTable("ddl_db.songplays")
+    assert [tuple(r)[:3] for r in spark.table("ddl_db.songplays").collect()] == [
+        (7, dt.datetime(2018, 11, 1, 21, 1, 46), 8)
+    ]
+    # Creating again replaces the registrations rather than failing.
+    ddl.create_empty_tables(spark, "ddl_db", tempfile.mkdtemp(prefix="strata-ddl-"))
+    assert spark.table("ddl_db.songplays").count() == 0
+
+
+def test_json_folder_exposed_as_typed_table(spark):
+    from strata.schemas import STEP_TRAINER_DDL
+    from strata.sources import ddl
+
+    root = tempfile.mkdtemp(prefix="strata-json-table-")
+    write_files(root, {
+        "2022/01/a.json": [json.dumps({"sensorReadingTime": 1, "serialNumber": "s1", "distanceFromObject": 5})],
+        "2022/02/b.json": [json.dumps({"sensorReadingTime": 2, "serialNumber": "s2", "extra": True}),
+                           json.dumps({"sensorReadingTime": 3, "serialNumber": "s3", "distanceFromObject": 7})],
+    })
+    name = ddl.expose_json_folder(spark, "ddl_json_db", "step_trainer_landing", root, STEP_TRAINER_DDL)
+    got = sorted(tuple(r) for r in spark.table(name).collect())
+    assert got == [(1, "s1", 5), (2, "s2", None), (3, "s3", 7)]
+    # A second call keeps the existing table.
+    ddl.expose_json_folder(spark, "ddl_json_db", "step_trainer_landing", "/nonexistent", STEP_TRAINER_DDL)
+    assert spark.table(name).count() == 3
