@@ -125,3 +125,8 @@ def train_step_detector(spark: SparkSession, source_dir: str) -> DataFrame:
     model, report = train(machine_learning_curated(spark, source_dir))
     model.save(f"{new_run_dir(spark, 'step_detector')}/model")
     return report
+
+
+def device_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps of more than a second between consecutive readings of each device."""
+    return lk.device_reading_gaps(landing(spark, source_dir).steps)

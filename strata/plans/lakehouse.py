@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
 from strata.operators.gating import gate_by_key, semi_gate
+from strata.operators.ordering import with_previous
 
 READING_COLUMNS = ["user", "timestamp", "x", "y", "z"]
 TRAINING_COLUMNS = [*READING_COLUMNS, "distanceFromObject"]
@@ -189,6 +190,29 @@ def alignment_fanout_profile(readings_trusted: DataFrame, steps_trusted: DataFra
     )
 
 
+def device_reading_gaps(steps: DataFrame, min_gap_ms: int = 1000) -> DataFrame:
+    """Gaps longer than ``min_gap_ms`` between consecutive readings of one
+    device serial: ``serialNumber``, ``gap_start`` and ``gap_end`` (the reading
+    times on either side, epoch ms) and ``gap_ms``.
+
+    Devices report every few hundred milliseconds while recording, so a gap
+    marks dropped readings or the pause between two recordings. The
+    predecessor comes from :func:`strata.operators.with_previous`, so a serial
+    holding a large share of the readings spans many tasks.
+    """
+    readings = steps.where(
+        F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull()
+    ).select("serialNumber", "sensorReadingTime")
+    paired = with_previous(readings, ["serialNumber"], ["sensorReadingTime"], ["sensorReadingTime"])
+    gap = F.col("sensorReadingTime") - F.col("previous_sensorReadingTime")
+    return paired.where(gap > F.lit(min_gap_ms)).select(
+        "serialNumber",
+        F.col("previous_sensorReadingTime").alias("gap_start"),
+        F.col("sensorReadingTime").alias("gap_end"),
+        gap.alias("gap_ms"),
+    )
+
+
 def device_sharing_groups(customers: DataFrame) -> DataFrame:
     """Emails linked, directly or through others, by sharing a device serial;
     one row per email of a group of two or more emails, labelled with the
@@ -274,6 +298,16 @@ SELECT 'step_trainer_trusted', count(*),
 FROM step_trainer_trusted
 """
 
+DEVICE_READING_GAPS_SQL = """
+SELECT serialNumber, previous AS gap_start, sensorReadingTime AS gap_end,
+       sensorReadingTime - previous AS gap_ms
+FROM (SELECT serialNumber, sensorReadingTime,
+             lag(sensorReadingTime) OVER (PARTITION BY serialNumber ORDER BY sensorReadingTime) AS previous
+      FROM step_trainer_landing
+      WHERE serialNumber IS NOT NULL AND sensorReadingTime IS NOT NULL)
+WHERE sensorReadingTime - previous > 1000
+"""
+
 DEVICE_SHARING_GROUPS_SQL = """
 WITH RECURSIVE links AS (
   SELECT DISTINCT a.email AS e1, b.email AS e2

@@ -77,3 +77,14 @@ def test_device_sharing_groups(spark):
     customers, _, _ = lakehouse_inputs(spark)
     got = sorted(tuple(r) for r in lk.device_sharing_groups(customers).collect())
     assert got == [("a", "a", 2), ("b", "a", 2)]
+
+
+def test_device_reading_gaps(spark):
+    rows = [("s1", t) for t in (0, 200, 400, 400, 2400, 2600, 10_000)]
+    rows += [("s2", 5), ("s2", 1006), (None, 0), (None, 99_999), ("s3", None), ("s3", 50_000)]
+    steps = spark.createDataFrame(
+        [(t, s, 1) for s, t in rows], "sensorReadingTime BIGINT, serialNumber STRING, distanceFromObject INT"
+    )
+    got = sorted(tuple(r) for r in lk.device_reading_gaps(steps).collect())
+    assert got == [("s1", 400, 2400, 2000), ("s1", 2600, 10_000, 7400), ("s2", 5, 1006, 1001)]
+    assert lk.device_reading_gaps(steps, min_gap_ms=5000).count() == 1
