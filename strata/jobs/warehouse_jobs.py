@@ -38,6 +38,11 @@ def artists_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(spark, source_dir).artists
 
 
+def artist_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artist ids listed in the catalog under more than one name or location."""
+    return wh.artist_name_variants(build_star(spark, source_dir).artists)
+
+
 def time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(spark, source_dir).time
 

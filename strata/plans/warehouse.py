@@ -213,6 +213,26 @@ def artists_dimension(staged_songs: DataFrame) -> DataFrame:
     )
 
 
+def artist_name_variants(artists: DataFrame) -> DataFrame:
+    """Rows of the artists dimension whose ``artist_id`` has more than one
+    distinct (name, location, latitude, longitude) tuple, each with
+    ``variant_count``. A fact-to-artist join counts a play once per variant, so
+    these are the rows that inflate artist-level reports.
+
+    Variants are counted per artist with a partial aggregation and joined back
+    to the (distinct) dimension rows; no artist's variants are gathered into
+    one row.
+    """
+    counts = (
+        artists.groupBy("artist_id")
+        .agg(F.count(F.lit(1)).alias("variant_count"))
+        .where(F.col("variant_count") > 1)
+    )
+    return artists.join(counts, "artist_id").select(
+        "artist_id", "name", "location", "latitude", "longitude", "variant_count"
+    )
+
+
 def time_dimension(fact: DataFrame) -> DataFrame:
     """Calendar parts of each distinct ``start_time`` of the fact."""
     parts = calendar_parts("start_time")
@@ -322,6 +342,13 @@ SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
 FROM song_catalog WHERE artist_id IS NOT NULL
 """
 
+ARTIST_NAME_VARIANTS_SQL = f"""
+WITH a AS ({ARTISTS_DIMENSION_SQL})
+SELECT a.*, c.variant_count
+FROM a JOIN (SELECT artist_id, count(*) AS variant_count FROM a GROUP BY artist_id
+             HAVING count(*) > 1) c ON a.artist_id = c.artist_id
+"""
+
 TIME_DIMENSION_SQL = f"""
 SELECT start_time,
        CAST(hour(start_time) AS INTEGER) AS hour,

@@ -25,6 +25,7 @@ PURE = [
     (wj.level_transitions, wh.LEVEL_TRANSITIONS_SQL),
     (wj.songs_dimension, wh.SONGS_DIMENSION_SQL),
     (wj.artists_dimension, wh.ARTISTS_DIMENSION_SQL),
+    (wj.artist_name_variants, wh.ARTIST_NAME_VARIANTS_SQL),
     (wj.time_dimension, wh.TIME_DIMENSION_SQL),
     (wj.unmatched_plays, wh.UNMATCHED_PLAYS_SQL),
     (wj.top_songs, rp.TOP_SONGS_SQL),
