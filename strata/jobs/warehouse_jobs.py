@@ -30,6 +30,12 @@ def level_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.level_transitions(events)
 
 
+def listening_sessions_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Song plays per user grouped into sessions by 30 minutes of inactivity."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.listening_sessions(events)
+
+
 def songs_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(spark, source_dir).songs
 

@@ -26,11 +26,16 @@ def with_previous(
     order: Sequence[str],
     values: Sequence[str],
     prefix: str = "previous_",
+    position: str | None = None,
 ) -> DataFrame:
     """``df`` plus ``<prefix><value>`` for each of ``values``: the value on the
     row before this one among rows with equal ``keys`` (nulls equal), ordered by
     ``order`` ascending with nulls first; null on each group's first row.
 
+    With ``position``, the row's dense rank 0..n-1 in the total order (keys,
+    order, values) is kept in a column of that name; a group's rows then hold
+    consecutive positions.
+
     Rows that tie on ``keys``, ``order`` and ``values`` are interchangeable, so
     the result does not depend on how Spark orders them.
     """
@@ -44,7 +49,9 @@ def with_previous(
     same_group = [F.col(f"cur.{k}").eqNullSafe(F.col(f"prev.__key{i}")) for i, k in enumerate(keys)]
     condition = reduce(lambda a, b: a & b, same_group, F.col("cur.__pos") == F.col("prev.__next"))
     joined = numbered.join(before, condition, "left")
+    kept = [F.col("cur.__pos").alias(position)] if position else []
     return joined.select(
         *[F.col(f"cur.{c}") for c in df.columns],
         *[F.col(f"prev.{prefix}{v}") for v in values],
+        *kept,
     )

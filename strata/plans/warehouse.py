@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import calendar_parts, epoch_ms_to_timestamp, epoch_ntz, strict_number
+from strata.functions.columns import (
+    calendar_parts,
+    epoch_ms_to_timestamp,
+    epoch_ntz,
+    minutes_between,
+    strict_number,
+)
 from strata.operators.ordering import with_previous
 from strata.operators.surrogate import with_dense_id
 from strata.schemas import SONGPLAY_COLUMNS
@@ -189,6 +195,52 @@ def level_transitions(staged_events: DataFrame) -> DataFrame:
     )
 
 
+def listening_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's song plays grouped into listening sessions, where more than
+    ``gap_minutes`` without a play ends a session: ``user_id``,
+    ``session_start``, ``session_end``, ``plays`` and ``duration_minutes``.
+    Logged session ids are not used, so the result can be checked against them.
+
+    Plays take dense positions in (user, time) order, so a user's plays are
+    consecutive and a session is a run of positions from one session start to
+    the play before the next start. Session starts are paired with the next
+    start by rank, and the closing play is found by position. Every join is on
+    a unique position or rank, so a user with a huge history spreads over many
+    tasks, and no play is assigned to its session one by one.
+    """
+    plays = (
+        song_plays(staged_events)
+        .where(F.col("userId").isNotNull())
+        .select(F.col("userId").alias("user_id"), "ts", "sessionId", "itemInSession")
+    )
+    paired = with_previous(
+        plays, ["user_id"], ["ts", "sessionId", "itemInSession"], ["ts"], position="pos"
+    )
+    idle = F.timestamp_diff("MICROSECOND", F.col("previous_ts"), F.col("ts"))
+    starts = paired.where(
+        F.col("previous_ts").isNull() | (idle > F.lit(gap_minutes * 60_000_000))
+    ).select("user_id", F.col("ts").alias("session_start"), F.col("pos").alias("start_pos"))
+    ranked = with_dense_id(starts, ["start_pos"], "rank")
+    following = ranked.select(
+        (F.col("rank") - 1).alias("__rank"), F.col("start_pos").alias("__next_start")
+    )
+    total = paired.count()
+    sessions = ranked.join(following, ranked["rank"] == following["__rank"], "left").select(
+        "user_id",
+        "session_start",
+        "start_pos",
+        (F.coalesce(F.col("__next_start"), F.lit(total)) - 1).alias("end_pos"),
+    )
+    ends = paired.select(F.col("pos").alias("end_pos"), F.col("ts").alias("session_end"))
+    return sessions.join(ends, "end_pos").select(
+        "user_id",
+        "session_start",
+        "session_end",
+        (F.col("end_pos") - F.col("start_pos") + 1).alias("plays"),
+        minutes_between("session_start", "session_end").alias("duration_minutes"),
+    )
+
+
 def songs_dimension(staged_songs: DataFrame) -> DataFrame:
     """Distinct (song_id, title, artist_id, year, duration) with a song id."""
     return (
@@ -331,6 +383,24 @@ SELECT user_id, ts AS changed_at, previous_level AS from_level, level AS to_leve
 WHERE previous_level <> level
 """
 
+LISTENING_SESSIONS_BY_GAP_SQL = """
+WITH p AS (
+  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts,
+         sessionId, itemInSession
+  FROM listen_events WHERE page = 'NextSong' AND NULLIF(trim(userId), '') IS NOT NULL),
+q AS (
+  SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS prev
+  FROM p),
+r AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+         OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession
+               ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM q)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS plays,
+       date_diff('microsecond', min(ts), max(ts)) / 60000000.0 AS duration_minutes
+FROM r GROUP BY user_id, session_no
+"""
+
 SONGS_DIMENSION_SQL = """
 SELECT DISTINCT song_id, title, artist_id, year, duration
 FROM song_catalog WHERE song_id IS NOT NULL

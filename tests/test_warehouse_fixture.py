@@ -136,3 +136,27 @@ def test_time_dimension_parts(star):
 def test_unmatched_plays_flags_case_near_miss(star):
     got = rows(wh.unmatched_plays(star["events"], star["songs_raw"]))
     assert got == [("alpha", "Ann", 1, True)]
+
+
+def test_sessions_by_inactivity_gap(spark):
+    t0 = dt.datetime(2018, 11, 30, 23, 40)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    # user 1: gaps of exactly 30 minutes stay in one session, 30 min + 1 s
+    # splits, and two plays at the same instant count twice; user 2 holds one
+    # play; a play without a user and a non-play page are ignored.
+    plays = [(1, at(m), 10, i) for i, m in enumerate([0, 30, 60])]
+    plays += [(1, at(90) + dt.timedelta(seconds=1), 11, 0), (1, at(91), 11, 1), (1, at(91), 11, 1)]
+    plays += [(2, at(5), 20, 0), (None, at(7), 30, 0)]
+    events = spark.createDataFrame(
+        [(u, t, s, i, "NextSong") for u, t, s, i in plays] + [(2, at(500), 20, 1, "Home")],
+        "userId INT, ts TIMESTAMP_NTZ, sessionId INT, itemInSession INT, page STRING",
+    )
+    got = rows(wh.listening_sessions(events))
+    assert got == [
+        (1, at(0), at(60), 3, 60.0),
+        (1, at(90) + dt.timedelta(seconds=1), at(91), 3, pytest.approx(59 / 60)),
+        (2, at(5), at(5), 1, 0.0),
+    ]
