@@ -53,12 +53,15 @@ def _load_landing(spark: SparkSession, source_dir: str, name: str, prefix: str,
 
 
 def load_customer_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load raw customer JSON lines into the typed landing table; malformed lines go to
+    its quarantine table."""
     return _load_landing(
         spark, source_dir, "customer_landing", rj.CUSTOMER_PREFIX, rj.load_customer_landing
     )
 
 
 def load_accelerometer_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load raw phone-reading JSON lines into the typed landing table, with a quarantine table."""
     return _load_landing(
         spark,
         source_dir,
@@ -69,6 +72,7 @@ def load_accelerometer_landing(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def load_step_trainer_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load raw device-reading JSON lines into the typed landing table, with a quarantine table."""
     return _load_landing(
         spark,
         source_dir,

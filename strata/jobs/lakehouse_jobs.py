@@ -52,36 +52,45 @@ def landing(spark: SparkSession, source_dir: str) -> Zones:
 
 
 def customer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer records with a research-consent date."""
     return landing(spark, source_dir).customer_trusted
 
 
 def accelerometer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone readings of consenting customers, once per matching customer record."""
     return landing(spark, source_dir).accelerometer_trusted
 
 
 def customer_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct consenting customers with at least one trusted phone reading."""
     return landing(spark, source_dir).customer_curated
 
 
 def step_trainer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Device readings whose serial belongs to a curated customer."""
     return landing(spark, source_dir).step_trainer_trusted
 
 
 def step_trainer_trusted_semi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Device readings of curated customers' serials, each kept once however many
+    records share the serial."""
     z = landing(spark, source_dir)
     return lk.step_trainer_trusted(z.steps, z.customer_curated, how="semi")
 
 
 def machine_learning_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted phone and device readings paired by equal reading time."""
     z = landing(spark, source_dir)
     return lk.machine_learning_curated(z.accelerometer_trusted, z.step_trainer_trusted)
 
 
 def accelerometer_after_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trusted phone readings taken strictly after the customer's research-consent date."""
     return landing(spark, source_dir).accelerometer_after_consent
 
 
 def customer_curated_after_consent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct consenting customers with at least one reading taken after consent."""
     return landing(spark, source_dir).customer_curated_after_consent
 
 
@@ -92,6 +101,8 @@ def machine_learning_curated_after_consent(spark: SparkSession, source_dir: str)
 
 
 def machine_learning_same_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training pairs at equal times only where phone and device belong to the same
+    curated customer."""
     z = landing(spark, source_dir)
     return lk.machine_learning_same_customer(
         z.accelerometer_trusted, z.step_trainer_trusted, z.customer_curated
@@ -103,16 +114,20 @@ def anonymized_training_table(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def consent_leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the trusted sensor tables traceable to customers who never consented."""
     z = landing(spark, source_dir)
     return lk.consent_leak_audit(z.customers, z.accelerometer_trusted, z.step_trainer_trusted)
 
 
 def alignment_fanout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reading time on both sensors: phone rows, device rows and the training pairs
+    they yield."""
     z = landing(spark, source_dir)
     return lk.alignment_fanout_profile(z.accelerometer_trusted, z.step_trainer_trusted)
 
 
 def device_sharing_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of customer emails linked, directly or through others, by a shared device serial."""
     return lk.device_sharing_groups(landing(spark, source_dir).customers)
 
 

@@ -17,10 +17,13 @@ def songplays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def users_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct user attribute tuples seen on song plays (a user whose level changed
+    has one row per level)."""
     return build_star(spark, source_dir).users
 
 
 def users_latest_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per user with the attributes of the user's latest song play."""
     return build_star(spark, source_dir).users_latest
 
 
@@ -37,10 +40,12 @@ def listening_sessions_by_gap(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def songs_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct catalog song tuples with a song id."""
     return build_star(spark, source_dir).songs
 
 
 def artists_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct catalog artist tuples with an artist id."""
     return build_star(spark, source_dir).artists
 
 
@@ -50,103 +55,132 @@ def artist_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar parts (hour, day, ISO week, month, year, weekday) of each distinct play
+    time in the fact."""
     return build_star(spark, source_dir).time
 
 
 def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Song plays that match no catalog song, flagging near misses that differ only in
+    case or white space."""
     events, songs = staged_inputs(spark, source_dir)
     return wh.unmatched_plays(events, songs)
 
 
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most played (song title, artist name) groups."""
     s = build_star(spark, source_dir)
     return rp.top_songs(s.fact, s.songs, s.artists)
 
 
 def top_songs_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most played songs; counts are exact, so they meet any error bound
+    asked of an estimate."""
     s = build_star(spark, source_dir)
     return rp.top_songs_approx(s.fact, s.songs, s.artists)
 
 
 def hourly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and distinct listeners for each hour of the day."""
     return rp.hourly_activity(build_star(spark, source_dir).fact)
 
 
 def hourly_activity_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays per hour of the day with HyperLogLog estimates of distinct listeners."""
     return rp.hourly_activity(build_star(spark, source_dir).fact, approx=True)
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and active listeners per calendar month, with the change from the previous
+    month present."""
     return rp.monthly_growth(build_star(spark, source_dir).fact)
 
 
 def monthly_growth_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly plays and growth, with HyperLogLog estimates of active listeners."""
     return rp.monthly_growth(build_star(spark, source_dir).fact, approx=True)
 
 
 def top_artists_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen most played (artist location, artist name) pairs over all locations."""
     s = build_star(spark, source_dir)
     return rp.top_artists_by_location(s.fact, s.artists)
 
 
 def engagement_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays, listeners and plays per listener by the users dimension's level."""
     s = build_star(spark, source_dir)
     return rp.engagement_by_level(s.fact, s.users)
 
 
 def engagement_by_level_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement by level with each user counted once, under the user's latest level."""
     s = build_star(spark, source_dir)
     return rp.engagement_by_level(s.fact, s.users_latest)
 
 
 def weekend_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays on weekend days (Friday and Saturday in the warehouse's weekday numbering)
+    versus other days."""
     return rp.weekend_split(build_star(spark, source_dir).fact)
 
 
 def weekend_split_saturday_sunday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend versus weekday plays with Saturday and Sunday as the weekend."""
     return rp.weekend_split(build_star(spark, source_dir).fact, weekend_days=("0", "6"))
 
 
 def demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners, plays and plays per listener by gender and level, most plays first."""
     s = build_star(spark, source_dir)
     return rp.demographics(s.fact, s.users)
 
 
 def demographics_latest_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demographics with each user counted once, under the user's latest attributes."""
     s = build_star(spark, source_dir)
     return rp.demographics(s.fact, s.users_latest)
 
 
 def listening_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty listener locations with the most plays, with distinct listeners and artists."""
     return rp.listening_geography(build_star(spark, source_dir).fact)
 
 
 def listening_geography_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top listener locations with HyperLogLog estimates of distinct listeners and artists."""
     return rp.listening_geography(build_star(spark, source_dir).fact, approx=True)
 
 
 def duration_preference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and play-weighted mean song length per song duration band."""
     s = build_star(spark, source_dir)
     return rp.duration_preference(s.fact, s.songs)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active listeners by first-play month and activity month (yyyymm numbers
+    subtracted, offsets up to twelve)."""
     return rp.cohort_retention(build_star(spark, source_dir).fact)
 
 
 def cohort_retention_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort retention with true calendar-month offsets, so activity across New Year is kept."""
     return rp.cohort_retention(build_star(spark, source_dir).fact, calendar_months=True)
 
 
 def peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every hour ranked by plays within its day of the week."""
     return rp.peak_hours(build_star(spark, source_dir).fact)
 
 
 def top_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty logged sessions with the most plays (at least two), with start, end and length."""
     s = build_star(spark, source_dir)
     return rp.top_sessions(s.fact, s.users)
 
 
 def top_sessions_latest_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top sessions with each session counted once, labelled with the user's latest level."""
     s = build_star(spark, source_dir)
     return rp.top_sessions(s.fact, s.users_latest)
