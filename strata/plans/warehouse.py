@@ -301,20 +301,25 @@ def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
     text, with ``near_match`` when a catalog song matches after trimming white
     space and ignoring case.
 
-    Both checks are equi-joins on (possibly normalised) keys against the
+    Plays are counted per (song, artist) first (partially, map-side), so both
+    checks join one row per distinct pair, however many plays a popular song
+    has. Both are equi-joins on (possibly normalised) keys against the
     catalog's distinct key tuples, never a comparison of every play with every
     song.
     """
-    plays = song_plays(staged_events).select("song", "artist")
+    per_pair = (
+        song_plays(staged_events)
+        .groupBy("song", "artist")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
     exact = staged_songs.select(
         F.col("title").alias("k_song"), F.col("artist_name").alias("k_artist")
     ).distinct()
-    unmatched = plays.join(
+    grouped = per_pair.join(
         exact,
-        (plays["song"] == exact["k_song"]) & (plays["artist"] == exact["k_artist"]),
+        (per_pair["song"] == exact["k_song"]) & (per_pair["artist"] == exact["k_artist"]),
         "left_anti",
     )
-    grouped = unmatched.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
 
     def norm(c):
         return F.lower(F.trim(c))
