@@ -151,20 +151,24 @@ def consent_leak_audit(
         .where(F.col("__s").isNotNull())
         .distinct()
     )
-    r = readings_trusted.select("user")
+    # Sensor rows are counted per user / serial first (partially, map-side),
+    # so the joins see one row per key instead of one per reading.
+    r = readings_trusted.groupBy("user").agg(F.count(F.lit(1)).alias("__n"))
     r_flag = r.join(consenting, r["user"] == consenting["__e"], "left").select(
-        F.col("__e").isNull().alias("leak")
+        "__n", F.col("__e").isNull().alias("leak")
     )
-    s = steps_trusted.select("serialNumber")
+    s = steps_trusted.groupBy("serialNumber").agg(F.count(F.lit(1)).alias("__n"))
     s_flag = s.join(leaked_serials, s["serialNumber"] == leaked_serials["__s"], "left").select(
-        F.col("__s").isNotNull().alias("leak")
+        "__n", F.col("__s").isNotNull().alias("leak")
     )
 
     def summary(flags: DataFrame, name: str) -> DataFrame:
         return flags.agg(
             F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("total_rows"),
-            F.coalesce(F.sum(F.col("leak").cast("long")), F.lit(0)).alias("leaked_rows"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("leak"), F.col("__n"))), F.lit(0))
+            .cast("long")
+            .alias("leaked_rows"),
         )
 
     return summary(r_flag, "accelerometer_trusted").unionByName(
