@@ -39,6 +39,13 @@ def listening_sessions_by_gap(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.listening_sessions(events)
 
 
+def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who cancelled, with level at cancellation, plays until then and
+    days from first event to cancellation."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.churned_users(events)
+
+
 def songs_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct catalog song tuples with a song id."""
     return build_star(spark, source_dir).songs

@@ -241,6 +241,56 @@ def listening_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataF
     )
 
 
+# The log page that confirms a cancelled subscription.
+CANCELLATION_PAGE = "Cancellation Confirmation"
+
+
+def churned_users(staged_events: DataFrame) -> DataFrame:
+    """Users who cancelled: ``user_id``, ``churned_at`` (their latest
+    cancellation confirmation), ``level_at_churn`` (the level on that event;
+    ties go to the smallest level text), ``plays`` (song plays up to and
+    including ``churned_at``), ``first_seen`` (their first logged event) and
+    ``days_to_churn`` (fractional days from ``first_seen`` to ``churned_at``).
+
+    Per-user figures come from partial (map-side) aggregations. Plays are
+    counted by joining them with one row per churned user, so the join's
+    other side holds one row per key however many plays a user has.
+    """
+    events = staged_events.where(F.col("userId").isNotNull())
+    cancel = F.col("page") == F.lit(CANCELLATION_PAGE)
+    # Smallest struct = latest time, then non-null, then smallest level.
+    latest_cancel = F.struct(
+        F.timestamp_diff("MICROSECOND", F.col("ts"), epoch_ntz()).alias("neg_ts"),
+        F.col("level").isNull().alias("no_level"),
+        F.col("level").alias("level"),
+    )
+    churn = (
+        events.groupBy(F.col("userId").alias("user_id"))
+        .agg(
+            F.max(F.when(cancel, F.col("ts"))).alias("churned_at"),
+            F.min(F.when(cancel, latest_cancel)).alias("c"),
+            F.min("ts").alias("first_seen"),
+        )
+        .where(F.col("churned_at").isNotNull())
+        .select("user_id", "churned_at", F.col("c.level").alias("level_at_churn"), "first_seen")
+    )
+    plays = song_plays(events).select(F.col("userId").alias("p_user"), F.col("ts").alias("p_ts"))
+    until = churn.select(F.col("user_id").alias("c_user"), F.col("churned_at").alias("c_at"))
+    counted = (
+        plays.join(until, (plays["p_user"] == until["c_user"]) & (plays["p_ts"] <= until["c_at"]))
+        .groupBy(F.col("p_user").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    return churn.join(counted, "user_id", "left").select(
+        "user_id",
+        "churned_at",
+        "level_at_churn",
+        F.coalesce(F.col("plays"), F.lit(0)).cast("long").alias("plays"),
+        "first_seen",
+        (minutes_between("first_seen", "churned_at") / F.lit(24 * 60.0)).alias("days_to_churn"),
+    )
+
+
 def songs_dimension(staged_songs: DataFrame) -> DataFrame:
     """Distinct (song_id, title, artist_id, year, duration) with a song id."""
     return (
@@ -406,6 +456,23 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS pl
 FROM r GROUP BY user_id, session_no
 """
 
+CHURNED_USERS_SQL = """
+WITH e AS (
+  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, page, level
+  FROM listen_events WHERE NULLIF(trim(userId), '') IS NOT NULL),
+c AS (SELECT user_id, max(ts) AS churned_at FROM e
+      WHERE page = 'Cancellation Confirmation' GROUP BY user_id),
+l AS (SELECT e.user_id, min(e.level) AS level_at_churn FROM e JOIN c
+        ON e.user_id = c.user_id AND e.ts = c.churned_at
+      WHERE e.page = 'Cancellation Confirmation' GROUP BY e.user_id),
+f AS (SELECT user_id, min(ts) AS first_seen FROM e GROUP BY user_id),
+p AS (SELECT e.user_id, count(*) AS plays FROM e JOIN c ON e.user_id = c.user_id
+      WHERE e.page = 'NextSong' AND e.ts <= c.churned_at GROUP BY e.user_id)
+SELECT c.user_id, c.churned_at, l.level_at_churn, coalesce(p.plays, 0) AS plays, f.first_seen,
+       date_diff('microsecond', f.first_seen, c.churned_at) / 86400000000.0 AS days_to_churn
+FROM c JOIN l USING (user_id) JOIN f USING (user_id) LEFT JOIN p USING (user_id)
+"""
+
 SONGS_DIMENSION_SQL = """
 SELECT DISTINCT song_id, title, artist_id, year, duration
 FROM song_catalog WHERE song_id IS NOT NULL

@@ -160,3 +160,28 @@ def test_sessions_by_inactivity_gap(spark):
         (1, at(90) + dt.timedelta(seconds=1), at(91), 3, pytest.approx(59 / 60)),
         (2, at(5), at(5), 1, 0.0),
     ]
+
+
+def test_churned_users(spark):
+    day = dt.datetime(2018, 11, 1)
+
+    def ev(user, hours, page, level="paid"):
+        return (user, day + dt.timedelta(hours=hours), page, level)
+
+    events = spark.createDataFrame(
+        [
+            # user 1 plays, cancels, comes back, plays and cancels again
+            ev(1, 0, "Home"), ev(1, 1, "NextSong"), ev(1, 2, "Cancellation Confirmation"),
+            ev(1, 3, "NextSong", "free"), ev(1, 36, "Cancellation Confirmation", "free"),
+            ev(1, 36, "Cancellation Confirmation", "paid"), ev(1, 37, "NextSong"),
+            # user 2 cancels without a single play; user 3 never cancels
+            ev(2, 5, "Cancellation Confirmation", "free"),
+            ev(3, 1, "NextSong"), ev(None, 4, "Cancellation Confirmation"),
+        ],
+        "userId INT, ts TIMESTAMP_NTZ, page STRING, level STRING",
+    )
+    got = rows(wh.churned_users(events))
+    assert got == [
+        (1, day + dt.timedelta(hours=36), "free", 2, day, 1.5),
+        (2, day + dt.timedelta(hours=5), "free", 0, day + dt.timedelta(hours=5), 0.0),
+    ]
