@@ -39,6 +39,12 @@ def listening_sessions_by_gap(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.listening_sessions(events)
 
 
+def ads_per_play_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advert events per song play by subscription level and hour of day."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.ads_per_play(events)
+
+
 def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who cancelled, with level at cancellation, plays until then and
     days from first event to cancellation."""

@@ -241,6 +241,28 @@ def listening_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataF
     )
 
 
+# The log page recorded when an advert is played to the listener.
+ADVERT_PAGE = "Roll Advert"
+
+
+def ads_per_play(staged_events: DataFrame) -> DataFrame:
+    """Advert events per song play by subscription level and hour of day, over
+    every logged event (signed in or not): ``level``, ``hour``, ``adverts``,
+    ``plays`` and ``adverts_per_play`` (null when the group has no plays).
+    One partially aggregated pass; the groups are few whatever the data size.
+    """
+    is_ad = (F.col("page") == F.lit(ADVERT_PAGE)).cast("long")
+    is_play = (F.col("page") == F.lit("NextSong")).cast("long")
+    counts = staged_events.groupBy("level", F.hour("ts").cast("int").alias("hour")).agg(
+        F.coalesce(F.sum(is_ad), F.lit(0)).alias("adverts"),
+        F.coalesce(F.sum(is_play), F.lit(0)).alias("plays"),
+    )
+    ratio = F.when(F.col("plays") > 0, F.col("adverts").cast("double") / F.col("plays"))
+    return counts.where((F.col("adverts") > 0) | (F.col("plays") > 0)).select(
+        "level", "hour", "adverts", "plays", ratio.alias("adverts_per_play")
+    )
+
+
 # The log page that confirms a cancelled subscription.
 CANCELLATION_PAGE = "Cancellation Confirmation"
 
@@ -456,6 +478,18 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS pl
 FROM r GROUP BY user_id, session_no
 """
 
+ADS_PER_PLAY_SQL = """
+SELECT level, hour(epoch_ms(ts)) AS hour,
+       count(*) FILTER (WHERE page = 'Roll Advert') AS adverts,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       CASE WHEN count(*) FILTER (WHERE page = 'NextSong') > 0
+            THEN CAST(count(*) FILTER (WHERE page = 'Roll Advert') AS DOUBLE)
+                 / count(*) FILTER (WHERE page = 'NextSong') END AS adverts_per_play
+FROM listen_events
+GROUP BY level, hour(epoch_ms(ts))
+HAVING count(*) FILTER (WHERE page IN ('Roll Advert', 'NextSong')) > 0
+"""
+
 CHURNED_USERS_SQL = """
 WITH e AS (
   SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, page, level

@@ -185,3 +185,16 @@ def test_churned_users(spark):
         (1, day + dt.timedelta(hours=36), "free", 2, day, 1.5),
         (2, day + dt.timedelta(hours=5), "free", 0, day + dt.timedelta(hours=5), 0.0),
     ]
+
+
+def test_ads_per_play(spark):
+    at9 = dt.datetime(2018, 11, 3, 9, 15)
+    at10 = dt.datetime(2018, 11, 3, 10, 5)
+    events = spark.createDataFrame(
+        [("free", at9, "Roll Advert"), ("free", at9, "NextSong"), ("free", at9, "NextSong"),
+         ("free", at10, "Roll Advert"), ("paid", at9, "NextSong"), ("paid", at10, "Home")],
+        "level STRING, ts TIMESTAMP_NTZ, page STRING",
+    )
+    assert rows(wh.ads_per_play(events)) == [
+        ("free", 9, 1, 2, 0.5), ("free", 10, 1, 0, None), ("paid", 9, 0, 1, 0.0)
+    ]
