@@ -45,6 +45,13 @@ def ads_per_play_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.ads_per_play(events)
 
 
+def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: users who opened the upgrade page, who submitted an upgrade,
+    and who then played as paid users."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.upgrade_funnel(events)
+
+
 def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who cancelled, with level at cancellation, plays until then and
     days from first event to cancellation."""

@@ -263,6 +263,57 @@ def ads_per_play(staged_events: DataFrame) -> DataFrame:
     )
 
 
+# Log pages of the upgrade flow: the offer and the confirmed submission.
+UPGRADE_PAGE = "Upgrade"
+SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
+
+
+def upgrade_funnel(staged_events: DataFrame) -> DataFrame:
+    """Per calendar day: ``viewed_upgrade`` (distinct users who opened the
+    upgrade page), ``submitted_upgrade`` (distinct users who submitted an
+    upgrade) and ``played_paid_after`` (of those, users with a song play as a
+    paid user at or after their first submission that day).
+
+    Whether a user played as paid after a submission needs only the user's
+    last paid play, one row per user from a partial aggregation, so no user's
+    plays meet the submissions row by row.
+    """
+    events = staged_events.where(F.col("userId").isNotNull()).select(
+        F.col("userId").alias("user_id"), "ts", "page", "level"
+    )
+    day = F.to_date("ts").alias("day")
+    viewed = (
+        events.where(F.col("page") == F.lit(UPGRADE_PAGE))
+        .groupBy(day)
+        .agg(F.count_distinct("user_id").alias("viewed_upgrade"))
+    )
+    submitted = (
+        events.where(F.col("page") == F.lit(SUBMIT_UPGRADE_PAGE))
+        .groupBy(day, "user_id")
+        .agg(F.min("ts").alias("submitted_at"))
+    )
+    last_paid = (
+        events.where((F.col("page") == F.lit("NextSong")) & (F.col("level") == F.lit("paid")))
+        .groupBy("user_id")
+        .agg(F.max("ts").alias("last_paid_play"))
+    )
+    converted = F.coalesce(F.col("last_paid_play") >= F.col("submitted_at"), F.lit(False))
+    per_day = (
+        submitted.join(last_paid, "user_id", "left")
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("submitted_upgrade"),
+            F.count_if(converted).alias("played_paid_after"),
+        )
+    )
+    return viewed.join(per_day, "day", "full_outer").select(
+        "day",
+        F.coalesce("viewed_upgrade", F.lit(0)).cast("long").alias("viewed_upgrade"),
+        F.coalesce("submitted_upgrade", F.lit(0)).cast("long").alias("submitted_upgrade"),
+        F.coalesce("played_paid_after", F.lit(0)).cast("long").alias("played_paid_after"),
+    )
+
+
 # The log page that confirms a cancelled subscription.
 CANCELLATION_PAGE = "Cancellation Confirmation"
 
@@ -490,6 +541,25 @@ GROUP BY level, hour(epoch_ms(ts))
 HAVING count(*) FILTER (WHERE page IN ('Roll Advert', 'NextSong')) > 0
 """
 
+UPGRADE_FUNNEL_SQL = """
+WITH e AS (
+  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, page, level
+  FROM listen_events WHERE NULLIF(trim(userId), '') IS NOT NULL),
+v AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS viewed_upgrade
+      FROM e WHERE page = 'Upgrade' GROUP BY 1),
+s AS (SELECT CAST(ts AS DATE) AS day, user_id, min(ts) AS submitted_at
+      FROM e WHERE page = 'Submit Upgrade' GROUP BY 1, 2),
+lp AS (SELECT user_id, max(ts) AS last_paid_play
+       FROM e WHERE page = 'NextSong' AND level = 'paid' GROUP BY 1),
+sd AS (SELECT s.day, count(*) AS submitted_upgrade,
+              count(*) FILTER (WHERE lp.last_paid_play >= s.submitted_at) AS played_paid_after
+       FROM s LEFT JOIN lp USING (user_id) GROUP BY 1)
+SELECT coalesce(v.day, sd.day) AS day, coalesce(v.viewed_upgrade, 0) AS viewed_upgrade,
+       coalesce(sd.submitted_upgrade, 0) AS submitted_upgrade,
+       coalesce(sd.played_paid_after, 0) AS played_paid_after
+FROM v FULL OUTER JOIN sd ON v.day = sd.day
+"""
+
 CHURNED_USERS_SQL = """
 WITH e AS (
   SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, page, level

@@ -198,3 +198,25 @@ def test_ads_per_play(spark):
     assert rows(wh.ads_per_play(events)) == [
         ("free", 9, 1, 2, 0.5), ("free", 10, 1, 0, None), ("paid", 9, 0, 1, 0.0)
     ]
+
+
+def test_upgrade_funnel(spark):
+    d1, d2 = dt.datetime(2018, 11, 5, 8), dt.datetime(2018, 11, 6, 8)
+
+    def ev(user, when, page, level="free"):
+        return (user, when, page, level)
+
+    hour = dt.timedelta(hours=1)
+    events = spark.createDataFrame(
+        [
+            # user 1 views twice, submits, plays as paid the next day
+            ev(1, d1, "Upgrade"), ev(1, d1 + hour, "Upgrade"), ev(1, d1 + 2 * hour, "Submit Upgrade"),
+            ev(1, d2, "NextSong", "paid"),
+            # user 2 submits but its only paid play came before the submission
+            ev(2, d1, "NextSong", "paid"), ev(2, d1 + hour, "Submit Upgrade"),
+            # user 3 only views, on the second day; a view without a user is ignored
+            ev(3, d2, "Upgrade"), ev(None, d2, "Upgrade"),
+        ],
+        "userId INT, ts TIMESTAMP_NTZ, page STRING, level STRING",
+    )
+    assert rows(wh.upgrade_funnel(events)) == [(d1.date(), 1, 2, 1), (d2.date(), 1, 0, 0)]
