@@ -145,3 +145,8 @@ def train_step_detector(spark: SparkSession, source_dir: str) -> DataFrame:
 def device_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps of more than a second between consecutive readings of each device."""
     return lk.device_reading_gaps(landing(spark, source_dir).steps)
+
+
+def recording_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous recordings of each device: runs of readings with no gap over a second."""
+    return lk.recording_sessions(landing(spark, source_dir).steps)

@@ -2,7 +2,14 @@
 
 from strata.operators.components import connected_components
 from strata.operators.gating import gate_by_key, semi_gate
-from strata.operators.ordering import with_previous
+from strata.operators.ordering import sessions_by_gap, with_previous
 from strata.operators.surrogate import with_dense_id
 
-__all__ = ["connected_components", "gate_by_key", "semi_gate", "with_dense_id", "with_previous"]
+__all__ = [
+    "connected_components",
+    "gate_by_key",
+    "semi_gate",
+    "sessions_by_gap",
+    "with_dense_id",
+    "with_previous",
+]

@@ -1,4 +1,5 @@
-"""The previous row within a group, without a per-group window.
+"""The previous row within a group, and runs of rows split by gaps, without a
+per-group window.
 
 ``lag(...) OVER (PARTITION BY key ORDER BY t)`` sends every row of a key to one
 task, so a key holding a large share of the rows becomes one huge task. Here
@@ -11,10 +12,10 @@ the join's shuffle is balanced whatever the key distribution.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.surrogate import with_dense_id
@@ -55,3 +56,49 @@ def with_previous(
         *[F.col(f"prev.{prefix}{v}") for v in values],
         *kept,
     )
+
+
+def sessions_by_gap(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tiebreak: Sequence[str],
+    breaks: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Runs of consecutive rows of each key group, ordered by ``time`` then
+    ``tiebreak``, where ``breaks(previous_time, time)`` starts a new run: one
+    row per run with ``keys``, ``session_start``, ``session_end`` (first and
+    last ``time``) and ``rows``.
+
+    Rows take dense positions from :func:`with_previous`, so a group's rows are
+    consecutive and a run spans the positions from one run start to the row
+    before the next start. Starts are paired with the next start by rank and
+    the closing row is found by position: every join is on a unique position
+    or rank, so a group with a huge share of the rows spreads over many tasks,
+    and no row is assigned to its run one by one.
+    """
+    paired = with_previous(
+        df.select(*keys, time, *tiebreak), keys, [time, *tiebreak], [time], position="__pos"
+    )
+    previous = F.col(f"previous_{time}")
+    starts = paired.where(previous.isNull() | breaks(previous, F.col(time))).select(
+        *keys, F.col(time).alias("session_start"), F.col("__pos").alias("__start")
+    )
+    ranked = with_dense_id(starts, ["__start"], "__rank")
+    following = ranked.select(
+        (F.col("__rank") - 1).alias("__prev_rank"), F.col("__start").alias("__next_start")
+    )
+    total = paired.count()
+    runs = ranked.join(following, ranked["__rank"] == following["__prev_rank"], "left").select(
+        *keys,
+        "session_start",
+        "__start",
+        (F.coalesce(F.col("__next_start"), F.lit(total)) - 1).alias("__end"),
+    )
+    ends = paired.select(F.col("__pos").alias("__end"), F.col(time).alias("session_end"))
+    return runs.join(ends, "__end").select(
+        *keys,
+        "session_start",
+        "session_end",
+        (F.col("__end") - F.col("__start") + 1).alias("rows"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.components import connected_components
 from strata.operators.gating import gate_by_key, semi_gate
-from strata.operators.ordering import with_previous
+from strata.operators.ordering import sessions_by_gap, with_previous
 
 READING_COLUMNS = ["user", "timestamp", "x", "y", "z"]
 TRAINING_COLUMNS = [*READING_COLUMNS, "distanceFromObject"]
@@ -217,6 +217,32 @@ def device_reading_gaps(steps: DataFrame, min_gap_ms: int = 1000) -> DataFrame:
     )
 
 
+def recording_sessions(steps: DataFrame, max_gap_ms: int = 1000) -> DataFrame:
+    """Runs of one device serial's readings with no gap over ``max_gap_ms``:
+    ``serialNumber``, ``recording_start``, ``recording_end`` (epoch ms),
+    ``readings`` and ``duration_ms``. These are the continuous segments usable
+    for training. Built by :func:`strata.operators.sessions_by_gap`, so a serial
+    with a large share of the readings spans many tasks.
+    """
+    readings = steps.where(
+        F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull()
+    )
+    runs = sessions_by_gap(
+        readings,
+        ["serialNumber"],
+        "sensorReadingTime",
+        [],
+        lambda previous, current: current - previous > F.lit(max_gap_ms),
+    )
+    return runs.select(
+        "serialNumber",
+        F.col("session_start").alias("recording_start"),
+        F.col("session_end").alias("recording_end"),
+        F.col("rows").alias("readings"),
+        (F.col("session_end") - F.col("session_start")).alias("duration_ms"),
+    )
+
+
 def device_sharing_groups(customers: DataFrame) -> DataFrame:
     """Emails linked, directly or through others, by sharing a device serial;
     one row per email of a group of two or more emails, labelled with the
@@ -312,6 +338,21 @@ FROM (SELECT serialNumber, sensorReadingTime,
 WHERE sensorReadingTime - previous > 1000
 """
 
+RECORDING_SESSIONS_SQL = """
+WITH q AS (
+  SELECT serialNumber, sensorReadingTime AS t,
+         lag(sensorReadingTime) OVER (PARTITION BY serialNumber ORDER BY sensorReadingTime) AS p
+  FROM step_trainer_landing
+  WHERE serialNumber IS NOT NULL AND sensorReadingTime IS NOT NULL),
+r AS (
+  SELECT *, sum(CASE WHEN p IS NULL OR t - p > 1000 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY serialNumber ORDER BY t ROWS UNBOUNDED PRECEDING) AS n
+  FROM q)
+SELECT serialNumber, min(t) AS recording_start, max(t) AS recording_end, count(*) AS readings,
+       max(t) - min(t) AS duration_ms
+FROM r GROUP BY serialNumber, n
+"""
+
 DEVICE_SHARING_GROUPS_SQL = """
 WITH RECURSIVE links AS (
   SELECT DISTINCT a.email AS e1, b.email AS e2

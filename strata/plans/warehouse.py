@@ -19,7 +19,7 @@ from strata.functions.columns import (
     minutes_between,
     strict_number,
 )
-from strata.operators.ordering import with_previous
+from strata.operators.ordering import sessions_by_gap, with_previous
 from strata.operators.surrogate import with_dense_id
 from strata.schemas import SONGPLAY_COLUMNS
 
@@ -199,171 +199,32 @@ def listening_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataF
     """Each user's song plays grouped into listening sessions, where more than
     ``gap_minutes`` without a play ends a session: ``user_id``,
     ``session_start``, ``session_end``, ``plays`` and ``duration_minutes``.
-    Logged session ids are not used, so the result can be checked against them.
-
-    Plays take dense positions in (user, time) order, so a user's plays are
-    consecutive and a session is a run of positions from one session start to
-    the play before the next start. Session starts are paired with the next
-    start by rank, and the closing play is found by position. Every join is on
-    a unique position or rank, so a user with a huge history spreads over many
-    tasks, and no play is assigned to its session one by one.
+    Logged session ids only order plays at the same instant, so the result can
+    be checked against them. Built by :func:`strata.operators.sessions_by_gap`,
+    which never gathers one user's plays into one task.
     """
     plays = (
         song_plays(staged_events)
         .where(F.col("userId").isNotNull())
         .select(F.col("userId").alias("user_id"), "ts", "sessionId", "itemInSession")
     )
-    paired = with_previous(
-        plays, ["user_id"], ["ts", "sessionId", "itemInSession"], ["ts"], position="pos"
+    limit = F.lit(gap_minutes * 60_000_000)
+    runs = sessions_by_gap(
+        plays,
+        ["user_id"],
+        "ts",
+        ["sessionId", "itemInSession"],
+        lambda previous, current: F.timestamp_diff("MICROSECOND", previous, current) > limit,
     )
-    idle = F.timestamp_diff("MICROSECOND", F.col("previous_ts"), F.col("ts"))
-    starts = paired.where(
-        F.col("previous_ts").isNull() | (idle > F.lit(gap_minutes * 60_000_000))
-    ).select("user_id", F.col("ts").alias("session_start"), F.col("pos").alias("start_pos"))
-    ranked = with_dense_id(starts, ["start_pos"], "rank")
-    following = ranked.select(
-        (F.col("rank") - 1).alias("__rank"), F.col("start_pos").alias("__next_start")
-    )
-    total = paired.count()
-    sessions = ranked.join(following, ranked["rank"] == following["__rank"], "left").select(
-        "user_id",
-        "session_start",
-        "start_pos",
-        (F.coalesce(F.col("__next_start"), F.lit(total)) - 1).alias("end_pos"),
-    )
-    ends = paired.select(F.col("pos").alias("end_pos"), F.col("ts").alias("session_end"))
-    return sessions.join(ends, "end_pos").select(
+    return runs.select(
         "user_id",
         "session_start",
         "session_end",
-        (F.col("end_pos") - F.col("start_pos") + 1).alias("plays"),
+        F.col("rows").alias("plays"),
         minutes_between("session_start", "session_end").alias("duration_minutes"),
     )
 
 
-# The log page recorded when an advert is played to the listener.
-ADVERT_PAGE = "Roll Advert"
-
-
-def ads_per_play(staged_events: DataFrame) -> DataFrame:
-    """Advert events per song play by subscription level and hour of day, over
-    every logged event (signed in or not): ``level``, ``hour``, ``adverts``,
-    ``plays`` and ``adverts_per_play`` (null when the group has no plays).
-    One partially aggregated pass; the groups are few whatever the data size.
-    """
-    is_ad = (F.col("page") == F.lit(ADVERT_PAGE)).cast("long")
-    is_play = (F.col("page") == F.lit("NextSong")).cast("long")
-    counts = staged_events.groupBy("level", F.hour("ts").cast("int").alias("hour")).agg(
-        F.coalesce(F.sum(is_ad), F.lit(0)).alias("adverts"),
-        F.coalesce(F.sum(is_play), F.lit(0)).alias("plays"),
-    )
-    ratio = F.when(F.col("plays") > 0, F.col("adverts").cast("double") / F.col("plays"))
-    return counts.where((F.col("adverts") > 0) | (F.col("plays") > 0)).select(
-        "level", "hour", "adverts", "plays", ratio.alias("adverts_per_play")
-    )
-
-
-# Log pages of the upgrade flow: the offer and the confirmed submission.
-UPGRADE_PAGE = "Upgrade"
-SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
-
-
-def upgrade_funnel(staged_events: DataFrame) -> DataFrame:
-    """Per calendar day: ``viewed_upgrade`` (distinct users who opened the
-    upgrade page), ``submitted_upgrade`` (distinct users who submitted an
-    upgrade) and ``played_paid_after`` (of those, users with a song play as a
-    paid user at or after their first submission that day).
-
-    Whether a user played as paid after a submission needs only the user's
-    last paid play, one row per user from a partial aggregation, so no user's
-    plays meet the submissions row by row.
-    """
-    events = staged_events.where(F.col("userId").isNotNull()).select(
-        F.col("userId").alias("user_id"), "ts", "page", "level"
-    )
-    day = F.to_date("ts").alias("day")
-    viewed = (
-        events.where(F.col("page") == F.lit(UPGRADE_PAGE))
-        .groupBy(day)
-        .agg(F.count_distinct("user_id").alias("viewed_upgrade"))
-    )
-    submitted = (
-        events.where(F.col("page") == F.lit(SUBMIT_UPGRADE_PAGE))
-        .groupBy(day, "user_id")
-        .agg(F.min("ts").alias("submitted_at"))
-    )
-    last_paid = (
-        events.where((F.col("page") == F.lit("NextSong")) & (F.col("level") == F.lit("paid")))
-        .groupBy("user_id")
-        .agg(F.max("ts").alias("last_paid_play"))
-    )
-    converted = F.coalesce(F.col("last_paid_play") >= F.col("submitted_at"), F.lit(False))
-    per_day = (
-        submitted.join(last_paid, "user_id", "left")
-        .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("submitted_upgrade"),
-            F.count_if(converted).alias("played_paid_after"),
-        )
-    )
-    return viewed.join(per_day, "day", "full_outer").select(
-        "day",
-        F.coalesce("viewed_upgrade", F.lit(0)).cast("long").alias("viewed_upgrade"),
-        F.coalesce("submitted_upgrade", F.lit(0)).cast("long").alias("submitted_upgrade"),
-        F.coalesce("played_paid_after", F.lit(0)).cast("long").alias("played_paid_after"),
-    )
-
-
-# The log page that confirms a cancelled subscription.
-CANCELLATION_PAGE = "Cancellation Confirmation"
-
-
-def churned_users(staged_events: DataFrame) -> DataFrame:
-    """Users who cancelled: ``user_id``, ``churned_at`` (their latest
-    cancellation confirmation), ``level_at_churn`` (the level on that event;
-    ties go to the smallest level text), ``plays`` (song plays up to and
-    including ``churned_at``), ``first_seen`` (their first logged event) and
-    ``days_to_churn`` (fractional days from ``first_seen`` to ``churned_at``).
-
-    Per-user figures come from partial (map-side) aggregations. Plays are
-    counted by joining them with one row per churned user, so the join's
-    other side holds one row per key however many plays a user has.
-    """
-    events = staged_events.where(F.col("userId").isNotNull())
-    cancel = F.col("page") == F.lit(CANCELLATION_PAGE)
-    # Smallest struct = latest time, then non-null, then smallest level.
-    latest_cancel = F.struct(
-        F.timestamp_diff("MICROSECOND", F.col("ts"), epoch_ntz()).alias("neg_ts"),
-        F.col("level").isNull().alias("no_level"),
-        F.col("level").alias("level"),
-    )
-    churn = (
-        events.groupBy(F.col("userId").alias("user_id"))
-        .agg(
-            F.max(F.when(cancel, F.col("ts"))).alias("churned_at"),
-            F.min(F.when(cancel, latest_cancel)).alias("c"),
-            F.min("ts").alias("first_seen"),
-        )
-        .where(F.col("churned_at").isNotNull())
-        .select("user_id", "churned_at", F.col("c.level").alias("level_at_churn"), "first_seen")
-    )
-    plays = song_plays(events).select(F.col("userId").alias("p_user"), F.col("ts").alias("p_ts"))
-    until = churn.select(F.col("user_id").alias("c_user"), F.col("churned_at").alias("c_at"))
-    counted = (
-        plays.join(until, (plays["p_user"] == until["c_user"]) & (plays["p_ts"] <= until["c_at"]))
-        .groupBy(F.col("p_user").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
-    return churn.join(counted, "user_id", "left").select(
-        "user_id",
-        "churned_at",
-        "level_at_churn",
-        F.coalesce(F.col("plays"), F.lit(0)).cast("long").alias("plays"),
-        "first_seen",
-        (minutes_between("first_seen", "churned_at") / F.lit(24 * 60.0)).alias("days_to_churn"),
-    )
-
-
 def songs_dimension(staged_songs: DataFrame) -> DataFrame:
     """Distinct (song_id, title, artist_id, year, duration) with a song id."""
     return (

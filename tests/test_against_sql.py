@@ -64,6 +64,7 @@ PURE = [
     (lj.alignment_fanout_profile, lk.ALIGNMENT_FANOUT_PROFILE_SQL),
     (lj.device_sharing_groups, lk.DEVICE_SHARING_GROUPS_SQL),
     (lj.device_reading_gaps, lk.DEVICE_READING_GAPS_SQL),
+    (lj.recording_sessions, lk.RECORDING_SESSIONS_SQL),
     (ij.malformed_json_lines, rj.MALFORMED_JSON_LINES_SQL),
     (ij.source_inventory, inv.SOURCE_INVENTORY_SQL),
     (wb.duplicate_key_report, dq.DUPLICATE_KEY_REPORT_SQL),

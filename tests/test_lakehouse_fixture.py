@@ -88,3 +88,19 @@ def test_device_reading_gaps(spark):
     got = sorted(tuple(r) for r in lk.device_reading_gaps(steps).collect())
     assert got == [("s1", 400, 2400, 2000), ("s1", 2600, 10_000, 7400), ("s2", 5, 1006, 1001)]
     assert lk.device_reading_gaps(steps, min_gap_ms=5000).count() == 1
+
+
+def test_recording_sessions(spark):
+    rows = [("s1", t) for t in (0, 200, 400, 400, 2400, 2600, 10_000)]
+    rows += [("s2", 5), (None, 0), ("s3", None), ("s3", 50_000)]
+    steps = spark.createDataFrame(
+        [(t, s, 1) for s, t in rows], "sensorReadingTime BIGINT, serialNumber STRING, distanceFromObject INT"
+    )
+    got = sorted(tuple(r) for r in lk.recording_sessions(steps).collect())
+    assert got == [
+        ("s1", 0, 400, 4, 400),
+        ("s1", 2400, 2600, 2, 200),
+        ("s1", 10_000, 10_000, 1, 0),
+        ("s2", 5, 5, 1, 0),
+        ("s3", 50_000, 50_000, 1, 0),
+    ]

@@ -83,3 +83,35 @@ def test_previous_row_matches_window_lag(spark):
     expected = df.select("key", "t", "v", lag.alias("previous_v"))
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
     assert got.where(F.col("previous_v").isNull()).count() == 32
+
+
+def _brute_sessions(rows, gap):
+    by_key = {}
+    for key, t in rows:
+        by_key.setdefault(key, []).append(t)
+    out = []
+    for key, times in by_key.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if n and t - prev > gap:
+                out.append((key, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.append((key, start, prev, n))
+    return sorted(out, key=str)
+
+
+def test_sessions_by_gap_match_brute_force(spark):
+    from strata.operators.ordering import sessions_by_gap
+
+    rng = random.Random(3)
+    # A hot key with most rows, many small keys, repeated times and a null key.
+    rows = [("hot", rng.randrange(20_000)) for _ in range(4000)]
+    rows += [(f"k{rng.randrange(40)}", rng.randrange(2000)) for _ in range(500)]
+    rows += [(None, rng.randrange(500)) for _ in range(30)]
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "key STRING, t INT").repartition(5)
+    got = sessions_by_gap(df, ["key"], "t", [], lambda p, c: c - p > 7)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == _brute_sessions(rows, 7)

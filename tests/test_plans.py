@@ -16,7 +16,7 @@ JOBS = [
     wj.unmatched_plays, lj.accelerometer_trusted, lj.customer_curated,
     lj.step_trainer_trusted, lj.machine_learning_curated, lj.machine_learning_same_customer,
     lj.accelerometer_after_consent, lj.consent_leak_audit, lj.alignment_fanout_profile,
-    lj.device_reading_gaps,
+    lj.device_reading_gaps, lj.recording_sessions,
 ]
 
 
