@@ -45,6 +45,13 @@ def ads_per_play_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.ads_per_play(events)
 
 
+def song_skips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and skips per song, a skip being a play cut short by the same
+    user's next play within 30 seconds."""
+    events, _ = staged_inputs(spark, source_dir)
+    return wh.song_skips(events)
+
+
 def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: users who opened the upgrade page, who submitted an upgrade,
     and who then played as paid users."""

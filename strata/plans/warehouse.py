@@ -247,6 +247,38 @@ def ads_per_play(staged_events: DataFrame) -> DataFrame:
     )
 
 
+def song_skips(staged_events: DataFrame, within_seconds: int = 30) -> DataFrame:
+    """Per (song, artist) of song plays with a user: ``plays``, ``skips`` (plays
+    followed by the same user's next play less than ``within_seconds`` later;
+    a next play at the very same instant is a copy, not a skip) and
+    ``skip_rate``.
+
+    The next play comes from :func:`strata.operators.with_previous` (each play
+    looks back at the play it cut short), so a heavy listener spans many tasks;
+    both counts are partial aggregations joined per song.
+    """
+    plays = (
+        song_plays(staged_events)
+        .where(F.col("userId").isNotNull())
+        .select(F.col("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "song", "artist")
+    )
+    paired = with_previous(
+        plays, ["user_id"], ["ts", "sessionId", "itemInSession"], ["song", "artist", "ts"]
+    )
+    gap = F.timestamp_diff("MICROSECOND", F.col("previous_ts"), F.col("ts"))
+    skips = (
+        paired.where((gap > 0) & (gap < F.lit(within_seconds * 1_000_000)))
+        .groupBy(F.col("previous_song").alias("s_song"), F.col("previous_artist").alias("s_artist"))
+        .agg(F.count(F.lit(1)).alias("skips"))
+    )
+    per_song = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    same = per_song["song"].eqNullSafe(skips["s_song"]) & per_song["artist"].eqNullSafe(skips["s_artist"])
+    counted = F.coalesce(F.col("skips"), F.lit(0)).cast("long")
+    return per_song.join(skips, same, "left").select(
+        "song", "artist", "plays", counted.alias("skips"), (counted / F.col("plays")).alias("skip_rate")
+    )
+
+
 # Log pages of the upgrade flow: the offer and the confirmed submission.
 UPGRADE_PAGE = "Upgrade"
 SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
@@ -525,6 +557,25 @@ GROUP BY level, hour(epoch_ms(ts))
 HAVING count(*) FILTER (WHERE page IN ('Roll Advert', 'NextSong')) > 0
 """
 
+SONG_SKIPS_SQL = """
+WITH p AS (
+  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts,
+         sessionId, itemInSession, song, artist
+  FROM listen_events WHERE page = 'NextSong' AND NULLIF(trim(userId), '') IS NOT NULL),
+q AS (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(song) OVER w AS prev_song, lag(artist) OVER w AS prev_artist
+  FROM p
+  WINDOW w AS (PARTITION BY user_id
+               ORDER BY ts, sessionId, itemInSession, song NULLS FIRST, artist NULLS FIRST)),
+s AS (
+  SELECT prev_song AS song, prev_artist AS artist, count(*) AS skips FROM q
+  WHERE ts > prev_ts AND ts - prev_ts < INTERVAL 30 SECOND GROUP BY 1, 2),
+n AS (SELECT song, artist, count(*) AS plays FROM p GROUP BY 1, 2)
+SELECT n.song, n.artist, n.plays, coalesce(s.skips, 0) AS skips,
+       coalesce(s.skips, 0) / n.plays AS skip_rate
+FROM n LEFT JOIN s ON n.song IS NOT DISTINCT FROM s.song AND n.artist IS NOT DISTINCT FROM s.artist
+"""
+
 UPGRADE_FUNNEL_SQL = """
 WITH e AS (
   SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts, page, level

@@ -27,6 +27,7 @@ PURE = [
     (wj.churned_users, wh.CHURNED_USERS_SQL),
     (wj.ads_per_play_by_level, wh.ADS_PER_PLAY_SQL),
     (wj.upgrade_funnel, wh.UPGRADE_FUNNEL_SQL),
+    (wj.song_skips, wh.SONG_SKIPS_SQL),
     (wj.songs_dimension, wh.SONGS_DIMENSION_SQL),
     (wj.artists_dimension, wh.ARTISTS_DIMENSION_SQL),
     (wj.artist_name_variants, wh.ARTIST_NAME_VARIANTS_SQL),

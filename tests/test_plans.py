@@ -12,7 +12,7 @@ JOBS = [
     wj.top_songs, wj.hourly_activity, wj.monthly_growth, wj.top_artists_by_location,
     wj.engagement_by_level, wj.weekend_split, wj.demographics, wj.listening_geography,
     wj.duration_preference, wj.cohort_retention, wj.peak_hours, wj.top_sessions,
-    wj.users_latest_level, wj.level_transitions, wj.listening_sessions_by_gap, wj.churned_users, wj.ads_per_play_by_level, wj.upgrade_funnel,
+    wj.users_latest_level, wj.level_transitions, wj.listening_sessions_by_gap, wj.churned_users, wj.ads_per_play_by_level, wj.upgrade_funnel, wj.song_skips,
     wj.unmatched_plays, lj.accelerometer_trusted, lj.customer_curated,
     lj.step_trainer_trusted, lj.machine_learning_curated, lj.machine_learning_same_customer,
     lj.accelerometer_after_consent, lj.consent_leak_audit, lj.alignment_fanout_profile,

@@ -220,3 +220,26 @@ def test_upgrade_funnel(spark):
         "userId INT, ts TIMESTAMP_NTZ, page STRING, level STRING",
     )
     assert rows(wh.upgrade_funnel(events)) == [(d1.date(), 1, 2, 1), (d2.date(), 1, 0, 0)]
+
+
+def test_song_skips(spark):
+    t = dt.datetime(2018, 11, 7, 12)
+    sec = dt.timedelta(seconds=1)
+
+    def play(user, offset, song, item):
+        return (user, t + offset * sec, 1, item, song, "band", "NextSong")
+
+    events = spark.createDataFrame(
+        [
+            # user 1: a is cut short after 10 s, b is played out, c is last
+            play(1, 0, "a", 0), play(1, 10, "b", 1), play(1, 250, "c", 2),
+            # user 2: a copy of the same play at the same instant is no skip;
+            # the next play 29 s later skips a, one 30 s later would not
+            play(2, 0, "a", 0), play(2, 0, "a", 0), play(2, 29, "b", 1), play(2, 59, "c", 2),
+            (None, t, 1, 0, "b", "band", "NextSong"), (1, t, 1, 5, "z", "band", "Home"),
+        ],
+        "userId INT, ts TIMESTAMP_NTZ, sessionId INT, itemInSession INT, song STRING, artist STRING, page STRING",
+    )
+    assert rows(wh.song_skips(events)) == [
+        ("a", "band", 3, 2, 2 / 3), ("b", "band", 2, 0, 0.0), ("c", "band", 2, 0, 0.0)
+    ]
