@@ -193,8 +193,8 @@ def append_songplays_batch(
         start = spark.read.parquet(table_path).count()
     except AnalysisException:
         start = 0
-    rows = wh.songplay_rows(staged_events, staged_songs)
-    numbered = with_dense_id(rows, SONGPLAY_COLUMNS, "songplay_id", start)
+    rows = wh.matched_plays(staged_events, staged_songs)
+    numbered = with_dense_id(rows, SONGPLAY_COLUMNS, "songplay_id", start, distinct=True)
     append_parquet(numbered, table_path, struct(SONGPLAYS_DDL))
     return spark.read.parquet(table_path).count() - start
 

@@ -31,13 +31,20 @@ def with_dense_id(
     order_by: Sequence[str | Column],
     id_col: str,
     start: int | Column = 0,
+    distinct: bool = False,
 ) -> DataFrame:
     """``df`` with ``id_col`` = ``start`` + rank of the row in ``order_by``.
 
     ``order_by`` must order the rows totally (e.g. all columns of a distinct
-    frame) for the assignment to be reproducible.
+    frame) for the assignment to be reproducible. With ``distinct``, repeated
+    rows are dropped first; ``order_by`` must then name all of ``df``'s
+    columns. The rows are range-partitioned on ``order_by`` before the
+    deduplication, which that partitioning already satisfies, so dropping
+    repeats costs no shuffle of its own.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if distinct:
+        df = df.repartitionByRange(*order).distinct()
     ordered = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     ordered = checkpointed(ordered)
     part = F.shiftright(F.col("__mid"), _POSITION_BITS)

@@ -75,13 +75,13 @@ def song_plays(staged_events: DataFrame) -> DataFrame:
     return staged_events.where(F.col("page") == F.lit("NextSong"))
 
 
-def songplay_rows(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """The fact's eight columns: plays matched to catalog songs on exact title
-    and artist name (duration is not compared), one row per distinct tuple.
+def matched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The fact's eight columns for every play matched to a catalog song on
+    exact title and artist name (duration is not compared), repeats kept.
 
     The catalog side is reduced to its distinct (title, artist name, song id,
     artist id) tuples first; repeated catalog records would only be removed by
-    the final ``distinct`` anyway, so this shrinks the join without changing
+    the fact's ``distinct`` anyway, so this shrinks the join without changing
     the result.
     """
     plays = song_plays(staged_events).select(
@@ -102,7 +102,12 @@ def songplay_rows(staged_events: DataFrame, staged_songs: DataFrame) -> DataFram
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    )
+
+
+def songplay_rows(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The fact's eight columns, one row per distinct matched play."""
+    return matched_plays(staged_events, staged_songs).distinct()
 
 
 def songplays(staged_events: DataFrame, staged_songs: DataFrame, start: int = 0) -> DataFrame:
@@ -110,10 +115,15 @@ def songplays(staged_events: DataFrame, staged_songs: DataFrame, start: int = 0)
 
     Ids follow the order of (start_time, user_id, level, song_id, artist_id,
     session_id, location, user_agent), so a rerun on the same input assigns
-    the same ids, and later plays get larger ids.
+    the same ids, and later plays get larger ids. Repeated plays are dropped
+    inside the ordering's range partitions, so the fact is shuffled once.
     """
     return with_dense_id(
-        songplay_rows(staged_events, staged_songs), SONGPLAY_COLUMNS, "songplay_id", start
+        matched_plays(staged_events, staged_songs),
+        SONGPLAY_COLUMNS,
+        "songplay_id",
+        start,
+        distinct=True,
     )
 
 

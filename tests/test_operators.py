@@ -115,3 +115,12 @@ def test_sessions_by_gap_match_brute_force(spark):
     df = spark.createDataFrame(rows, "key STRING, t INT").repartition(5)
     got = sessions_by_gap(df, ["key"], "t", [], lambda p, c: c - p > 7)
     assert sorted((tuple(r) for r in got.collect()), key=str) == _brute_sessions(rows, 7)
+
+
+def test_dense_ids_with_distinct_drop_repeats_like_distinct_first(spark):
+    rows = [(k % 13, k % 4 if k % 5 else None) for k in range(400)]
+    df = spark.createDataFrame(rows, "a INT, b INT").repartition(5)
+    got = with_dense_id(df, ["a", "b"], "rid", start=3, distinct=True)
+    expected = with_dense_id(df.distinct(), ["a", "b"], "rid", start=3)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert got.count() == len(set(rows))
