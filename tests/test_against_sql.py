@@ -114,6 +114,8 @@ def test_publish_refuses_nulls_in_required_columns(spark, odd):
 
 
 def test_approximate_reports_within_tolerance(spark, sf001):
+    exact_top = [tuple(r) for r in wj.top_songs(spark, sf001).collect()]
+    assert [tuple(r) for r in wj.top_songs_approx(spark, sf001).collect()] == exact_top
     exact = {r.hour: r.unique_users for r in wj.hourly_activity(spark, sf001).collect()}
     approx = {r.hour: r.unique_users for r in wj.hourly_activity_approx(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
