@@ -49,3 +49,22 @@ def test_staging_load_parses_each_line_a_bounded_number_of_times(spark, sf001):
     for load in (rj.load_staging_events, rj.load_staging_songs):
         text = plan(load(raw))
         assert text.count("xxhash64(") <= 4, text.count("xxhash64(")
+
+
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (wj.level_transitions, "user_id"),
+        (wj.song_skips, "user_id"),
+        (wj.listening_sessions_by_gap, "user_id"),
+        (lj.device_reading_gaps, "serialNumber"),
+        (lj.recording_sessions, "serialNumber"),
+    ],
+    ids=lambda v: getattr(v, "__name__", v),
+)
+def test_ordering_jobs_build_no_per_key_window(spark, sf001, job, key):
+    # A window partitioned by the user or device would put a heavy key's
+    # whole history into one task; these jobs pair rows by position instead.
+    text = plan(job(spark, sf001))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert not [w for w in windows if key in w], windows
