@@ -1,12 +1,11 @@
-"""Connected components of a bipartite node-link graph, as Spark joins.
-
-Nodes are linked when they share a link value (e.g. emails sharing a device
-serial). Instead of materialising every node pair that shares a link -- which
-is quadratic for a popular link -- labels propagate through the links: each
-link takes the smallest label of its nodes, then each node the smallest label
-of its links. After convergence every node carries the smallest node of its
-component. Each round is two partially aggregated shuffles and the labels are
-checkpointed to keep the plan small; rounds continue until no label changes.
+"""Connected components of large graphs, as Spark joins.
+
+Links are rewritten until every component is a star around its smallest node.
+Two steps alternate: each node's larger neighbours are linked to the smallest
+neighbour, then its smaller ones. Path lengths shrink by a factor each time, so
+even a long chain takes few rounds. No pair beyond the links that exist is ever
+emitted, and every round is written to the checkpoint folder, so a lost executor
+does not undo earlier ones.
 """
 
 from __future__ import annotations
@@ -17,32 +16,45 @@ from pyspark.sql import functions as F
 from strata.sources.tables import checkpointed
 
 
-def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
-    """``(node, component)`` for every node of ``edges``; ``component`` is the
-    smallest node value of the connected set (in the column's sort order)."""
-    e = (
-        edges.select(F.col(node).alias("n"), F.col(link).alias("l"))
-        .where(F.col("n").isNotNull() & F.col("l").isNotNull())
-        .distinct()
-    )
-    e = checkpointed(e)
-    # First round: each link starts at its smallest node.
-    link_label = e.groupBy("l").agg(F.min("n").alias("lab"))
-    labels = checkpointed(
-        e.join(link_label, "l").groupBy("n").agg(F.min("lab").alias("lab"))
-    )
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """``links(u, v)`` with ``m``, the smallest ``v`` of each ``u``.
+
+    The second join key makes Spark shuffle both sides for this join, so that
+    adaptive execution can split a node with a large share of the links."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m")).withColumn("k", F.hash("u"))
+    return links.withColumn("k", F.hash("u")).join(smallest, ["u", "k"]).select("u", "v", "m")
+
+
+def components_of_pairs(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every value in columns ``a`` and ``b`` of
+    ``pairs``, whose rows link two nodes; ``component`` is the smallest node that
+    can be reached. Rows with a null are ignored; a node linked only to itself is
+    a component of its own."""
+    pairs = pairs.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = checkpointed(pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    alone = links.where("u = v").select("u", "v")
+    links, state = links.where("u > v"), None
     while True:
-        link_label = labels.join(e, "n").groupBy("l").agg(F.min("lab").alias("lab"))
-        fresh = e.join(link_label, "l").groupBy("n").agg(F.min("lab").alias("lab"))
-        fresh = checkpointed(fresh)
-        changed = (
-            fresh.alias("f")
-            .join(labels.alias("o"), "n")
-            .where(F.col("f.lab") < F.col("o.lab"))
-            .limit(1)
-            .count()
-        )
-        labels = fresh
-        if changed == 0:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        down = _with_smallest(larger.distinct())
+        smaller = down.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = checkpointed(smaller.unionByName(down.select("u", F.col("m").alias("v"))).distinct())
+        row = F.xxhash64("u", "v").cast("decimal(38,0)")
+        reached = links.agg(F.count("u"), F.sum(row)).first()
+        if reached == state:
             break
-    return labels.select(F.col("n").alias(node), F.col("lab").alias("component"))
+        state = reached
+    roots = links.select(F.col("v").alias("u"), "v").unionByName(alone)
+    # A node linked to itself may also have other links, which then decide.
+    return links.unionByName(roots).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """``(node, component)`` for every node of ``edges``; nodes are linked when
+    they share a ``link`` value, and ``component`` is the smallest node value of
+    the connected set (in the column's sort order). Each node is linked only to
+    the smallest node of the same link value, never to all others."""
+    e = edges.select(F.col(node).alias("v"), F.col(link).alias("u")).where("u IS NOT NULL AND v IS NOT NULL")
+    pairs = _with_smallest(e.distinct()).select("v", "m")
+    return components_of_pairs(pairs, "v", "m").withColumnRenamed("node", node)
