@@ -32,7 +32,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of an odd number modulo 2**64 and of its inverse, grown on demand."""
+    """Powers of an odd number modulo 2**64 and of its inverse, grown on demand.
+    All hashes of a process share one table."""
 
     def __init__(self, base: int) -> None:
         self._bases = (base, pow(base, -1, 1 << 64))
@@ -48,28 +49,30 @@ class _Powers:
         return self._tables[0][:n], self._tables[1][:n]
 
 
+_POWERS = _Powers(0xD1342543DE82EF95)
+
+
 class Hasher:
     """One independent family of word and word-run hashes."""
 
     def __init__(self, seed: int) -> None:
         random = np.random.default_rng(seed)
         self._bytes = random.integers(1, _MASK, 256, dtype=np.uint64)
-        odd = [int(x) | 1 for x in random.integers(1 << 62, _MASK, 2, dtype=np.uint64)]
-        self._byte_powers, self._word_powers = _Powers(odd[0]), _Powers(odd[1])
 
     @staticmethod
-    def _ranges(values, powers, starts, ends):
-        up, down = powers.upto(len(values) + 1)
+    def _ranges(values, starts, ends):
+        up, down = _POWERS.upto(len(values) + 1)
         sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * up[:-1], out=sums[1:])
+        np.multiply(values, up[:-1], out=sums[1:])
+        np.cumsum(sums, out=sums)
         return mixed((sums[ends] - sums[starts]) * down[starts])
 
     def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return self._ranges(self._bytes[data], self._byte_powers, starts, ends)
+        return self._ranges(self._bytes[data], starts, ends)
 
     def runs(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the words from each start up to, not including, each end."""
-        return self._ranges(words, self._word_powers, starts, ends)
+        return self._ranges(words, starts, ends)
 
 
 @dataclass
