@@ -175,8 +175,9 @@ class WeightedSampler:
 
 
 def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
-    """``(id, words, weight, buckets)``: a digest of the word sequence, the total
-    weight and the bucket keys; null and none for a text without words."""
+    """``(id, words, weight, buckets, draws)``: a digest of the word sequence, the
+    total weight, the bucket keys, and each draw as its number and some bits of the
+    shingle drawn; null and none for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(BANDS * ROWS)
@@ -187,6 +188,7 @@ def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
             texts = texts.astype(np.int64)
             digests, totals = [None] * len(batch), np.zeros(len(batch))
             buckets: list = [None] * len(batch)
+            draws: list = [None] * len(batch)
             if len(texts):
                 weights = common.value.weights(keys & LOW48, counts)
                 totals[texts] = np.add.reduceat(weights, starts)
@@ -199,15 +201,24 @@ def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
                     for h in _hashers()
                 ]
                 packed = np.column_stack(both).tobytes()
+                numbers = np.arange(BANDS * ROWS, dtype=np.int32) << 24
+                seen = numbers | (drawn.reshape(len(texts), -1) & np.uint64(0xFFFFFF)).astype(np.int32)
                 for i, text in enumerate(texts):
                     digests[text], buckets[text] = packed[16 * i : 16 * i + 16], bands[i].view(np.int64)
+                    draws[text] = seen[i]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(digests, pa.binary()), pa.array(totals), pa.array(buckets, pa.list_(pa.int64()))],
-                names=["id", "words", "weight", "buckets"],
+                [
+                    batch.column("id"),
+                    pa.array(digests, pa.binary()),
+                    pa.array(totals),
+                    pa.array(buckets, pa.list_(pa.int64())),
+                    pa.array(draws, pa.list_(pa.int32())),
+                ],
+                names=["id", "words", "weight", "buckets", "draws"],
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {id_type}, words binary, weight double, buckets array<long>")
+    return docs.mapInArrow(sketch, f"id {id_type}, words binary, weight double, buckets array<long>, draws array<int>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, common, size: int, threshold: float) -> DataFrame:
@@ -247,7 +258,7 @@ def near_duplicates(
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, "text", size))
     sketches = checkpointed(_sketches(docs, common, size))
     wordy = sketches.where("words IS NOT NULL")
-    one = wordy.groupBy("words").agg(F.min(F.struct("id", "weight", "buckets")).alias("one")).select("words", "one.*")
+    one = wordy.groupBy("words").agg(F.min(F.struct("id", "weight", "buckets", "draws")).alias("one")).select("words", "one.*")
     one = checkpointed(one)
 
     def split_join(rows: DataFrame, per_bucket: DataFrame) -> DataFrame:
@@ -267,10 +278,17 @@ def near_duplicates(
         "id", "weight", "bucket", "first", F.coalesce("component", "id").alias("component")
     )
     apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = checkpointed(split_join(grouped.where("first < id"), apart.where("low < high").select("bucket")))
+    left = split_join(grouped.where("first < id"), apart.where("low < high").select("bucket"))
+    left = checkpointed(left.join(one.select("id", "draws"), "id"))
     a, b = left.alias("a"), left.alias("b")
-    # Similarity is at most the ratio of the weights.
-    could_link = F.least("a.weight", "b.weight") >= threshold * F.greatest("a.weight", "b.weight") - 1e-9
+    # Similarity is at most the ratio of the weights. Texts that only share a passage
+    # agree in few draws; four standard deviations below the expected number at the
+    # threshold leave the others in.
+    drawn = BANDS * ROWS
+    fewest = drawn * threshold - 4 * (drawn * threshold * (1 - threshold)) ** 0.5
+    could_link = (F.least("a.weight", "b.weight") >= threshold * F.greatest("a.weight", "b.weight") - 1e-9) & (
+        F.size(F.array_intersect("a.draws", "b.draws")) >= fewest
+    )
     across = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
     rest = a.join(b, across & (F.col("a.id") < F.col("b.id")) & could_link)
     rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
