@@ -1,61 +1,41 @@
 """Gating rows by key membership in another table.
 
-``gate_by_key`` keeps join multiplicity (a row appears once per matching gate
-row, exactly like ``SELECT r.* FROM r JOIN g ON r.k = g.k``) but joins against
-the gate's per-key row counts instead of the gate rows themselves: the gate
-side shrinks to one row per key before the shuffle (map-side partial
-aggregation), and the multiplicity is restored by replicating each matched row
-``count`` times. ``semi_gate`` keeps every row at most once (``LEFT SEMI``).
+Both gates are plain joins on the gate's key column, so Spark shuffles both sides
+by the key and adaptive execution can split a key that holds a large share of the
+rows. Only the gate's keys travel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_condition(rows: DataFrame, keys: DataFrame, row_keys, gate_names):
-    cond = None
-    for rk, gk in zip(row_keys, gate_names, strict=True):
-        c = rows[rk] == keys[gk]
-        cond = c if cond is None else cond & c
-    return cond
+def _gated(
+    rows: DataFrame, gate: DataFrame, row_keys: str | Sequence[str], gate_keys: str | Sequence[str], how: str
+) -> DataFrame:
+    row_keys = [row_keys] if isinstance(row_keys, str) else list(row_keys)
+    gate_keys = [gate_keys] if isinstance(gate_keys, str) else list(gate_keys)
+    keys = gate.select([F.col(g).alias(f"__gk{i}") for i, g in enumerate(gate_keys)])
+    equal = [rows[r] == keys[f"__gk{i}"] for i, r in enumerate(row_keys)]
+    joined = rows.join(keys, reduce(lambda a, b: a & b, equal), how)
+    return joined.select(*[rows[c] for c in rows.columns])
 
 
 def gate_by_key(
-    rows: DataFrame,
-    gate: DataFrame,
-    row_keys: str | Sequence[str],
-    gate_keys: str | Sequence[str],
+    rows: DataFrame, gate: DataFrame, row_keys: str | Sequence[str], gate_keys: str | Sequence[str]
 ) -> DataFrame:
     """Rows of ``rows`` whose key equals a key of ``gate`` (null never matches),
     each repeated once per matching ``gate`` row; columns of ``rows`` only."""
-    row_keys = [row_keys] if isinstance(row_keys, str) else list(row_keys)
-    gate_keys = [gate_keys] if isinstance(gate_keys, str) else list(gate_keys)
-    names = [f"__gk{i}" for i in range(len(gate_keys))]
-    counts = (
-        gate.select([F.col(g).alias(n) for g, n in zip(gate_keys, names, strict=True)])
-        .where(" AND ".join(f"{n} IS NOT NULL" for n in names))
-        .groupBy(*names)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
-    joined = rows.join(counts, _key_condition(rows, counts, row_keys, names), "inner")
-    copies = F.explode(F.array_repeat(F.lit(True), F.col("__copies").cast("int")))
-    return joined.select(*[rows[c] for c in rows.columns], copies.alias("__copy")).drop("__copy")
+    return _gated(rows, gate, row_keys, gate_keys, "inner")
 
 
 def semi_gate(
-    rows: DataFrame,
-    gate: DataFrame,
-    row_keys: str | Sequence[str],
-    gate_keys: str | Sequence[str],
+    rows: DataFrame, gate: DataFrame, row_keys: str | Sequence[str], gate_keys: str | Sequence[str]
 ) -> DataFrame:
     """Rows of ``rows`` whose key equals at least one key of ``gate``, each kept
     once (repeats in ``rows`` keep their multiplicity)."""
-    row_keys = [row_keys] if isinstance(row_keys, str) else list(row_keys)
-    gate_keys = [gate_keys] if isinstance(gate_keys, str) else list(gate_keys)
-    names = [f"__gk{i}" for i in range(len(gate_keys))]
-    keys = gate.select([F.col(g).alias(n) for g, n in zip(gate_keys, names, strict=True)]).distinct()
-    return rows.join(keys, _key_condition(rows, keys, row_keys, names), "left_semi")
+    return _gated(rows, gate, row_keys, gate_keys, "left_semi")
