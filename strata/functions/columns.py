@@ -47,11 +47,21 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(F.regexp_like(c, F.lit(r"^\s*$")), F.lit(None)).otherwise(c)
 
 
+def text_to_number(text: Column, to_type: str) -> Column:
+    """Text as ``to_type``, null if it does not convert. Integer types also take
+    whole numbers with an exponent or a zero fraction, such as ``1.5e3``."""
+    plain = text.try_cast(to_type)
+    if to_type in ("float", "double") or to_type.startswith(("decimal", "date", "timestamp")):
+        return plain
+    exact = text.try_cast("decimal(38,6)")
+    return F.coalesce(plain, F.when(exact == F.floor(exact), exact).try_cast(to_type))
+
+
 def strict_number(c: str | Column, to_type: str, what: str = "value") -> Column:
     """Cast text to ``to_type``: blank text is null, and any other text that
     does not convert fails the job (whatever the session's ANSI setting)."""
     text = blank_to_null(c)
-    value = text.try_cast(to_type)
+    value = text_to_number(text, to_type)
     bad = text.isNotNull() & value.isNull()
     message = F.concat(F.lit(f"cannot convert {what} to {to_type}: "), text)
     return F.when(bad, F.raise_error(message).cast(to_type)).otherwise(value)
@@ -59,7 +69,7 @@ def strict_number(c: str | Column, to_type: str, what: str = "value") -> Column:
 
 def lenient_number(c: str | Column, to_type: str) -> Column:
     """Cast text to ``to_type``: blank or unconvertible text is null."""
-    return blank_to_null(c).try_cast(to_type)
+    return text_to_number(blank_to_null(c), to_type)
 
 
 def month_key(ts: str | Column) -> Column:

@@ -29,6 +29,7 @@ from strata.functions.columns import (
     epoch_ms_to_timestamp,
     lenient_number,
     strict_number,
+    text_to_number,
 )
 from strata.functions.json import json_object_or_null, top_level_text
 from strata.schemas import (
@@ -104,7 +105,7 @@ def _checked(lines: DataFrame, ddl: str) -> DataFrame:
             if dtype == "string":
                 continue
             text = blank_to_null(top_level_text(obj, field.name))
-            bad_value = bad_value | (text.isNotNull() & text.try_cast(dtype).isNull())
+            bad_value = bad_value | (text.isNotNull() & text_to_number(text, dtype).isNull())
         return (
             F.when(obj.isNull(), F.raise_error(F.concat(F.lit("malformed JSON line "), where)))
             .when(bad_value, F.raise_error(F.concat(F.lit("value does not convert at "), where)))
