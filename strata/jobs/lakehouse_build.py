@@ -1,10 +1,10 @@
 """Running the lakehouse zones end to end and the checks on its output.
 
-Each zone table is written as unpartitioned Snappy Parquet into its zone
-folder (``trusted`` or ``curated``) of a fresh run folder, registered in the
-catalog, and read back from storage by the next step. The five registrations
-of an earlier run are dropped before anything is written, so a rerun -- or a
-restart after a stop -- yields the same rows and never appended copies.
+Each zone table is a managed catalog table of Snappy Parquet files, and the next
+step reads it back from storage. Spark owns the files of a managed table, so
+dropping it removes its data: the five tables of an earlier run go before anything
+is written. A rerun -- or a restart after a stop -- yields the same rows, and no
+earlier copy with personal data stays on disk.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from strata.jobs.lakehouse_jobs import Zones, landing
 from strata.plans import lakehouse as lk
 from strata.plans import quality as dq
 from strata.sources.catalog import crawl_zones
-from strata.sources.sinks import ensure_database, register_table, write_parquet
+from strata.sources.sinks import ensure_database, write_parquet
 from strata.sources.tables import new_run_dir
 
 LAKEHOUSE_DB = "strata_lakehouse"
@@ -31,11 +31,22 @@ ZONE_TABLES = [
 
 
 def _write_zone_table(
-    spark: SparkSession, df: DataFrame, run_dir: str, zone: str, name: str, database: str
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    zone: str,
+    run_dir: str | None = None,
+    database: str = LAKEHOUSE_DB,
 ) -> DataFrame:
-    path = write_parquet(df, f"{run_dir}/{zone}/{name}")
-    register_table(spark, database, name, path)
-    return spark.table(f"`{database}`.`{name}`")
+    """``df`` written as the managed table ``name``, or under its zone's folder of
+    ``run_dir``, and read back."""
+    if run_dir:
+        return spark.read.parquet(write_parquet(df, f"{run_dir}/{zone}/{name}"))
+    # A new catalog starts in a new folder, so files of a lost one are never in the way.
+    ensure_database(spark, database, new_run_dir(spark, "lakehouse"))
+    table = f"`{database}`.`{name}`"
+    df.write.format("parquet").mode("overwrite").option("compression", "snappy").saveAsTable(table)
+    return spark.table(table)
 
 
 def publish_lakehouse(
@@ -46,16 +57,16 @@ def publish_lakehouse(
     run_dir: str | None = None,
 ) -> dict[str, DataFrame]:
     """Run the five zone steps in order, each reading the table the previous
-    step wrote; returns the registered tables. With ``anonymize`` the training
-    table is written without the email column."""
-    run_dir = run_dir or new_run_dir(spark, "lakehouse")
-    ensure_database(spark, database)
-    for name, _zone in ZONE_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    step wrote; returns the written tables. With ``anonymize`` the training table
+    is written without the email column. With ``run_dir`` the tables are plain
+    Parquet under its zone folders, and the catalog stays as it is."""
+    if run_dir is None:
+        for name, _zone in ZONE_TABLES:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     out: dict[str, DataFrame] = {}
 
     def step(name: str, zone: str, df: DataFrame) -> DataFrame:
-        out[name] = _write_zone_table(spark, df, run_dir, zone, name, database)
+        out[name] = _write_zone_table(spark, df, name, zone, run_dir, database)
         return out[name]
 
     ct = step("customer_trusted", "trusted", lk.customer_trusted(inputs.customers))
@@ -111,11 +122,10 @@ def after_consent_zones(spark: SparkSession, source_dir: str) -> dict[str, DataF
     """The zone chain with phone readings restricted to after consent; every
     table written to its zone and registered under an ``_after_consent`` name."""
     z = landing(spark, source_dir)
-    run_dir = new_run_dir(spark, "lakehouse_after_consent")
     out: dict[str, DataFrame] = {}
 
     def step(name: str, zone: str, df: DataFrame) -> DataFrame:
-        out[name] = _write_zone_table(spark, df, run_dir, zone, name, LAKEHOUSE_DB)
+        out[name] = _write_zone_table(spark, df, name, zone)
         return out[name]
 
     ct = step("customer_trusted_after_consent", "trusted", lk.customer_trusted(z.customers))
@@ -140,10 +150,8 @@ def crawl_zone_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return crawl_zones(spark, run_dir, f"{LAKEHOUSE_DB}_crawled")
 
 
-
 def _zone_job(spark: SparkSession, df: DataFrame, zone: str, name: str) -> DataFrame:
-    run_dir = new_run_dir(spark, f"zone_{name}")
-    return _write_zone_table(spark, df, run_dir, zone, name, LAKEHOUSE_DB)
+    return _write_zone_table(spark, df, name, zone)
 
 
 def customer_trusted(spark: SparkSession, source_dir: str) -> DataFrame:

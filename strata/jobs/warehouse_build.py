@@ -197,23 +197,3 @@ def append_songplays_batch(
     numbered = with_dense_id(rows, SONGPLAY_COLUMNS, "songplay_id", start, distinct=True)
     append_parquet(numbered, table_path, struct(SONGPLAYS_DDL))
     return spark.read.parquet(table_path).count() - start
-
-
-# DuckDB SQL stating the row count each published report has.
-PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql})"
-    for name, sql in [
-        ("top_songs", rp.TOP_SONGS_SQL),
-        ("hourly_activity", rp.HOURLY_ACTIVITY_SQL),
-        ("monthly_growth", rp.MONTHLY_GROWTH_SQL),
-        ("top_artists_by_location", rp.TOP_ARTISTS_BY_LOCATION_SQL),
-        ("engagement_by_level", rp.ENGAGEMENT_BY_LEVEL_SQL),
-        ("weekend_split", rp.WEEKEND_SPLIT_SQL),
-        ("demographics", rp.DEMOGRAPHICS_SQL),
-        ("listening_geography", rp.LISTENING_GEOGRAPHY_SQL),
-        ("duration_preference", rp.DURATION_PREFERENCE_SQL),
-        ("cohort_retention", rp.COHORT_RETENTION_SQL),
-        ("peak_hours", rp.PEAK_HOURS_SQL),
-        ("top_sessions", rp.TOP_SESSIONS_SQL),
-    ]
-)

@@ -471,7 +471,7 @@ def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
     )
 
     def norm(c):
-        return F.lower(F.trim(c))
+        return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
     loose = staged_songs.select(
         norm(F.col("title")).alias("n_song"), norm(F.col("artist_name")).alias("n_artist")

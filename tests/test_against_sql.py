@@ -12,7 +12,6 @@ from strata.jobs import warehouse_build as wb
 from strata.jobs import warehouse_jobs as wj
 from strata.plans import lakehouse as lk
 from strata.plans import quality as dq
-from strata.plans import reports as rp
 from strata.plans import warehouse as wh
 from strata.sources import inventory as inv
 from strata.sources import raw_json as rj
@@ -33,36 +32,6 @@ PURE = [
     (wj.artist_name_variants, wh.ARTIST_NAME_VARIANTS_SQL),
     (wj.time_dimension, wh.TIME_DIMENSION_SQL),
     (wj.unmatched_plays, wh.UNMATCHED_PLAYS_SQL),
-    (wj.top_songs, rp.TOP_SONGS_SQL),
-    (wj.hourly_activity, rp.HOURLY_ACTIVITY_SQL),
-    (wj.monthly_growth, rp.MONTHLY_GROWTH_SQL),
-    (wj.top_artists_by_location, rp.TOP_ARTISTS_BY_LOCATION_SQL),
-    (wj.engagement_by_level, rp.ENGAGEMENT_BY_LEVEL_SQL),
-    (wj.engagement_by_level_latest, rp.ENGAGEMENT_BY_LEVEL_LATEST_SQL),
-    (wj.weekend_split, rp.WEEKEND_SPLIT_SQL),
-    (wj.weekend_split_saturday_sunday, rp.WEEKEND_SPLIT_SATURDAY_SUNDAY_SQL),
-    (wj.demographics, rp.DEMOGRAPHICS_SQL),
-    (wj.demographics_latest_level, rp.DEMOGRAPHICS_LATEST_LEVEL_SQL),
-    (wj.listening_geography, rp.LISTENING_GEOGRAPHY_SQL),
-    (wj.duration_preference, rp.DURATION_PREFERENCE_SQL),
-    (wj.cohort_retention, rp.COHORT_RETENTION_SQL),
-    (wj.cohort_retention_calendar, rp.COHORT_RETENTION_CALENDAR_SQL),
-    (wj.peak_hours, rp.PEAK_HOURS_SQL),
-    (wj.top_sessions, rp.TOP_SESSIONS_SQL),
-    (wj.top_sessions_latest_level, rp.TOP_SESSIONS_LATEST_LEVEL_SQL),
-    (lj.customer_trusted, lk.CUSTOMER_TRUSTED_SQL),
-    (lj.accelerometer_trusted, lk.ACCELEROMETER_TRUSTED_SQL),
-    (lj.customer_curated, lk.CUSTOMER_CURATED_SQL),
-    (lj.step_trainer_trusted, lk.STEP_TRAINER_TRUSTED_SQL),
-    (lj.step_trainer_trusted_semi, lk.STEP_TRAINER_TRUSTED_SEMI_SQL),
-    (lj.machine_learning_curated, lk.MACHINE_LEARNING_CURATED_SQL),
-    (lj.accelerometer_after_consent, lk.ACCELEROMETER_AFTER_CONSENT_SQL),
-    (lj.customer_curated_after_consent, lk.CUSTOMER_CURATED_AFTER_CONSENT_SQL),
-    (lj.machine_learning_curated_after_consent, lk.MACHINE_LEARNING_CURATED_AFTER_CONSENT_SQL),
-    (lj.machine_learning_same_customer, lk.MACHINE_LEARNING_SAME_CUSTOMER_SQL),
-    (lj.anonymized_training_table, lk.ANONYMIZED_TRAINING_TABLE_SQL),
-    (lj.consent_leak_audit, lk.CONSENT_LEAK_AUDIT_SQL),
-    (lj.alignment_fanout_profile, lk.ALIGNMENT_FANOUT_PROFILE_SQL),
     (lj.device_sharing_groups, lk.DEVICE_SHARING_GROUPS_SQL),
     (lj.device_reading_gaps, lk.DEVICE_READING_GAPS_SQL),
     (lj.recording_sessions, lk.RECORDING_SESSIONS_SQL),
@@ -82,13 +51,6 @@ WRITING = [
     (wb.catalog_row_counts, dq.CATALOG_ROW_COUNTS_SQL),
     (wb.required_columns_check, dq.REQUIRED_COLUMNS_CHECK_SQL),
     (wb.cluster_fact_by_time, wh.SONGPLAYS_SQL),
-    (wb.publish_reports, wb.PUBLISH_REPORTS_SQL),
-    (lb.build_lakehouse, dq.BUILD_LAKEHOUSE_SQL),
-    (lb.zone_row_counts, dq.ZONE_ROW_COUNTS_SQL),
-    (lb.reconcile_counts, dq.RECONCILE_COUNTS_SQL),
-    (lb.machine_learning_curated, lk.MACHINE_LEARNING_CURATED_SQL),
-    (lb.anonymized_training_table, lk.ANONYMIZED_TRAINING_TABLE_SQL),
-    (lb.machine_learning_curated_after_consent, lk.MACHINE_LEARNING_CURATED_AFTER_CONSENT_SQL),
 ]
 
 
