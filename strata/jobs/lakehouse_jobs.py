@@ -150,3 +150,15 @@ def device_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def recording_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuous recordings of each device: runs of readings with no gap over a second."""
     return lk.recording_sessions(landing(spark, source_dir).steps)
+
+
+def consent_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per month of their first research, public and friends consent."""
+    return lk.consent_timeline(landing(spark, source_dir).customers)
+
+
+def sensor_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each curated customer's phone readings with a device reading at the
+    same time."""
+    z = landing(spark, source_dir)
+    return lk.sensor_coverage(z.readings, z.steps, z.customer_curated)
