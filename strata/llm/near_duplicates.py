@@ -9,7 +9,9 @@ are compared exactly, and links at or above the threshold form groups.
 A bucket with thousands of texts never becomes all its pairs. Every text is first
 compared with the smallest id of its buckets. Only texts of a bucket that are not
 yet in one group are then compared with each other, so no link that would join two
-groups is lost. Equal texts are represented by one of them throughout.
+groups is lost. One bit of each of a thousand further draws tells most of these pairs
+apart before their texts are read. Equal texts are represented by one of them
+throughout.
 
 The inverse document frequency is ``ln(1 + 1 / (share + 0.1))``, where share is
 the part of all documents that have the shingle, with shares under one percent
@@ -22,7 +24,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ COMMON_SHARE = 0.01
 LOW48 = np.uint64((1 << 48) - 1)
 BANDS, ROWS = 10, 4
 TABLE_BITS = 18
+SIGNATURE = [f"bits_{i}" for i in range(16)]
 
 
 @cache
@@ -175,9 +179,8 @@ class WeightedSampler:
 
 
 def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
-    """``(id, words, weight, buckets, draws)``: a digest of the word sequence, the
-    total weight, the bucket keys, and each draw as its number and some bits of the
-    shingle drawn; null and none for a text without words."""
+    """``(id, words, weight, buckets)``: a digest of the word sequence, the total
+    weight and the bucket keys; null and none for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(BANDS * ROWS)
@@ -188,7 +191,6 @@ def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
             texts = texts.astype(np.int64)
             digests, totals = [None] * len(batch), np.zeros(len(batch))
             buckets: list = [None] * len(batch)
-            draws: list = [None] * len(batch)
             if len(texts):
                 weights = common.value.weights(keys & LOW48, counts)
                 totals[texts] = np.add.reduceat(weights, starts)
@@ -201,24 +203,38 @@ def _sketches(docs: DataFrame, common, size: int) -> DataFrame:
                     for h in _hashers()
                 ]
                 packed = np.column_stack(both).tobytes()
-                numbers = np.arange(BANDS * ROWS, dtype=np.int32) << 24
-                seen = numbers | (drawn.reshape(len(texts), -1) & np.uint64(0xFFFFFF)).astype(np.int32)
                 for i, text in enumerate(texts):
                     digests[text], buckets[text] = packed[16 * i : 16 * i + 16], bands[i].view(np.int64)
-                    draws[text] = seen[i]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     pa.array(digests, pa.binary()),
                     pa.array(totals),
                     pa.array(buckets, pa.list_(pa.int64())),
-                    pa.array(draws, pa.list_(pa.int32())),
                 ],
-                names=["id", "words", "weight", "buckets", "draws"],
+                names=["id", "words", "weight", "buckets"],
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {id_type}, words binary, weight double, buckets array<long>, draws array<int>")
+    return docs.mapInArrow(sketch, f"id {id_type}, words binary, weight double, buckets array<long>")
+
+
+def _signatures(texts: DataFrame, common, size: int) -> DataFrame:
+    """``id`` and one bit of each of 64 draws in every column of ``SIGNATURE``, for
+    texts with words. Bits agree for equal draws and for half of the others."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = WeightedSampler(64 * len(SIGNATURE))
+        for batch in sliced(batches, "text", 1_000_000, 4_000):
+            keys, counts = _shingles(words_of(batch.column("text")), size)
+            starts = np.unique(keys >> np.uint64(48), return_index=True)[1]
+            drawn = sampler.sample(keys & LOW48, common.value.weights(keys & LOW48, counts), starts)
+            bits = np.packbits((drawn & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            columns = [pa.array(column) for column in np.ascontiguousarray(bits.T)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", *SIGNATURE])
+
+    columns = ", ".join(f"{name} long" for name in SIGNATURE)
+    return texts.select("id", "text").mapInArrow(sign, f"id {texts.schema['id'].dataType.simpleString()}, {columns}")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, common, size: int, threshold: float) -> DataFrame:
@@ -258,7 +274,7 @@ def near_duplicates(
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, "text", size))
     sketches = checkpointed(_sketches(docs, common, size))
     wordy = sketches.where("words IS NOT NULL")
-    one = wordy.groupBy("words").agg(F.min(F.struct("id", "weight", "buckets", "draws")).alias("one")).select("words", "one.*")
+    one = wordy.groupBy("words").agg(F.min(F.struct("id", "weight", "buckets")).alias("one")).select("words", "one.*")
     one = checkpointed(one)
 
     def split_join(rows: DataFrame, per_bucket: DataFrame) -> DataFrame:
@@ -279,19 +295,21 @@ def near_duplicates(
     )
     apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     left = split_join(grouped.where("first < id"), apart.where("low < high").select("bucket"))
-    left = checkpointed(left.join(one.select("id", "draws"), "id"))
+    left = checkpointed(left)
+    signed = _signatures(texts.join(left.select("id").distinct(), "id", "left_semi"), common, size)
+    left = checkpointed(left.join(signed, "id").join(one.select("id", "buckets"), "id"))
     a, b = left.alias("a"), left.alias("b")
-    # Similarity is at most the ratio of the weights. Texts that only share a passage
-    # agree in few draws; four standard deviations below the expected number at the
-    # threshold leave the others in.
-    drawn = BANDS * ROWS
-    fewest = drawn * threshold - 4 * (drawn * threshold * (1 - threshold)) ** 0.5
+    # Similarity is at most the ratio of the weights. At the threshold, four standard
+    # deviations more bits than expected differ in one pair of 30,000.
+    drawn, differ = 64 * len(SIGNATURE), (1 - threshold) / 2
+    most = drawn * differ + 4 * (drawn * differ * (1 - differ)) ** 0.5
     could_link = (F.least("a.weight", "b.weight") >= threshold * F.greatest("a.weight", "b.weight") - 1e-9) & (
-        F.size(F.array_intersect("a.draws", "b.draws")) >= fewest
+        reduce(add, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SIGNATURE)) <= most
     )
     across = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
-    rest = a.join(b, across & (F.col("a.id") < F.col("b.id")) & could_link)
-    rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    once = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
+    rest = a.join(b, across & (F.col("a.id") < F.col("b.id")) & could_link & once)
+    rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     more = checkpointed(_similar(rest, texts, common, size, threshold))
     if not more.isEmpty():
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
