@@ -10,7 +10,7 @@ A bucket with thousands of texts never becomes all its pairs. Every text is firs
 compared with the smallest id of its buckets. Only texts of a bucket that are not
 yet in one group are then compared with each other, so no link that would join two
 groups is lost. One bit of each of a thousand further draws tells most of these pairs
-apart before their texts are read. Equal texts are represented by one of them
+apart before their texts are read, and the most alike come first. Equal texts are represented by one of them
 throughout.
 
 The inverse document frequency is ``ln(1 + 1 / (share + 0.1))``, where share is
@@ -290,30 +290,35 @@ def near_duplicates(
     links = checkpointed(_similar(pairs, texts, common, size, threshold))
     groups = checkpointed(components_of_pairs(links, "a", "b"))
 
-    grouped = members.join(groups, members["id"] == groups["node"], "left").select(
-        "id", "weight", "bucket", "first", F.coalesce("component", "id").alias("component")
-    )
-    apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = split_join(grouped.where("first < id"), apart.where("low < high").select("bucket"))
+    def with_groups(rows: DataFrame) -> DataFrame:
+        found = rows.join(groups, rows["id"] == groups["node"], "left")
+        return found.select(*rows.columns, F.coalesce("component", "id").alias("component"))
+
+    apart = with_groups(members).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = split_join(members.where("first < id"), apart.where("low < high").select("bucket"))
     left = checkpointed(left)
     signed = _signatures(texts.join(left.select("id").distinct(), "id", "left_semi"), common, size)
     left = checkpointed(left.join(signed, "id").join(one.select("id", "buckets"), "id"))
-    a, b = left.alias("a"), left.alias("b")
-    # Similarity is at most the ratio of the weights. At the threshold, four standard
-    # deviations more bits than expected differ in one pair of 30,000.
     drawn, differ = 64 * len(SIGNATURE), (1 - threshold) / 2
-    most = drawn * differ + 4 * (drawn * differ * (1 - differ)) ** 0.5
-    could_link = (F.least("a.weight", "b.weight") >= threshold * F.greatest("a.weight", "b.weight") - 1e-9) & (
-        reduce(add, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SIGNATURE)) <= most
-    )
-    across = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
-    once = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
-    rest = a.join(b, across & (F.col("a.id") < F.col("b.id")) & could_link & once)
-    rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    more = checkpointed(_similar(rest, texts, common, size, threshold))
-    if not more.isEmpty():
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = checkpointed(components_of_pairs(known.unionByName(more), "a", "b"))
+    # Pairs with no more differing bits than expected at the threshold mostly link, and
+    # so leave few apart for the second, complete pass. There, four standard deviations
+    # more bits than expected differ in one pair of 30,000 at the threshold.
+    for deviations in (0, 4):
+        most = drawn * differ + deviations * (drawn * differ * (1 - differ)) ** 0.5
+        now = checkpointed(with_groups(left))
+        a, b = now.alias("a"), now.alias("b")
+        # Similarity is at most the ratio of the weights.
+        could_link = (F.least("a.weight", "b.weight") >= threshold * F.greatest("a.weight", "b.weight") - 1e-9) & (
+            reduce(add, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SIGNATURE)) <= most
+        )
+        across = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+        once = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
+        rest = a.join(b, across & (F.col("a.id") < F.col("b.id")) & could_link & once)
+        rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        more = checkpointed(_similar(rest, texts, common, size, threshold))
+        if not more.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = checkpointed(components_of_pairs(known.unionByName(more), "a", "b"))
 
     classes = one.join(groups, one["id"] == groups["node"], "left").select(
         F.col("words").alias("same"), F.coalesce("component", "id").alias("group_id")
