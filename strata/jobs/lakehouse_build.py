@@ -10,6 +10,7 @@ earlier copy with personal data stays on disk.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from strata.plans import lakehouse as lk
 from strata.plans import quality as dq
 from strata.sources.catalog import crawl_zones
 from strata.sources.sinks import ensure_database, write_parquet
-from strata.sources.tables import new_run_dir
+from strata.sources.tables import checkpointed, new_run_dir
 
 LAKEHOUSE_DB = "strata_lakehouse"
 ZONE_TABLES = [
@@ -91,6 +92,20 @@ def anonymized_training_table(spark: SparkSession, source_dir: str) -> DataFrame
     return tables["machine_learning_curated"]
 
 
+def purge_withdrawn_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove customers who withdrew their research consent, and all that rests on
+    their records, from the five tables; one row per table with its rows before and
+    after. The tables are written anew from the remaining customers, which also
+    removes the files with the earlier rows."""
+    inputs = landing(spark, source_dir)
+    before = checkpointed(dq.row_counts(publish_lakehouse(spark, inputs)))
+    remaining = replace(inputs, customers=lk.without_withdrawn(inputs.customers))
+    after = dq.row_counts(publish_lakehouse(spark, remaining))
+    return before.withColumnRenamed("row_count", "rows_before").join(
+        after.withColumnRenamed("row_count", "rows_after"), "table_name"
+    )
+
+
 def zone_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered row counts of the three landing, three trusted and two curated
     tables after a lakehouse run."""

@@ -152,6 +152,13 @@ def recording_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return lk.recording_sessions(landing(spark, source_dir).steps)
 
 
+def device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each device, the phone user whose readings coincide with its readings most
+    often, to find wrong or shared serial numbers in customer records."""
+    z = landing(spark, source_dir)
+    return lk.device_owners(z.customers, z.readings, z.steps)
+
+
 def consent_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per month of their first research, public and friends consent."""
     return lk.consent_timeline(landing(spark, source_dir).customers)

@@ -37,6 +37,35 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("shareWithResearchAsOfDate").isNotNull())
 
 
+def without_withdrawn(customers: DataFrame) -> DataFrame:
+    """Customer records without those of customers who withdrew their research
+    consent: some record of theirs has a consent date, but none of their latest
+    ones. Records without an email stay."""
+    agreed = F.col("shareWithResearchAsOfDate").isNotNull()
+    # The greatest struct has the latest update and, among its records, any consent.
+    latest = F.max(F.struct("lastUpdateDate", agreed.alias("agreed")))["agreed"]
+    per_customer = customers.groupBy("email").agg(F.max(agreed).alias("ever"), latest.alias("still"))
+    return customers.join(per_customer.where("ever AND NOT still"), "email", "left_anti").select(*customers.columns)
+
+
+def device_owners(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per device serial, the phone user whose readings fall on most of the device's
+    reading times, and whether a customer record has that email and serial. Ties go
+    to the smallest email; a device that no user matches has none."""
+    times = steps.select("serialNumber", "sensorReadingTime").distinct()
+    users = readings.where(F.col("user").isNotNull()).select("user", F.col("timestamp").alias("at")).distinct()
+    matches = times.join(users, times["sensorReadingTime"] == users["at"]).groupBy("serialNumber", "user").count()
+    best = matches.groupBy(F.col("serialNumber").alias("serial")).agg(F.min(F.struct((-F.col("count")).alias("order"), "user")).alias("best"))
+    devices = times.groupBy("serialNumber").agg(F.count("sensorReadingTime").alias("device_times"))
+    owned = devices.join(best, F.col("serialNumber").eqNullSafe(F.col("serial")), "left").select(
+        "serialNumber", F.col("best.user").alias("email"), "device_times", F.coalesce(-F.col("best.order"), F.lit(0)).alias("matched_times")
+    )
+    records = customers.select("email", "serialNumber").distinct().withColumn("found", F.lit(True))
+    return owned.join(records, ["email", "serialNumber"], "left").select(
+        "serialNumber", "email", "device_times", "matched_times", F.coalesce("found", F.lit(False)).alias("on_record")
+    )
+
+
 def accelerometer_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Phone readings whose ``user`` equals a trusted ``email`` exactly, once per
     matching trusted record."""

@@ -265,12 +265,14 @@ def song_skips(staged_events: DataFrame, within_seconds: int = 30) -> DataFrame:
 
     The next play comes from :func:`strata.operators.with_previous` (each play
     looks back at the play it cut short), so a heavy listener spans many tasks;
-    both counts are partial aggregations joined per song.
+    both counts are partial aggregations joined per song. A play logged twice
+    counts once.
     """
     plays = (
         song_plays(staged_events)
         .where(F.col("userId").isNotNull())
         .select(F.col("userId").alias("user_id"), "ts", "sessionId", "itemInSession", "song", "artist")
+        .distinct()
     )
     paired = with_previous(
         plays, ["user_id"], ["ts", "sessionId", "itemInSession"], ["song", "artist", "ts"]
@@ -569,7 +571,7 @@ HAVING count(*) FILTER (WHERE page IN ('Roll Advert', 'NextSong')) > 0
 
 SONG_SKIPS_SQL = """
 WITH p AS (
-  SELECT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts,
+  SELECT DISTINCT CAST(NULLIF(trim(userId), '') AS INTEGER) AS user_id, epoch_ms(ts) AS ts,
          sessionId, itemInSession, song, artist
   FROM listen_events WHERE page = 'NextSong' AND NULLIF(trim(userId), '') IS NOT NULL),
 q AS (
