@@ -36,6 +36,13 @@ def load_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, df, "staging", "staging_events", WAREHOUSE_STAGING_DB)
 
 
+def load_events_by_path_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage every ``log_data/`` line through a list of JSON paths, one per column;
+    register ``events_by_path``."""
+    df = rj.load_events_by_paths(_raw(spark, source_dir))
+    return _publish(spark, df, "staging", "events_by_path", WAREHOUSE_STAGING_DB)
+
+
 def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every ``song_data/`` record; register ``staging_songs``."""
     df = rj.load_staging_songs(_raw(spark, source_dir))

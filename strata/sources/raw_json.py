@@ -20,6 +20,9 @@ every column is then a JVM-side expression over that map.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,15 @@ from strata.schemas import (
     struct,
 )
 
+# Where the log keeps each column of EVENTS_BY_PATH_DDL, in the same order.
+EVENT_PATHS = [f"$.{column.split()[0]}" for column in STAGING_EVENTS_DDL.split(", ")]
+EVENTS_BY_PATH_DDL = (
+    "artist STRING, auth STRING, first_name STRING, gender STRING, item_in_session INT, "
+    "last_name STRING, length DOUBLE, level STRING, location STRING, method STRING, "
+    "page STRING, registration DOUBLE, session_id INT, song STRING, status INT, "
+    "start_time TIMESTAMP_NTZ, user_agent STRING, user_id INT"
+)
+
 # Path prefixes of each raw source.
 LOG_PREFIX = "log_data/"
 SONG_PREFIX = "song_data/"
@@ -90,7 +102,19 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _checked(lines: DataFrame, ddl: str) -> DataFrame:
+def text_at(obj: Column, path: str) -> Column:
+    """Text at a path such as ``$.user.id`` or ``$['user']['id']`` of a parsed line."""
+    keys = [a or b for a, b in re.findall(r"\.([^.\[]+)|\['([^']+)'\]", path)]
+    if not keys:
+        raise ValueError(f"not a path to a key: {path!r}")
+    text = top_level_text(obj, keys[0])
+    if len(keys) == 1:
+        return text
+    below = "$" + "".join(f"['{key}']" for key in keys[1:])
+    return F.try_variant_get(F.try_parse_json(text), below, "string")
+
+
+def _checked(lines: DataFrame, ddl: str, paths: Mapping[str, str] | None = None) -> DataFrame:
     """Lines parsed to ``obj``; the job fails on the first line that is not one
     JSON object or whose non-blank value for a numeric column does not convert.
     The checks sit in a filter, which is never pruned, so they run even for a
@@ -101,10 +125,11 @@ def _checked(lines: DataFrame, ddl: str) -> DataFrame:
     def failure(obj: Column) -> Column:
         bad_value = F.lit(False)
         for field in struct(ddl).fields:
-            dtype = "long" if field.name == "ts" else field.dataType.simpleString()
+            dtype = field.dataType.simpleString().replace("timestamp_ntz", "long")  # epoch ms
             if dtype == "string":
                 continue
-            text = blank_to_null(top_level_text(obj, field.name))
+            found = text_at(obj, paths[field.name]) if paths else top_level_text(obj, field.name)
+            text = blank_to_null(found)
             bad_value = bad_value | (text.isNotNull() & text_to_number(text, dtype).isNull())
         return (
             F.when(obj.isNull(), F.raise_error(F.concat(F.lit("malformed JSON line "), where)))
@@ -116,11 +141,19 @@ def _checked(lines: DataFrame, ddl: str) -> DataFrame:
     return parsed.where(bind(F.col("obj"), failure))
 
 
-def _typed(obj: Column, ddl: str, *, ignore_case: bool, strict: bool, epoch_ts: set[str]) -> list[Column]:
+def _typed(
+    obj: Column,
+    ddl: str,
+    *,
+    ignore_case: bool,
+    strict: bool,
+    epoch_ts: set[str],
+    paths: Mapping[str, str] | None = None,
+) -> list[Column]:
     cols = []
     for field in struct(ddl).fields:
         name, dtype = field.name, field.dataType.simpleString()
-        text = top_level_text(obj, name, ignore_case=ignore_case)
+        text = text_at(obj, paths[name]) if paths else top_level_text(obj, name, ignore_case=ignore_case)
         if name in epoch_ts:
             number = strict_number(text, "long", name) if strict else lenient_number(text, "long")
             value = epoch_ms_to_timestamp(number)
@@ -143,6 +176,23 @@ def load_staging_events(raw: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
     )
 
 
+def load_events_by_paths(
+    raw: DataFrame, paths: Sequence[str] = EVENT_PATHS, columns: str = EVENTS_BY_PATH_DDL, prefix: str = LOG_PREFIX
+) -> DataFrame:
+    """Log events whose keys need not be named like the columns: path i fills column
+    i. A path that finds nothing gives null, and a ``TIMESTAMP_NTZ`` column takes
+    epoch ms. Fails on any malformed line or bad value."""
+    fields = struct(columns).fields
+    if len(paths) != len(fields):
+        raise ValueError(f"{len(paths)} paths for {len(fields)} columns")
+    found = {field.name: path for field, path in zip(fields, paths)}
+    times = {f.name for f in fields if f.dataType.simpleString() == "timestamp_ntz"}
+    checked = _checked(source_lines(raw, prefix), columns, found)
+    return checked.select(
+        *_typed(F.col("obj"), columns, ignore_case=False, strict=True, epoch_ts=times, paths=found)
+    )
+
+
 def load_staging_songs(raw: DataFrame, prefix: str = SONG_PREFIX) -> DataFrame:
     """Song records in the staging schema. Fails on any malformed line or bad value."""
     checked = _checked(source_lines(raw, prefix), STAGING_SONGS_DDL)

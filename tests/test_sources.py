@@ -60,6 +60,27 @@ def test_staging_events_types_and_text_numbers(spark):
     assert got[4].artist is None and got[4].page == "Home"
 
 
+def test_paths_fill_columns_of_other_names(spark):
+    raw = spark.createDataFrame(
+        [("log_data/a.json", 1, '{"who": {"id": "7", "name": "F"}, "at": 1000, "Song": "S"}'), ("log_data/a.json", 2, "{}")],
+        "path STRING, line_no INT, line STRING",
+    )
+    columns = "user_id INT, first_name STRING, start_time TIMESTAMP_NTZ, song STRING"
+    paths = ["$.who.id", "$['who']['name']", "$.at", "$.song"]
+    got = {tuple(r) for r in raw_json.load_events_by_paths(raw, paths, columns).collect()}
+    assert got == {(7, "F", dt.datetime(1970, 1, 1, 0, 0, 1), None), (None, None, None, None)}
+    with pytest.raises(ValueError):
+        raw_json.load_events_by_paths(raw, paths[:3], columns)
+
+
+def test_path_list_loads_the_same_events(spark, sf001):
+    from strata.jobs import ingest_jobs
+
+    by_path = ingest_jobs.load_events_by_path_list(spark, sf001)
+    staged = ingest_jobs.load_staging_events(spark, sf001)
+    assert by_path.count() == staged.count() and by_path.exceptAll(staged).isEmpty()
+
+
 @pytest.mark.parametrize("bad", ['{"ts": 1', _event(userId="abc")])
 def test_staging_load_fails_on_bad_line(spark, bad):
     raw = spark.createDataFrame(
