@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.byte_bpe import decode_ids, encode_texts, ranks_file
 from strata.llm.language import UNDETERMINED, label_languages, train_languages
 from strata.llm.mixing import mix_sources
-from strata.llm.near_duplicates import near_duplicates
+from strata.llm.near_duplicates import near_duplicates, row_key
 from strata.llm.repeated_passages import remove_repeats
 from strata.sources.tables import new_run_dir, read_table
 
@@ -27,9 +27,13 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every group of near duplicates: that with the smallest id. Rows
+    that repeat an id with another text are told apart, and so are rows without
+    an id, which stay only if no row of their group has one."""
+    keyed = docs.withColumn("key", row_key(F.col("doc_id"), F.col("text")))
+    kept = near_duplicates(keyed, "key").where("key = group_id").select("key")
+    # Rows that repeat both id and text share a key.
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,8 +46,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: never, once or more."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = docs.withColumn("key", F.xxhash64(*docs.columns))
+    # Equal rows share a key and are taken equally often.
+    taken = mix_sources(keyed, doc_id="key").where("copies > 0").select("key", "copies").dropDuplicates(["key"])
+    repeated = keyed.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 

@@ -29,7 +29,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.word_arrays import Hasher, Words, mixed, sliced, words_of
@@ -260,6 +260,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, common, size: int, threshold: f
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.schema)
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A key, never null, for rows whose id may be null or stand with several texts.
+    Keys are in the order of the ids, those without an id last."""
+    return F.struct(doc_id.isNull().alias("absent"), doc_id.alias("id"), F.xxhash64(text).alias("digest"))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, mixed_sources, one_of_each_group, without_repeats
 from strata.llm.byte_bpe import decode_ids, ranks_file
+from tests.llm.conftest import prose
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_stages_keep_columns_and_take_odd_and_empty_tables(spark, odd, tmp_path):
@@ -23,3 +26,15 @@ def test_whole_run(spark, sf001):
     assert out.count() > 500 and out.where("NOT intact").count() == 0
     row = decode_ids(out.limit(1), ranks_file()).first()
     assert len(row.token_ids) == 4 * row.n_tokens and row.decoded.decode()
+
+
+def test_repeated_rows_keep_one_whole_text(spark, tmp_path):
+    rows = [(i, prose(i, 80), "en", "s", 1) for i in range(12)]
+    rows += [*rows[:6], (3, prose(50, 80), "en", "s", 1)]  # an id that stands with two texts
+    docs = spark.createDataFrame(rows, DOCUMENT).repartition(3)
+    one_of_each_group(spark, docs, "").write.parquet(str(tmp_path / "one"))
+    one = spark.read.parquet(str(tmp_path / "one"))
+    left = without_repeats(spark, one, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted({r[:2] for r in rows})
+    # A single source is taken whole, so each row once.
+    assert sorted(r.text for r in mixed_sources(spark, one, "").collect()) == sorted({r[1] for r in rows})
