@@ -20,8 +20,12 @@ from strata.sources.tables import new_run_dir, read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents with text in some language, which ``lang`` then names. Those
-    without text or letters go. Learns from the rows that already have ``lang``."""
-    labelled = label_languages(docs, train_languages(docs, "text", "lang"), docs.columns)
+    without text or letters go. Learns from the rows that already have ``lang``; if
+    there are none to learn from, ``lang`` stays as it is."""
+    model = train_languages(docs, "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(docs, model, docs.columns)
     found = labelled.where(F.col("language") != UNDETERMINED)
     return found.withColumn("lang", F.col("language")).select(*docs.columns)
 

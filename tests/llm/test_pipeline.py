@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from corpus_pipeline import STAGES, mixed_sources, one_of_each_group, without_repeats
+from corpus_pipeline import STAGES, known_language, mixed_sources, one_of_each_group, without_repeats
 from strata.llm.byte_bpe import decode_ids, ranks_file
 from tests.llm.conftest import prose
 
@@ -38,3 +38,9 @@ def test_repeated_rows_keep_one_whole_text(spark, tmp_path):
     assert sorted((r.doc_id, r.text) for r in left) == sorted({r[:2] for r in rows})
     # A single source is taken whole, so each row once.
     assert sorted(r.text for r in mixed_sources(spark, one, "").collect()) == sorted({r[1] for r in rows})
+
+
+def test_documents_stay_when_no_row_names_a_language(spark):
+    rows = [(1, prose(1, 30), None, "s", 1), (2, "слово", None, "s", 1), (3, "12 + 3", None, "s", 1), (4, None, None, "s", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    assert sorted(map(tuple, known_language(spark, docs, "").collect())) == rows[:2]
