@@ -35,7 +35,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     that repeat an id with another text are told apart, and so are rows without
     an id, which stay only if no row of their group has one."""
     keyed = docs.withColumn("key", row_key(F.col("doc_id"), F.col("text")))
-    kept = near_duplicates(keyed, "key").where("key = group_id").select("key")
+    kept = near_duplicates(keyed, "key").where("kept").select("key")
     # Rows that repeat both id and text share a key.
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 

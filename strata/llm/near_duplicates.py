@@ -269,14 +269,21 @@ def row_key(doc_id: Column, text: Column) -> Column:
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """One row per row of ``docs``: its id and ``group_id``, the smallest id of the
-    texts reached by links of similarity ``threshold`` or more, itself included.
+    """One row per row of ``docs``: its id, ``group_id``, the smallest id of the
+    texts reached by links of similarity ``threshold`` or more, itself included, and
+    ``kept``, whether it is the one that stays.
 
     White space and other columns are ignored. A text that is null or has no word
     is alone in its group. Rows that repeat an id get the same group. A link at the
     threshold itself is found with a chance of 0.995, closer ones more surely.
+    Rows without an id are grouped by their texts as well; ``group_id`` is null if no
+    row of the group has an id, and one of its texts stays.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    if not docs.where("id IS NULL").isEmpty():
+        key = row_key(F.col("id"), F.when(F.col("id").isNull(), F.col("text")))
+        found = near_duplicates(docs.select(key.alias("id"), "text"), "id", "text", size, threshold)
+        return found.select(F.col("id.id").alias(doc_id), F.col("group_id.id").alias("group_id"), "kept")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, "text", size))
     sketches = checkpointed(_sketches(docs, common, size))
     wordy = sketches.where("words IS NOT NULL")
@@ -329,13 +336,13 @@ def near_duplicates(
     classes = one.join(groups, one["id"] == groups["node"], "left").select(
         F.col("words").alias("same"), F.coalesce("component", "id").alias("group_id")
     )
+    group = F.coalesce("group_id", "id")
     return sketches.join(checkpointed(classes), F.col("words") == F.col("same"), "left").select(
-        F.col("id").alias(doc_id), F.coalesce("group_id", "id").alias("group_id")
+        F.col("id").alias(doc_id), group.alias("group_id"), (F.col("id") == group).alias("kept")
     )
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one
     that stays."""
-    groups = near_duplicates(read_table(spark, source_dir, "documents"))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    return near_duplicates(read_table(spark, source_dir, "documents"))

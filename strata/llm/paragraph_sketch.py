@@ -108,12 +108,15 @@ def likeness(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>``: the value in the row with the next smaller
-    integer ``key``; after the smallest comes the largest.
+    integer ``key``; after the smallest comes the largest. Rows without a key stay, with
+    nulls.
 
     Rows are sorted in blocks of neighbouring keys, each with the first row of the
     next block, so no task sorts them all. Blocks come from the counts of at most
     65,536 equal spans of keys, which every task can hold."""
-    low, high, rows = docs.agg(F.min(key), F.max(key), F.count(key)).first()
+    unplaced = docs.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(docs.schema[c].dataType).alias(f"next_{c}") for c in columns])
+    docs = docs.where(F.col(key).isNotNull())
+    low, high = docs.agg(F.min(key), F.max(key)).first()
     span = max(1, ((high or 0) - (low or 0)) // (MOST_SPANS - 1) + 1)
     span_of = F.expr(f"(`{key}` - {low or 0}) div {span}")
     spans = docs.groupBy(span_of.alias("__span")).agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top"))
@@ -128,19 +131,21 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     both = own.withColumn("__guest", F.lit(False)).unionByName(visiting.withColumn("__guest", F.lit(True)))
     down = Window.partitionBy("__block").orderBy("__guest", F.col(key).desc())
     followed = both.select("*", *[F.lead(c).over(down).alias(f"next_{c}") for c in columns])
-    return followed.where("NOT __guest").drop("__guest", "__block")
+    return followed.where("NOT __guest").drop("__guest", "__block").unionByName(unplaced)
 
 
 def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and that of an edited version, whose second half
     is the start of the next document, with the likeness of the fingerprint to those
-    of the edited version and of the next document."""
+    of the edited version and of the next document. A document without an id is
+    followed by an empty one."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs, "doc_id", ["text"]).withColumn("n_chars", F.length("text").cast("long"))
+    pairs = with_next(docs, "doc_id", ["text"]).fillna("", ["next_text"]).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     digested = checkpointed(
         pairs.withColumn("edited", edited).select(
+            F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "n_chars",
             F.sha2("edited", 256).alias("edited_sha256"),
@@ -150,8 +155,8 @@ def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     others = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), "edited"), F.struct(F.lit("next").alias("kind"), F.col("next").alias("edited"))))
-    compared = likeness(digested.select("doc_id", "own", others.alias("other")).select("doc_id", "own", "other.kind", F.col("other.edited").alias("other")), "own", "other")
-    near = compared.groupBy("doc_id").agg(
+    compared = likeness(digested.select("row", "own", others.alias("other")).select("row", "own", "other.kind", F.col("other.edited").alias("other")), "own", "other")
+    near = compared.groupBy("row").agg(
         F.max(F.when(F.col("kind") == "edited", F.col("likeness"))).alias("near_edited"),
         F.max(F.when(F.col("kind") == "next", F.col("likeness"))).alias("near_next"),
     )
@@ -160,7 +165,7 @@ def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
         cells = F.transform(sketch(F.col(digests)), lambda cell: F.lpad(F.hex(cell), 16, "0"))
         return F.concat_ws(":", F.size(digests).cast("string"), F.array_join(cells, ""))
 
-    return digested.join(near, "doc_id").select(
+    return digested.join(near, "row").select(
         "doc_id",
         "n_chars",
         "edited_sha256",

@@ -157,12 +157,14 @@ def remove_repeats(
 
     Words are judged on the input, not on what is left. Kept words are joined by
     ``separator``; without one, the white space after each kept word stays as it
-    is. A null text has no words and an empty ``kept``. Ids are unique integers:
-    a row that repeats another is a repeat of its text, too.
+    is. A null text has no words and an empty ``kept``. Ids are integers or null; a
+    row that repeats another is a repeat of its text, too.
     """
     schema = docs.select(F.col(doc_id).cast("long"), *carried).schema
-    others = [F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), *others)
+    given = F.col(doc_id).cast("long")
+    others = [given.alias("given"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carried))]
+    # Rows without an id are looked up by their text.
+    docs = docs.select(F.coalesce(given, F.xxhash64(text)).alias("id"), F.col(text).alias("text"), *others)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BYTES_PER_BUCKET
     block = (window + 1) // 2
@@ -212,7 +214,7 @@ def remove_repeats(
                     kept.append((value or "").encode())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"),
+                    batch.column("given"),
                     *(batch.column(f"c{i}") for i in range(len(carried))),
                     pa.array(np.diff(words.bounds)),
                     pa.array(removed),

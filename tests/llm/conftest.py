@@ -35,3 +35,11 @@ def odd_docs(spark):
     ]
     schema = "doc_id long, text string, lang string, source string, size long, id string"
     return spark.createDataFrame(rows, schema).repartition(3)
+
+
+@pytest.fixture(scope="session")
+def docs_without_ids(spark, odd_docs):
+    """The odd rows and three without an id: a copy of a text with ids, a text of its
+    own and one without text."""
+    rows = [(None, text, "en", "s0", 9, "no id") for text in (prose(3, 61), prose(700, 90), None)]
+    return odd_docs.unionByName(spark.createDataFrame(rows, odd_docs.schema))

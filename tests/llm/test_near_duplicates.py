@@ -64,6 +64,13 @@ def test_odd_rows(odd_docs):
     assert near_duplicates(odd_docs.unionByName(odd_docs)).count() == 2 * len(got)
 
 
+def test_rows_without_an_id(docs_without_ids):
+    rows = near_duplicates(docs_without_ids).collect()
+    assert len(rows) == docs_without_ids.count()
+    assert sorted((r.group_id or 0, r.kept) for r in rows if r.doc_id is None) == [(0, True), (0, True), (3, False)]
+    assert all(r.group_id == (3 if r.doc_id in (103, 104) else r.doc_id) for r in rows if r.doc_id is not None)
+
+
 def test_draws_agree_as_often_as_the_weighted_similarity():
     rng = np.random.default_rng(3)
     hashes = np.sort(rng.integers(0, 1 << 48, 900, dtype=np.uint64))

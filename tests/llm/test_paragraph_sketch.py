@@ -31,6 +31,13 @@ def test_next_row_with_uneven_keys(spark):
     assert with_next(df.where("id < -7"), "id", ["v"]).count() == 0
 
 
+def test_rows_without_an_id_stay(spark, tmp_path):
+    rows = [(1, "a\nb"), (2, "c\nd"), (2, "c\nd"), (None, "e\nf"), (None, "e\nf"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = [(r.doc_id, r.n_chars, r.near_edited) for r in edit_likeness(spark, str(tmp_path)).collect() if r.doc_id is None]
+    assert sorted(got, key=str) == [(None, 0, 1.0), (None, 3, 0.5), (None, 3, 0.5)]
+
+
 @pytest.mark.parametrize("table", ["sf001", "odd"])
 def test_query(spark, table, request):
     folder = request.getfixturevalue(table)

@@ -31,11 +31,13 @@ def test_whole_run(spark, sf001):
 def test_repeated_rows_keep_one_whole_text(spark, tmp_path):
     rows = [(i, prose(i, 80), "en", "s", 1) for i in range(12)]
     rows += [*rows[:6], (3, prose(50, 80), "en", "s", 1)]  # an id that stands with two texts
+    rows += [(None, prose(i, 80), "en", "s", 1) for i in (2, 60, 60, 61)]
     docs = spark.createDataFrame(rows, DOCUMENT).repartition(3)
     one_of_each_group(spark, docs, "").write.parquet(str(tmp_path / "one"))
     one = spark.read.parquet(str(tmp_path / "one"))
     left = without_repeats(spark, one, "").collect()
-    assert sorted((r.doc_id, r.text) for r in left) == sorted({r[:2] for r in rows})
+    expected = {r[:2] for r in rows} - {(None, prose(2, 80))}
+    assert len(left) == len(expected) and {(r.doc_id, r.text) for r in left} == expected
     # A single source is taken whole, so each row once.
     assert sorted(r.text for r in mixed_sources(spark, one, "").collect()) == sorted({r[1] for r in rows})
 
