@@ -22,6 +22,7 @@ them: at most a hundred times the shingles of an average text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -81,39 +82,56 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(texts << np.uint64(48) | hashes >> np.uint64(16), return_counts=True)
 
 
-def common_shingles(docs: DataFrame, text: str, size: int = 5) -> CommonShingles:
-    """Shingles in at least one percent of all documents, with exact shares.
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The shingles of some documents at a time, and how many documents these are."""
+    held, rows = [], 0
+    for batch in sliced(batches, "text"):
+        keys, _ = _shingles(words_of(batch.column("text")), size)
+        held.append(keys & LOW48)
+        rows += len(batch)
+        if sum(map(len, held)) > 3_000_000:
+            yield np.concatenate(held), rows
+            held, rows = [], 0
+    if held:
+        yield np.concatenate(held), rows
 
-    A shingle with that share of the whole corpus has it in some stretch of
-    documents too, so only shingles common in a stretch are counted everywhere."""
-    texts = docs.select(F.col(text).alias("text"))
-    total = texts.count()
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
-        held, rows = [], 0
-        for batch in sliced(batches, "text"):
-            keys, _ = _shingles(words_of(batch.column("text")), size)
-            held.append(keys & LOW48)
-            rows += len(batch)
-            if sum(map(len, held)) > 3_000_000:
-                yield np.concatenate(held), rows
-                held, rows = [], 0
-        if held:
-            yield np.concatenate(held), rows
+def likely_shingles(texts: DataFrame, total: int, size: int) -> DataFrame:
+    """``shingle``: all that may be in one percent of the ``total`` rows of ``texts(text)``.
 
-    def rows_of(hashes, counts, rows=0):
-        columns = [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.full(len(hashes), rows))]
-        return pa.RecordBatch.from_arrays(columns, names=["shingle", "n", "docs"])
+    Each stretch of documents counts the shingles common in it. One that it leaves
+    out is in fewer of its documents than the least common count there, so the
+    counts of all stretches bound how many documents can have a shingle. A stretch
+    of up to a hundred documents leaves none out and adds nothing to the bound."""
 
     def propose(batches):
-        for found, rows in stretches(batches):
+        for found, rows in _stretches(batches, size):
             hashes, counts = np.unique(found, return_counts=True)
-            often = counts >= COMMON_SHARE * rows
-            yield rows_of(hashes[often], counts[often], rows)
+            fewest = math.ceil(COMMON_SHARE * rows)
+            often = counts >= fewest
+            # The row without a shingle stands for the whole stretch.
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.append(0, hashes[often].view(np.int64)), mask=np.arange(often.sum() + 1) == 0),
+                    pa.array(np.append(0, counts[often])),
+                    pa.array(np.full(int(often.sum()) + 1, fewest - 1)),
+                ],
+                names=["shingle", "n", "unseen"],
+            )
+
+    counted = texts.mapInArrow(propose, "shingle long, n long, unseen long").groupBy("shingle")
+    counted = checkpointed(counted.agg(F.sum("n").alias("n"), F.sum("unseen").alias("unseen")))
+    unseen = counted.where("shingle IS NULL").agg(F.sum("unseen")).first()[0] or 0
+    most = F.col("n") + unseen - F.col("unseen")
+    return counted.where(F.col("shingle").isNotNull() & (most >= COMMON_SHARE * total)).select("shingle")
+
 
-    schema = "shingle long, n long, docs long"
-    proposed = texts.mapInArrow(propose, schema).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    likely = proposed.where(F.col("n") >= COMMON_SHARE * F.col("docs")).select("shingle").toArrow()
+def common_shingles(docs: DataFrame, text: str, size: int = 5) -> CommonShingles:
+    """Shingles in at least one percent of all documents, with exact shares. Only
+    those that can have that share are counted everywhere."""
+    texts = docs.select(F.col(text).alias("text"))
+    total = texts.count()
+    likely = likely_shingles(texts, total, size).toArrow()
     candidates = np.sort(likely.column(0).to_numpy().view(np.uint64))
     if not len(candidates):
         return CommonShingles(candidates, np.zeros(0))
@@ -122,12 +140,12 @@ def common_shingles(docs: DataFrame, text: str, size: int = 5) -> CommonShingles
     def count(batches):
         wanted = shared.value
         sums = np.zeros(len(wanted), dtype=np.int64)
-        for found, _ in stretches(batches):
+        for found, _ in _stretches(batches, size):
             at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
             sums += np.bincount(at[wanted[at] == found], minlength=len(wanted))
-        yield rows_of(wanted, sums)
+        yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(sums)], names=["shingle", "n"])
 
-    counts = texts.mapInArrow(count, schema).groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = counts.where(F.col("n") >= COMMON_SHARE * total).toArrow().to_pydict()
     hashes = np.array(common["shingle"], dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)

@@ -7,7 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from strata.llm.near_duplicates import WeightedSampler, common_shingles, near_duplicate_groups, near_duplicates
+from strata.llm.near_duplicates import (
+    WeightedSampler,
+    common_shingles,
+    likely_shingles,
+    near_duplicate_groups,
+    near_duplicates,
+)
 from tests.llm.conftest import prose
 
 
@@ -89,6 +95,13 @@ def test_common_shingles_have_exact_shares(spark):
     assert sorted(common.shares) == expected and max(expected) > 0.2
 
 
+def test_few_documents_per_partition_do_not_make_rare_shingles_likely(spark):
+    texts = [f"{prose(1, 30)} {prose(i, 50)}" if i % 4 == 0 else prose(i, 70) for i in range(400)]
+    df = Counter(s for t in texts for s in set(shingles(t)))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(20)
+    assert likely_shingles(docs, 400, 5).count() == sum(n >= 4 for n in df.values())
+
+
 def test_query_keeps_one_of_each_group(spark, sf001):
     rows = near_duplicate_groups(spark, sf001).collect()
     assert len(rows) == 1000
