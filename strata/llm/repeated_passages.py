@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from strata.sources.tables import read_table
 
 BYTES_PER_BUCKET = 12_000_000
 ANCHOR, MANY = 1, 2  # flags in the lowest bits of a packed hash
-PACKED = "bucket long, codes binary, ids binary, counts binary"
+PACKED = "bucket long, codes binary, ids binary, counts binary, stretch long"
 FOUND = "id long, bucket long, codes binary"
 
 
@@ -69,10 +70,12 @@ def _packed(buckets, texts, codes, ids, columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(values, names=columns)
 
 
-def _merged(bucket, text, code, anchor, ids, buckets) -> Iterator[pa.RecordBatch]:
+def _merged(bucket, text, code, anchor, ids, stretch) -> Iterator[pa.RecordBatch]:
     """Entries of one stretch of documents for :func:`_repeated`. What occurs once
-    is asked about. What occurs more often is known to repeat: it goes to a
-    negative bucket, where it only passes through, and once, flagged, to its own."""
+    is asked about. What occurs more often is known to repeat: it goes once, flagged,
+    to its bucket, and once per text to a negative one, where it only passes through
+    with the others of its stretch."""
+    columns = ["bucket", "codes", "ids", "counts"]
     kind = code.dtype.type
     order = np.lexsort((code, bucket))
     same = (np.diff(code[order]) == 0) & (np.diff(bucket[order]) == 0)
@@ -85,11 +88,20 @@ def _merged(bucket, text, code, anchor, ids, buckets) -> Iterator[pa.RecordBatch
     asked = np.lexsort((text[chosen], bucket[chosen]))
     at = chosen[asked]
     if len(at):
-        yield _packed(bucket[at], text[at], code[at] | flags[asked], ids, ["bucket", "codes", "ids", "counts"])
+        entries = _packed(bucket[at], text[at], code[at] | flags[asked], ids, columns)
+        yield entries.append_column("stretch", pa.nulls(len(entries), pa.int64()))
     known = order[np.repeat(many, sizes)]
-    known = known[np.lexsort((text[known], bucket[known]))]
+    known = known[np.lexsort((code[known], text[known], bucket[known]))]
     if len(known):
-        yield _packed(-1 - bucket[known], text[known], code[known], ids, ["bucket", "codes", "ids", "counts"])
+        changes = [np.diff(values[known]) != 0 for values in (bucket, text, code)]
+        known = known[np.concatenate([[True], np.logical_or.reduce(changes)])]
+        entries = _packed(-1 - bucket[known], text[known], code[known], ids, columns)
+        yield entries.append_column("stretch", pa.array(np.full(len(entries), stretch)))
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of the batches with numbers that no other task gives."""
+    return enumerate(sliced(batches, "text"), TaskContext.get().partitionId() << 32)
 
 
 def _repeated(packed: DataFrame, kind: type) -> DataFrame:
@@ -97,12 +109,12 @@ def _repeated(packed: DataFrame, kind: type) -> DataFrame:
     occurrences being anchored: ``(id, bucket, codes)``."""
 
     def look_up(group: pa.Table) -> pa.Table:
-        bucket = group.column("bucket")[0].as_py()
+        bucket = group.column("bucket").to_numpy()
         codes, ids, counts = (
             np.frombuffer(b"".join(group.column(c).to_pylist()), dtype=t)
             for c, t in (("codes", kind), ("ids", np.int64), ("counts", np.int32))
         )
-        if bucket >= 0:
+        if bucket[0] >= 0:
             plain = codes >> kind(2)
             order = np.argsort(plain, kind="stable")
             starts = np.flatnonzero(np.diff(plain[order], prepend=~plain[order[:1]]) != 0)
@@ -115,10 +127,13 @@ def _repeated(packed: DataFrame, kind: type) -> DataFrame:
         else:
             bucket, hit = -1 - bucket, np.ones(len(codes), dtype=bool)
         text = np.repeat(np.arange(len(ids)), counts)[hit]
-        out = _packed(np.full(len(text), bucket), text, codes[hit] >> kind(2), ids, ["id", "bucket", "codes"])
+        texts = [len(packed) // 8 for packed in group.column("ids").to_pylist()]
+        out = _packed(np.repeat(bucket, texts)[text], text, codes[hit] >> kind(2), ids, ["id", "bucket", "codes"])
         return pa.Table.from_batches([out])
 
-    return packed.groupBy("bucket").applyInArrow(look_up, FOUND)
+    # What is known already stays with its stretch, so no group grows with its repeats.
+    own = F.when(F.col("stretch").isNull(), F.col("bucket"))
+    return packed.groupBy("stretch", own.alias("own")).applyInArrow(look_up, FOUND)
 
 
 def _member(found: list, text: np.ndarray, bucket: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -172,14 +187,14 @@ def remove_repeats(
     schema = schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for stretch, batch in _numbered(batches):
             words = words_of(batch.column("text"))
             first, text, bucket, code = _windows(words, block, buckets, np.uint32)
             starts_block = (first - words.bounds[text]) % block == 0
-            yield from _merged(bucket, text, code, starts_block, batch.column("id").to_numpy(), buckets)
+            yield from _merged(bucket, text, code, starts_block, batch.column("id").to_numpy(), stretch)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for stretch, batch in _numbered(batches):
             batch = batch.filter(batch.column("found").is_valid())
             words = words_of(batch.column("text"))
             first, text, bucket, code = _windows(words, block, buckets, np.uint32)
@@ -189,7 +204,7 @@ def remove_repeats(
             first, text, bucket, code = _windows(words, window, buckets, np.uint64)
             near = inside[first + window - block + 1] > inside[first]
             every = np.ones(int(near.sum()), dtype=bool)
-            yield from _merged(bucket[near], text[near], code[near], every, batch.column("id").to_numpy(), buckets)
+            yield from _merged(bucket[near], text[near], code[near], every, batch.column("id").to_numpy(), stretch)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
