@@ -28,6 +28,7 @@ from strata.sources.tables import read_table
 
 UNDETERMINED = "und"
 TRIPLES = 1 << 16
+WORDS_AT_ONCE = 20_000
 # First code point of each stretch of letters and the script it belongs to.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -64,9 +65,10 @@ def _letter_words(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     spelled = np.concatenate([[0, 0], spelled]).astype(np.uint32)
     triples = (spelled[2:] * np.uint32(0x9E3779B1)) ^ (spelled[1:-1] * np.uint32(0x85EBCA6B) >> np.uint32(3))
     triples = (triples ^ (spelled[:-2] * np.uint32(0xC2B2AE35) >> np.uint32(7))) * np.uint32(0x27D4EB2F)
+    triples = (triples >> np.uint32(16)).astype(np.uint16)
     lengths = np.fromiter((len((t or "").lower()) + 1 for t in texts), dtype=np.int64, count=len(texts))
     text = np.searchsorted(np.cumsum(lengths), starts, side="right")
-    return (triples >> np.uint32(16)).astype(np.int64), starts, ends, text, scripts[starts]
+    return triples, starts, ends, text, scripts[starts]
 
 
 @dataclass
@@ -155,25 +157,48 @@ def best_languages(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np
     return path
 
 
+def _word_scores(model: LanguageModel, triples: np.ndarray, starts: np.ndarray, ends: np.ndarray, scripts: np.ndarray) -> np.ndarray:
+    """Score of each word (row) in each language, worked out for some words at a time."""
+    scores = model.scripts[scripts]
+    for first in range(0, len(starts), WORDS_AT_ONCE):
+        some = slice(first, first + WORDS_AT_ONCE)
+        begin, end = starts[some], ends[some]
+        # Every second sum is that of a word, the others are of what lies between two.
+        edges = np.column_stack([begin, end]).ravel() - begin[0]
+        letters = model.triples[triples[begin[0] : end[-1]]]
+        scores[some] += np.add.reduceat(letters, edges[:-1], axis=0)[::2]
+    return scores
+
+
 def label_languages(
     docs: DataFrame,
     model: LanguageModel,
     carried: Sequence[str] = ("doc_id",),
     text: str = "text",
     penalty: float = 12.0,
-    piece: int = 4_000,
+    spans: bool = False,
 ) -> DataFrame:
-    """One row per row of ``docs``: the ``carried`` columns, ``language``, ``share``
-    (of its letters in spans of that language, 0 to 1) and ``spans``, the language
-    spans with their first and end letter offsets in the lower-cased text.
+    """One row per row of ``docs``: the ``carried`` columns, ``found_language``,
+    ``share`` (of its letters in spans of that language, 0 to 1) and, if wanted,
+    ``spans``: the language spans with their first and end letter offsets in the
+    lower-cased text.
 
     A text that is null or has no letter, and any text if the model knows no
     language, is ``und`` with share 0 and no spans. Ties go to the language first
-    in the alphabet. Texts of over ``piece`` words are labelled in pieces of that
-    many, each wholly.
+    in the alphabet. Repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def spans_of(texts, text, path, starts, ends) -> list[list[dict]]:
+        out: list[list] = [[] for _ in texts]
+        turns = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(path, prepend=-1))
+        begin = np.cumsum([0, *(len((t or "").lower()) + 1 for t in texts)])
+        for first, last in zip(turns, np.append(turns[1:], len(text)) - 1, strict=True):
+            at = text[first]
+            name = model.languages[path[first]]
+            out[at].append({"language": name, "start": starts[first] - begin[at], "end": ends[last] - begin[at]})
+        return out
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in sliced(batches, "text", 2_000_000):
@@ -181,36 +206,27 @@ def label_languages(
             triples, starts, ends, text, scripts = _letter_words(texts)
             found = np.full(len(texts), -1)
             share = np.zeros(len(texts))
-            spans: list[list] = [[] for _ in texts]
+            path = np.zeros(0, dtype=np.int64)
             if len(starts) and model.languages:
-                sums = np.zeros((len(triples) + 1, len(model.languages)))
-                np.cumsum(model.triples[triples], axis=0, out=sums[1:])
-                scores = (sums[ends] - sums[starts]).astype(np.float32) + model.scripts[scripts]
-                place = np.arange(len(text)) - np.searchsorted(text, text)
-                cuts = np.flatnonzero(place % piece == 0)
-                path = best_languages(scores, np.append(cuts, len(text)), penalty)
+                scores = _word_scores(model, triples, starts, ends, scripts)
+                path = best_languages(scores, np.searchsorted(text, np.arange(len(texts) + 1)), penalty)
                 letters = np.zeros((len(texts), len(model.languages)))
                 np.add.at(letters, (text, path), ends - starts)
                 found = np.where(letters.any(axis=1), letters.argmax(axis=1), -1)
                 share = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
-                turns = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(path, prepend=-1))
-                begin = np.cumsum([0, *(len((t or "").lower()) + 1 for t in texts)])
-                for first, last in zip(turns, np.append(turns[1:], len(text)) - 1, strict=True):
-                    at = text[first]
-                    name = model.languages[path[first]]
-                    spans[at].append({"language": name, "start": starts[first] - begin[at], "end": ends[last] - begin[at]})
             names = [*model.languages, UNDETERMINED]
-            columns = batch.columns[:-1]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([names[i] for i in found], pa.string()), pa.array(share), pa.array(spans, span_type)],
-                names=[*carried, "language", "share", "spans"],
-            )
+            columns = [*batch.columns[:-1], pa.array([names[i] for i in found], pa.string()), pa.array(share)]
+            if spans:
+                text = text[: len(path)]
+                columns.append(pa.array(spans_of(texts, text, path, starts, ends) if len(path) else [[]] * len(texts), span_type))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     span_type = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    found = StructType.fromDDL("language string, share double, spans array<struct<language:string,start:long,end:long>>")
-    schema = StructType(docs.select(*carried).schema.fields + found.fields)
+    found = "found_language string, share double" + ", spans array<struct<language:string,start:long,end:long>>" * spans
     renamed = [F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]
-    return docs.select(*renamed, F.col(text).alias("text")).mapInArrow(label, schema)
+    schema = StructType(docs.select(*renamed).schema.fields + StructType.fromDDL(found).fields)
+    labelled = docs.select(*renamed, F.col(text).alias("text")).mapInArrow(label, schema)
+    return labelled.toDF(*carried, *schema.names[len(carried) :])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -223,5 +239,5 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
     model = train_languages(docs.where(~held_out(F.col("doc_id"))), "text", "lang")
     return label_languages(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score")
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("found_language").alias("lang_pred"), F.col("share").alias("score")
     )

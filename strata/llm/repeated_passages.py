@@ -9,7 +9,8 @@ maximal repeats, whose words are removed.
 
 Windows travel as packed hashes, dealt into buckets of a fixed size by the hash. A
 task first merges what repeats in its own stretch of documents, so a passage in
-much of the corpus sends one hash per stretch. Probes use 30 bits and may hit by
+much of the corpus sends one hash per stretch. What is found goes back packed by deals
+of texts, and a deal is unpacked to one row per text. Probes use 30 bits and may hit by
 chance; full windows use over 64 bits, so chance does not decide.
 """
 
@@ -25,13 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.word_arrays import Hasher, Words, sliced, words_of
+from strata.llm.word_arrays import Hasher, Words, mixed, sliced, words_of
 from strata.sources.tables import read_table
 
 BYTES_PER_BUCKET = 12_000_000
 ANCHOR, MANY = 1, 2  # flags in the lowest bits of a packed hash
 PACKED = "bucket long, codes binary, ids binary, counts binary, stretch long"
-FOUND = "id long, bucket long, codes binary"
+DEALT = "deal long, codes binary, ids binary, counts binary"
 
 
 @cache
@@ -49,25 +50,28 @@ def _windows(words: Words, length: int, buckets: int, kind: type) -> tuple[np.nd
 
 
 def _packed(buckets, texts, codes, ids, columns) -> pa.RecordBatch:
-    """One row per bucket, or per bucket and id, of entries sorted by bucket and text."""
-    by_id = "id" in columns
+    """One row per bucket of entries sorted by bucket and text: its codes, the ids of
+    its texts and how many codes each of them has."""
     turn = np.ones(len(codes), dtype=bool)
     turn[1:] = np.diff(buckets) != 0
     cuts = np.flatnonzero(turn | (np.diff(texts, prepend=-1) != 0))
     sizes = np.diff(np.append(cuts, len(codes)))
-    rows = cuts if by_id else np.flatnonzero(turn)
+    rows = np.flatnonzero(turn)
+    inner = np.searchsorted(cuts, rows)
+    values = [_blobs(codes, rows), _blobs(ids[texts[cuts]], inner), _blobs(sizes.astype(np.int32), inner)]
+    return pa.RecordBatch.from_arrays([pa.array(buckets[rows]), *values], names=columns)
 
-    def blobs(values, starts):
-        raw, width = values.tobytes(), values.itemsize
-        ends = np.append(starts[1:], len(values))[: len(starts)]
-        return pa.array([raw[width * s : width * e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
 
-    values = [pa.array(buckets[rows]), blobs(codes, rows)]
-    if by_id:
-        return pa.RecordBatch.from_arrays([pa.array(ids[texts[rows]]), *values], names=columns)
-    inner = np.searchsorted(cuts, rows)
-    values += [blobs(ids[texts[cuts]], inner), blobs(sizes.astype(np.int32), inner)]
-    return pa.RecordBatch.from_arrays(values, names=columns)
+def _blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The values from each start to the next as bytes."""
+    raw, width = values.tobytes(), values.itemsize
+    ends = np.append(starts[1:], len(values))[: len(starts)]
+    return pa.array([raw[width * s : width * e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
+
+
+def _unpacked(group: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
+    columns = (("codes", kind), ("ids", np.int64), ("counts", np.int32))
+    return tuple(np.frombuffer(b"".join(group.column(c).to_pylist()), dtype=t) for c, t in columns)
 
 
 def _merged(bucket, text, code, anchor, ids, stretch) -> Iterator[pa.RecordBatch]:
@@ -104,16 +108,18 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
     return enumerate(sliced(batches, "text"), TaskContext.get().partitionId() << 32)
 
 
-def _repeated(packed: DataFrame, kind: type) -> DataFrame:
+def _marks(code: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Code, without its flags, and bucket of each window in one number."""
+    return (code >> code.dtype.type(2)).astype(np.uint64) ^ bucket.astype(np.uint64) << np.uint64(40)
+
+
+def _repeated(packed: DataFrame, kind: type, deals: int) -> DataFrame:
     """Which windows of which texts occur again anywhere, at least one of the
-    occurrences being anchored: ``(id, bucket, codes)``."""
+    occurrences being anchored: ``(id, found)``, a row per text."""
 
     def look_up(group: pa.Table) -> pa.Table:
         bucket = group.column("bucket").to_numpy()
-        codes, ids, counts = (
-            np.frombuffer(b"".join(group.column(c).to_pylist()), dtype=t)
-            for c, t in (("codes", kind), ("ids", np.int64), ("counts", np.int32))
-        )
+        codes, ids, counts = _unpacked(group, kind)
         if bucket[0] >= 0:
             plain = codes >> kind(2)
             order = np.argsort(plain, kind="stable")
@@ -126,28 +132,34 @@ def _repeated(packed: DataFrame, kind: type) -> DataFrame:
             hit &= codes & kind(MANY) == 0  # the others are known in their own stretch
         else:
             bucket, hit = -1 - bucket, np.ones(len(codes), dtype=bool)
-        text = np.repeat(np.arange(len(ids)), counts)[hit]
         texts = [len(packed) // 8 for packed in group.column("ids").to_pylist()]
-        out = _packed(np.repeat(bucket, texts)[text], text, codes[hit] >> kind(2), ids, ["id", "bucket", "codes"])
-        return pa.Table.from_batches([out])
+        text = np.repeat(np.arange(len(ids)), counts)[hit]
+        marks = _marks(codes[hit], np.repeat(bucket, texts)[text])
+        deal = (mixed(ids.astype(np.uint64)) % np.uint64(deals)).astype(np.int64)[text]
+        order = np.argsort(deal, kind="stable")
+        return pa.Table.from_batches([_packed(deal[order], text[order], marks[order], ids, ["deal", "codes", "ids", "counts"])])
+
+    def by_text(group: pa.Table) -> pa.Table:
+        marks, ids, counts = _unpacked(group, np.uint64)
+        text = np.repeat(ids, counts)
+        order = np.argsort(text, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(text[order]) != 0]))
+        return pa.table([pa.array(text[order][starts]), _blobs(marks[order], starts)], names=["id", "found"])
 
     # What is known already stays with its stretch, so no group grows with its repeats.
     own = F.when(F.col("stretch").isNull(), F.col("bucket"))
-    return packed.groupBy("stretch", own.alias("own")).applyInArrow(look_up, FOUND)
+    dealt = packed.groupBy("stretch", own.alias("own")).applyInArrow(look_up, DEALT)
+    return dealt.groupBy("deal").applyInArrow(by_text, "id long, found binary")
 
 
-def _member(found: list, text: np.ndarray, bucket: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _member(found: list[bytes | None], text: np.ndarray, bucket: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Which windows are among those found for their text."""
-    kind = code.dtype.type
     hit = np.zeros(len(text), dtype=bool)
     bounds = np.searchsorted(text, np.arange(len(found) + 1))
-    for i, parts in enumerate(found):
-        if parts and bounds[i] < bounds[i + 1]:
+    for i, marks in enumerate(found):
+        if marks and bounds[i] < bounds[i + 1]:
             own = slice(bounds[i], bounds[i + 1])
-            codes = [np.frombuffer(p["codes"], dtype=kind) for p in parts]
-            where = np.repeat([p["bucket"] for p in parts], [len(c) for c in codes]).astype(np.uint64)
-            wanted = np.concatenate(codes).astype(np.uint64) ^ where << np.uint64(40)
-            hit[own] = np.isin((code[own] >> kind(2)).astype(np.uint64) ^ bucket[own].astype(np.uint64) << np.uint64(40), wanted)
+            hit[own] = np.isin(_marks(code[own], bucket[own]), np.frombuffer(marks, dtype=np.uint64))
     return hit
 
 
@@ -238,14 +250,10 @@ def remove_repeats(
                 names=schema.names,
             )
 
-    def with_found(found: DataFrame) -> DataFrame:
-        # Both uses join all texts by id, so Spark shuffles the texts once.
-        by_id = found.groupBy("id").agg(F.collect_list(F.struct("bucket", "codes")).alias("found"))
-        return docs.join(by_id, "id", "left")
-
-    anchored = _repeated(docs.mapInArrow(probe, PACKED), np.uint32)
-    repeats = _repeated(with_found(anchored).mapInArrow(extend, PACKED), np.uint64)
-    return with_found(repeats).mapInArrow(cut, schema)
+    # Both joins take all texts by id, so Spark shuffles the texts once.
+    anchored = _repeated(docs.mapInArrow(probe, PACKED), np.uint32, buckets)
+    repeats = _repeated(docs.join(anchored, "id", "left").mapInArrow(extend, PACKED), np.uint64, buckets)
+    return docs.join(repeats, "id", "left").mapInArrow(cut, schema)
 
 
 def _without(words: Words, own: slice, gone: np.ndarray) -> bytes:

@@ -31,25 +31,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of an odd number modulo 2**64 and of its inverse, grown on demand.
-    All hashes of a process share one table."""
+BLOCK = 1 << 16
+_BASE = 0xD1342543DE82EF95
 
-    def __init__(self, base: int) -> None:
-        self._bases = (base, pow(base, -1, 1 << 64))
-        self._tables = [np.ones(1, dtype=np.uint64)] * 2
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._tables[0]) < n:
-            size = max(n, 2 * len(self._tables[0]))
-            for i, base in enumerate(self._bases):
-                steps = np.full(size, base & _MASK, dtype=np.uint64)
-                steps[0] = 1
-                self._tables[i] = np.multiply.accumulate(steps)
-        return self._tables[0][:n], self._tables[1][:n]
+def _powers(base: int) -> np.ndarray:
+    """Powers 0 to ``BLOCK`` of an odd number modulo 2**64."""
+    steps = np.full(BLOCK + 1, base & _MASK, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
-_POWERS = _Powers(0xD1342543DE82EF95)
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 class Hasher:
@@ -61,11 +54,26 @@ class Hasher:
 
     @staticmethod
     def _ranges(values, starts, ends):
-        up, down = _POWERS.upto(len(values) + 1)
+        # Powers start again in every block, so their table has a fixed size.
         sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.multiply(values, up[:-1], out=sums[1:])
+        for first in range(0, len(values), BLOCK):
+            part = values[first : first + BLOCK]
+            np.multiply(part, _UP[: len(part)], out=sums[first + 1 : first + 1 + len(part)])
         np.cumsum(sums, out=sums)
-        return mixed((sums[ends] - sums[starts]) * down[starts])
+
+        def inside(at, stop):
+            return (sums[stop] - sums[at]) * _DOWN[at % BLOCK]
+
+        stop = np.minimum(ends, (starts // BLOCK + 1) * BLOCK)
+        out = inside(starts, stop)
+        beyond = np.flatnonzero(stop < ends)
+        at, scale = stop[beyond], _UP[stop[beyond] - starts[beyond]]
+        while len(beyond):
+            stop = np.minimum(ends[beyond], at + BLOCK)
+            out[beyond] += inside(at, stop) * scale
+            more = stop < ends[beyond]
+            beyond, at, scale = beyond[more], stop[more], scale[more] * _UP[BLOCK]
+        return mixed(out)
 
     def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._ranges(self._bytes[data], starts, ends)

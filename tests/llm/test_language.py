@@ -36,21 +36,29 @@ def test_best_path_equals_trying_every_path():
 
 def test_mixed_text_is_labelled_by_spans(spark, model):
     text = f"{ENGLISH}. {GERMAN}!\n{RUSSIAN} {RUSSIAN}"
-    row = label_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    row = label_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), model, spans=True).first()
     assert [text[s.start : s.end] for s in row.spans] == [ENGLISH, GERMAN, f"{RUSSIAN} {RUSSIAN}"]
     assert [s.language for s in row.spans] == ["en", "de", "ru"]
-    assert row.language == "ru" and 0.3 < row.share < 0.6
+    assert row.found_language == "ru" and 0.3 < row.share < 0.6
+
+
+def test_a_long_text_is_one_span_despite_a_foreign_word_now_and_then(spark, model):
+    words = ENGLISH.split() * 800
+    words[::1000] = ["und"] * len(words[::1000])
+    table = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    row = label_languages(table, model, spans=True).first()
+    assert [s.language for s in row.spans] == ["en"] and row.share == 1
 
 
 def test_odd_texts(spark, odd_docs, model):
     rows = {r.doc_id: r for r in label_languages(odd_docs, model).collect()}
     assert len(rows) == odd_docs.count()
-    assert all(rows[i].language == "und" and rows[i].share == 0 and not rows[i].spans for i in (100, 101, 102))
-    assert all(r.language in model.languages for i, r in rows.items() if i not in (100, 101, 102))
+    assert all(rows[i].found_language == "und" and rows[i].share == 0 for i in (100, 101, 102))
+    assert all(r.found_language in model.languages for i, r in rows.items() if i not in (100, 101, 102))
     empty = odd_docs.where("doc_id < 0")
     assert label_languages(empty, model).count() == 0
     nothing = train_languages(empty, "text", "lang")
-    assert {r.language for r in label_languages(odd_docs, nothing).collect()} == {"und"}
+    assert {r.found_language for r in label_languages(odd_docs, nothing).collect()} == {"und"}
 
 
 def test_held_out_accuracy(spark, sf001):

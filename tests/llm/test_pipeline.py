@@ -46,3 +46,15 @@ def test_documents_stay_when_no_row_names_a_language(spark):
     rows = [(1, prose(1, 30), None, "s", 1), (2, "слово", None, "s", 1), (3, "12 + 3", None, "s", 1), (4, None, None, "s", 1)]
     docs = spark.createDataFrame(rows, DOCUMENT)
     assert sorted(map(tuple, known_language(spark, docs, "").collect())) == rows[:2]
+
+
+def test_columns_with_names_that_stages_also_use_stay_as_they_are(spark, tmp_path):
+    names = ["key", "language", "found_language", "share", "kept", "n_words", "copies", "row", "id"]
+    rows = [(i, prose(i, 80), "en", f"s{i % 2}", 1, *[f"{n} {i}" for n in names]) for i in range(12)]
+    table = spark.createDataFrame(rows, DOCUMENT + "".join(f", {n} string" for n in names))
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        stage(spark, table, "").write.parquet(str(tmp_path / f"{i}"))
+        columns, table = table.columns, spark.read.parquet(str(tmp_path / f"{i}"))
+        assert table.columns == columns
+    left = table.collect()
+    assert left and all(r[n] == f"{n} {r.doc_id}" for r in left for n in names)
