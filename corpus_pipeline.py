@@ -7,7 +7,7 @@ executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import decode_ids, encode_texts, ranks_file
@@ -18,6 +18,11 @@ from strata.llm.repeated_passages import remove_repeats
 from strata.sources.tables import new_run_dir, read_table
 
 
+def _whole(docs: DataFrame) -> Column:
+    """Every column of a row in one, so that no name clashes with those of a stage."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents with text in some language, which ``lang`` then names. Those
     without text or letters go. Learns from the rows that already have ``lang``; if
@@ -25,36 +30,39 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     model = train_languages(docs, "text", "lang")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = label_languages(docs, model, docs.columns)
-    found = labelled.where(F.col("language") != UNDETERMINED)
-    return found.withColumn("lang", F.col("language")).select(*docs.columns)
+    labelled = label_languages(docs.select(_whole(docs), "text"), model, ["row"])
+    found = labelled.where(F.col("found_language") != UNDETERMINED)
+    return found.select(F.col("row").withField("lang", F.col("found_language")).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One row of every group of near duplicates: that with the smallest id. Rows
     that repeat an id with another text are told apart, and so are rows without
     an id, which stay only if no row of their group has one."""
-    keyed = docs.withColumn("key", row_key(F.col("doc_id"), F.col("text")))
-    kept = near_duplicates(keyed, "key").where("kept").select("key")
+    keyed = docs.select(_whole(docs), "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
+    kept = near_duplicates(keyed.select("key", "text"), "key").where("kept").select("key")
     # Rows that repeat both id and text share a key.
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    return keyed.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, their texts without passages of 35 or more words that occur
     elsewhere. A text that is all repeats becomes empty."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cleaned = remove_repeats(docs, carried=others).withColumnRenamed("kept", "text")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = docs.drop("text")
+    packed = docs.select("doc_id", "text", _whole(others))
+    cleaned = remove_repeats(packed, carried=["row"])
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cleaned.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: never, once or more."""
-    keyed = docs.withColumn("key", F.xxhash64(*docs.columns))
+    keyed = docs.select(_whole(docs), "source", "text", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("key"))
     # Equal rows share a key and are taken equally often.
-    taken = mix_sources(keyed, doc_id="key").where("copies > 0").select("key", "copies").dropDuplicates(["key"])
-    repeated = keyed.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    mixed = mix_sources(keyed.select("key", "source", "text"), doc_id="key")
+    taken = mixed.where("copies > 0").select("key", "copies").dropDuplicates(["key"])
+    repeated = keyed.select("row", "key").join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
