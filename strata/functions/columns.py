@@ -48,10 +48,14 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def text_to_number(text: Column, to_type: str) -> Column:
-    """Text as ``to_type``, null if it does not convert. Integer types also take
-    whole numbers with an exponent or a zero fraction, such as ``1.5e3``."""
+    """Text as ``to_type``, null if it does not convert. Numbers are digits with an
+    optional sign, fraction and exponent; ``12d`` or ``NaN`` is none. Integer types also
+    take whole numbers with an exponent or a zero fraction, such as ``1.5e3``."""
+    if to_type.startswith(("date", "timestamp")):
+        return text.try_cast(to_type)
+    text = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text)
     plain = text.try_cast(to_type)
-    if to_type in ("float", "double") or to_type.startswith(("decimal", "date", "timestamp")):
+    if to_type in ("float", "double") or to_type.startswith("decimal"):
         return plain
     exact = text.try_cast("decimal(38,6)")
     return F.coalesce(plain, F.when(exact == F.floor(exact), exact).try_cast(to_type))

@@ -23,7 +23,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -61,27 +62,40 @@ ACCELEROMETER_PREFIX = "accelerometer/landing/"
 STEP_TRAINER_PREFIX = "step_trainer/landing/"
 
 
-def raw_lines_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, line_no, line)`` for every line of every file under ``root``,
-    at any folder depth; ``path`` is relative to ``root``.
+def raw_lines_from_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """``(path, line_no, line)`` for every line of every file under ``root``, or under
+    its ``folder`` if given, at any folder depth; ``path`` is relative to ``root`` and
+    lines count from 1. A missing folder has no lines.
 
-    Each file is read whole and split into lines, so line numbers are exact.
-    Files of the listed sources are small (a day of logs, one song); very
-    large files would be better stored one record per line in Parquet.
+    Several tasks read a large file, each its own blocks. A line's place in its block
+    comes from the order in which the task reads it. One row per block, with its number
+    of lines, then tells how many lines come before a block in the same file.
     """
     base = root.rstrip("/")
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(base, wholetext=True)
-        .select(F.input_file_name().alias("uri"), "value")
+    try:
+        texts = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(f"{base}/{folder}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path STRING, line_no INT, line STRING")
+    lines = (
+        texts.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
     )
-    # The file URI ends with "<root path>/<relative path>".
+    blocks = lines.groupBy("uri", "block").agg(F.min("row").alias("first"), F.count("row").alias("n"))
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # The file URI ends with "<root path>/<relative path>", percent-encoded.
     root_path = base.split(":", 1)[1] if base.startswith("file:") else base
     pattern = _regex_escape(root_path.strip("/")) + "/(.*)$"
-    rel = F.regexp_extract(F.col("uri"), pattern, 1)
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")
-    return files.select(rel.alias("path"), F.posexplode(lines).alias("pos", "line")).select(
-        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    uri = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    number = F.col("row") - F.col("first") + F.col("before") + 1
+    return lines.join(blocks, ["uri", "block"]).select(
+        F.regexp_extract(uri, pattern, 1).alias("path"), number.cast("int").alias("line_no"), "line"
     )
 
 

@@ -46,10 +46,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
     """Point catalog table ``database.name`` at the Parquet folder ``path``.
 
-    The table is external: dropping an earlier registration never touches data.
+    A table with the same columns only changes its location, so readers find it at any
+    time; one with other columns is registered anew. The table is external: neither
+    touches data.
     """
     ensure_database(spark, database)
     full = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        if spark.table(full).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(full)
+            return f"{database}.{name}"
+        spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     return f"{database}.{name}"

@@ -13,6 +13,7 @@ from strata.functions.columns import (
     half_up_ratio,
     minutes_between,
     strict_number,
+    text_to_number,
 )
 from strata.functions.json import json_object_or_null, top_level_text
 
@@ -68,6 +69,11 @@ LINES = [
     ('{"a": 1', False),
     ("", False),
     ('{"s": "brackets ] and } inside"}', True),
+    ('{"a": 1, "a": 2}', True),
+    ("{'a': 1}", False),
+    ('{"a": NaN}', False),
+    ('"{}"', False),
+    ('{"a": 12d}', False),
 ]
 
 
@@ -95,3 +101,19 @@ def test_json_numbers_keep_their_text(spark):
     r = df.select(top_level_text(obj, "x").alias("x"), top_level_text(obj, "n").alias("n")).first()
     assert r.x == "1.2410000562667847" and r.n == "1527835260600"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_json_values_keep_their_text(spark):
+    line = r'{"a": 1.10, "b": "2.50", "c": -0.5e3, "d": "x \"a\": 7", "e": {"f": 1}, "g": 12345678901234567890, "h": null}'
+    found = spark.createDataFrame([(line,)], "line STRING").select(json_object_or_null("line")).first()[0]
+    assert found == {
+        "a": "1.10", "b": "2.50", "c": "-0.5e3", "d": 'x "a": 7', "e": '{"f":1}', "g": "12345678901234567890", "h": None
+    }
+
+
+def test_only_numbers_are_numbers(spark):
+    texts = ["12d", "1f", "NaN", "0x10", "1e3", "-2.0", "+7", " 5 ", ".5", "1.5"]
+    table = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    both = table.select(text_to_number(F.col("t"), "double"), text_to_number(F.col("t"), "int")).collect()
+    assert [r[0] for r in both] == [None] * 4 + [1000.0, -2.0, 7.0, 5.0, 0.5, 1.5]
+    assert [r[1] for r in both] == [None] * 4 + [1000, -2, 7, 5, None, None]
