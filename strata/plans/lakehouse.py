@@ -79,7 +79,8 @@ def customer_curated(trusted: DataFrame, readings_trusted: DataFrame) -> DataFra
     The readings are reduced to their distinct users (map-side) before the
     semi-join, so the huge side never shuffles row by row."""
     _require(readings_trusted, "user")
-    return semi_gate(trusted, readings_trusted, "email", "user").distinct()
+    users = readings_trusted.select(readings_trusted["user"]).distinct()
+    return semi_gate(trusted, users, "email", "user").distinct()
 
 
 def step_trainer_trusted(steps: DataFrame, curated: DataFrame, how: str = "inner") -> DataFrame:

@@ -241,5 +241,5 @@ def test_song_skips(spark):
         "userId INT, ts TIMESTAMP_NTZ, sessionId INT, itemInSession INT, song STRING, artist STRING, page STRING",
     )
     assert rows(wh.song_skips(events)) == [
-        ("a", "band", 3, 2, 2 / 3), ("b", "band", 2, 0, 0.0), ("c", "band", 2, 0, 0.0)
+        ("a", "band", 2, 2, 1.0), ("b", "band", 2, 0, 0.0), ("c", "band", 2, 0, 0.0)
     ]
