@@ -169,3 +169,10 @@ def sensor_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     same time."""
     z = landing(spark, source_dir)
     return lk.sensor_coverage(z.readings, z.steps, z.customer_curated)
+
+
+def align_sensors_nearest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trusted device reading with the phone readings nearest in time, at most 50 ms
+    away, to save readings that fall between two phone readings."""
+    z = landing(spark, source_dir)
+    return lk.nearest_in_time(z.accelerometer_trusted, z.step_trainer_trusted)

@@ -4,10 +4,12 @@ variants), each computed from ``listen_events`` and ``song_catalog``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs.star import build_star, staged_inputs
 from strata.plans import reports as rp
 from strata.plans import warehouse as wh
+from strata.plans.recommendations import play_counts, suggest_songs
 
 
 def songplays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,6 +96,21 @@ def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.unmatched_plays(events, songs)
 
 
+def match_misspelt_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Song plays that match no catalog song, with the song that they most likely mean."""
+    events, songs = staged_inputs(spark, source_dir)
+    return wh.misspelt_plays(events, songs)
+
+
+def recommend_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten songs for every listener that they have not played yet, best first."""
+    star = build_star(spark, source_dir)
+    suggested = suggest_songs(play_counts(star.fact))
+    # A song listed more than once goes by its first title.
+    titles = star.songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    return suggested.join(titles, "song_id").select("user_id", "place", "song_id", "title", "score")
+
+
 def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most played (song title, artist name) groups."""
     s = build_star(spark, source_dir)

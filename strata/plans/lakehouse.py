@@ -108,6 +108,37 @@ def machine_learning_curated(readings_trusted: DataFrame, steps_trusted: DataFra
     return a.join(s, a["timestamp"] == s["__t"], "inner").select(*TRAINING_COLUMNS)
 
 
+def nearest_in_time(readings_trusted: DataFrame, steps_trusted: DataFrame, tolerance: int = 50) -> DataFrame:
+    """Every trusted device reading with the trusted phone readings nearest to it in time,
+    if they are at most ``tolerance`` milliseconds apart; of two equally near times the
+    earlier counts. Identity is not compared, and repeated readings keep their number.
+
+    Distinct times are matched first, by stretches as long as the tolerance reaches, so a
+    device time meets at most one phone time per millisecond in reach. Readings then join
+    on equal times, where Spark can split a frequent one."""
+    length = 2 * tolerance + 1
+
+    def stretch(time):
+        return time - F.pmod(time, F.lit(length))
+
+    phone = readings_trusted.select(F.col("timestamp").alias("near")).distinct().withColumn("stretch", stretch(F.col("near")))
+    at = F.col("sensorReadingTime")
+    reach = F.array_distinct(F.array(stretch(at - tolerance), stretch(at + tolerance)))
+    device = steps_trusted.select(at).distinct().select("sensorReadingTime", F.explode(reach).alias("stretch"))
+    apart = F.abs(F.col("near") - at)
+    nearest = (
+        device.join(phone, "stretch")
+        .where(apart <= tolerance)
+        .groupBy("sensorReadingTime")
+        .agg(F.min(F.struct(apart.alias("apart"), "near"))["near"].alias("near"))
+    )
+    paired = steps_trusted.select("sensorReadingTime", "distanceFromObject").join(nearest, "sensorReadingTime")
+    a = readings_trusted.select(*READING_COLUMNS)
+    return paired.join(a, a["timestamp"] == paired["near"]).select(
+        *READING_COLUMNS, "sensorReadingTime", "distanceFromObject"
+    )
+
+
 def machine_learning_same_customer(
     readings_trusted: DataFrame, steps_trusted: DataFrame, curated: DataFrame
 ) -> DataFrame:

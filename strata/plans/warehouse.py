@@ -9,7 +9,7 @@ user alternative.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -19,6 +19,7 @@ from strata.functions.columns import (
     minutes_between,
     strict_number,
 )
+from strata.operators.similar_text import near_text_pairs
 from strata.operators.ordering import sessions_by_gap, with_previous
 from strata.operators.surrogate import with_dense_id
 from strata.schemas import SONGPLAY_COLUMNS
@@ -447,6 +448,11 @@ def time_dimension(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- diagnostics
 
 
+def _loosely(text: Column) -> Column:
+    """Text without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
 def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """Song plays matching no catalog song exactly, per distinct (song, artist)
     text, with ``near_match`` when a catalog song matches after trimming white
@@ -472,9 +478,7 @@ def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
         "left_anti",
     )
 
-    def norm(c):
-        return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-
+    norm = _loosely
     loose = staged_songs.select(
         norm(F.col("title")).alias("n_song"), norm(F.col("artist_name")).alias("n_artist")
     ).where(F.col("n_song").isNotNull() & F.col("n_artist").isNotNull()).distinct()
@@ -488,6 +492,31 @@ def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
     )
 
 
+def misspelt_plays(staged_events: DataFrame, staged_songs: DataFrame, most: int = 2) -> DataFrame:
+    """Unmatched (song, artist) texts of plays with the catalog song they most likely
+    mean: the nearest (``title``, ``artist_name``), if no more than ``most`` characters of
+    both together are missing, extra or different once case and surrounding white space
+    are ignored. Ties go to the smallest title, then artist name.
+
+    A frequent misspelling is compared once, and only with songs that share a piece of
+    text with it."""
+    unmatched = unmatched_plays(staged_events, staged_songs).drop("near_match")
+    both = F.concat(_loosely(F.col("song")), F.lit("\n"), _loosely(F.col("artist")))
+    plays = unmatched.withColumn("played", both).where("played IS NOT NULL")
+    songs = staged_songs.select("title", "artist_name").distinct()
+    listed = F.concat(_loosely(F.col("title")), F.lit("\n"), _loosely(F.col("artist_name")))
+    songs = songs.withColumn("listed", listed).where("listed IS NOT NULL")
+    met = near_text_pairs(plays, songs, "played", "listed", most)
+    distance = F.levenshtein(_loosely(F.col("song")), _loosely(F.col("title"))) + F.levenshtein(
+        _loosely(F.col("artist")), _loosely(F.col("artist_name"))
+    )
+    compared = plays.join(met, "played").join(songs, "listed").withColumn("distance", distance).where(F.col("distance") <= most)
+    nearest = F.min(F.struct("distance", "title", "artist_name")).alias("best")
+    return compared.groupBy("song", "artist", "plays").agg(nearest).select(
+        "song", "artist", "plays", "best.title", "best.artist_name", "best.distance"
+    )
+
+
 # ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB SQL over the raw input tables, used by the tests as an independent
 # statement of what each function above returns.
