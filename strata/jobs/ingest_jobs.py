@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import raw_json as rj
+from strata.sources.json_types import column_types, typed_lines
 from strata.sources.inventory import source_inventory as inventory
 from strata.sources.sinks import register_table, write_parquet
-from strata.sources.tables import new_run_dir, read_table
+from strata.sources.tables import new_run_dir, read_table, session_setting
 
 STAGING_DB = "strata_staging"
 LANDING_DB = "strata_landing"
 SOURCES_DB = "strata_sources"
+CRAWLED_DB = "strata_crawled_sources"
 
 # Folder, table and loader of each source; a bad line stops the load of the first two.
 STAGED_SOURCES = [
@@ -143,3 +145,22 @@ def ingest_files(spark: SparkSession, root: str, database: str = SOURCES_DB) ->
     for table, path in written.items():
         register_table(spark, database, table, path)
     return spark.read.parquet(report)
+
+
+def crawl_json_types(spark: SparkSession, root: str, database: str = CRAWLED_DB) -> DataFrame:
+    """Register each source under ``root`` with the types that hold the values of all its
+    files; one row per table and column, with the columns whose values only fit as text.
+
+    A later run over more files widens the tables where these need it."""
+    run_dir = new_run_dir(spark, "crawled_sources")
+    found = []
+    for prefix, table, _ in [*STAGED_SOURCES, *LANDING_SOURCES]:
+        lines = rj.raw_lines_from_files(spark, root, prefix)
+        # Else a key repeated inside a value would void its line.
+        with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+            types = column_types(lines).orderBy("column_name").collect()  # one row per column
+        if types:
+            rows = typed_lines(lines, {t.column_name: t.column_type for t in types})
+            register_table(spark, database, table, write_parquet(rows, f"{run_dir}/{table}"))
+        found += [(table, *t) for t in types]
+    return spark.createDataFrame(found, "table_name STRING, column_name STRING, column_type STRING, conflict BOOLEAN, files BIGINT")

@@ -10,7 +10,7 @@ from strata.jobs.star import build_star, staged_inputs
 from strata.plans import warehouse as wh
 from strata.plans.active_listeners import active_listeners, daily_summaries
 from strata.sources.sinks import ensure_database
-from strata.sources.tables import new_run_dir
+from strata.sources.tables import new_run_dir, session_setting
 
 MONTHLY_DB = "strata_monthly"
 MONTH = {"year": F.year, "month": F.month}
@@ -34,13 +34,9 @@ def reload_months(fact: DataFrame, database: str = MONTHLY_DB) -> None:
     """Replace the months that occur in ``fact``; all other folders stay untouched."""
     spark, table = fact.sparkSession, f"`{database}`.`songplays`"
     rows = _with_month(fact).select(*spark.table(table).columns)
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "dynamic")  # insertInto takes it from the session alone
-    try:
+    # insertInto takes the mode from the session alone.
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(setting, before)
 
 
 def plays_in_months(fact: DataFrame, months: DataFrame) -> DataFrame:

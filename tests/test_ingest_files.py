@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from strata.jobs.ingest_jobs import ingest_files
+from strata.jobs.ingest_jobs import crawl_json_types, ingest_files
 from strata.sources.raw_json import raw_lines_from_files
 
 
@@ -66,3 +66,25 @@ def test_every_file_is_reported_and_a_rerun_replaces(spark, tmp_path):
     with pytest.raises(Exception, match="does not convert"):
         ingest_files(spark, write(tmp_path / "second", bad), "ingest_test")
     assert list(tables(spark).values()) == [2, 1, 2, 0, 0]
+
+
+def test_types_hold_the_values_of_all_files(spark, tmp_path):
+    # Made-up values whose files disagree; one line is deliberately malformed.
+    files = {
+        "log_data/a.json": ['{"n": 1, "Big": 5, "f": 1, "t": "7", "b": true, "mix": 1, "o": {"x": 1, "x": 2}, "none": null}', '{"n": '],
+        "log_data/b.json": ['{"n": -2147483648, "big": 3000000000, "f": 1.0, "b": null, "mix": "x"}', '{"huge": 12345678901234567890}'],
+    }
+    root = write(tmp_path, files)
+    got = {r.column_name: (r.column_type, r.conflict, r.files) for r in crawl_json_types(spark, root, "crawl_types_test").collect()}
+    assert got == {
+        "n": ("INT", False, 2), "big": ("BIGINT", False, 2), "f": ("DOUBLE", False, 2), "t": ("STRING", False, 1),
+        "b": ("BOOLEAN", False, 1), "mix": ("STRING", True, 2), "o": ("STRING", True, 1), "none": ("STRING", False, 0),
+        "huge": ("DOUBLE", False, 1),
+    }
+    table = spark.table("crawl_types_test.staging_events")
+    assert sorted(r.big for r in table.where("big IS NOT NULL").collect()) == [5, 3_000_000_000]
+    assert {r.mix for r in table.collect()} == {"1", "x", None}
+    # A file that comes later needs a wider column.
+    write(tmp_path, {"log_data/c.json": ['{"n": 0.5}']})
+    crawl_json_types(spark, root, "crawl_types_test")
+    assert sorted(r.n for r in spark.table("crawl_types_test.staging_events").where("n IS NOT NULL").collect()) == [-2147483648.0, 0.5, 1.0]
