@@ -1,36 +1,54 @@
 """Document fingerprints that tell which paragraphs differ between two versions.
 
-A fingerprint is an invertible Bloom lookup table: every distinct paragraph's digest
-is combined by exclusive or into one cell of each of three tables. Combining the
+Texts are cut into lines, and lines after words that a hash picks, so that a change
+spoils only the pieces around it. A fingerprint is made of invertible Bloom lookup
+tables: pieces are dealt into sections, about twelve each, and within a section every
+distinct piece's digest is combined by exclusive or into one cell of each of three
+tables. Combining the
 cells of two fingerprints cancels the paragraphs they share. A cell with one digest
 left shows it by its check bits; taking that digest out of its other cells frees
 further ones, until all differing digests are recovered. If too many differ for the
 tables, they are built again at twice the size.
 
+Sections keep the work in step with the length of a text. A returned fingerprint has room
+for all pieces of its text, so the pieces, and with them the likeness of any two texts, can
+be recovered from fingerprints alone.
+
 Everything is column expressions over arrays of digests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import with_previous
 from strata.sources.tables import checkpointed, read_table
 
 CHECK_BITS = 24
 SMALLEST = 8
-MOST_SPANS = 1 << 16
-ROWS_PER_BLOCK = 1_000
+PER_SECTION = 12
+WORDS_PER_PIECE = 48
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct non-empty lines; the low bits check the others."""
+    """Digests of the distinct non-empty pieces; the low bits check the others. A piece
+    ends with a line or, every 48 words or so, after a word whose hash says so."""
     check = F.lit((1 << CHECK_BITS) - 1)
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
-    keys = F.transform(lines, lambda line: F.xxhash64(line).bitwiseAND(F.lit(-1 << CHECK_BITS)))
+    words = F.split(F.coalesce(text, F.lit("")), " ")
+    ended = F.transform(words, lambda w: F.when(F.pmod(F.hash(w), F.lit(WORDS_PER_PIECE)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    pieces = F.filter(F.split(F.array_join(ended, " "), "\n"), lambda piece: piece != "")
+    keys = F.transform(pieces, lambda piece: F.xxhash64(piece).bitwiseAND(F.lit(-1 << CHECK_BITS)))
     return F.array_distinct(F.transform(keys, lambda key: key.bitwiseOR(F.xxhash64(key).bitwiseAND(check))))
 
 
+def _section(digest: Column, sections: Column) -> Column:
+    return F.pmod(F.hash(digest), sections)
+
+
 def _places(digest: Column, size: int) -> list[Column]:
     """The digest's cell in each of the three tables, numbered through."""
     spread = F.xxhash64(digest, F.lit(size))
@@ -84,93 +102,124 @@ def recovered(cells: Column, size: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, peel)
 
 
-def likeness(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """``pairs`` with ``differing``, the paragraph digests in one of the arrays
-    ``a`` and ``b`` but not in the other, and ``likeness``, the shared part of all
-    their paragraphs (1 if neither has any). Other columns stay."""
-    waiting, done, size = pairs, [], SMALLEST
+def _peeled(rows: DataFrame, cells: Callable[[int], Column]) -> list[tuple[DataFrame, int]]:
+    """``rows`` with ``found``, the digests recovered from their ``cells`` at a table
+    size; in parts, each with the least size at which all of its rows can be recovered."""
+    waiting, done, size = rows, [], SMALLEST
     while True:
-        cells = F.zip_with(sketch(F.col(a), size), sketch(F.col(b), size), lambda x, y: x.bitwiseXOR(y))
-        tried = checkpointed(waiting.withColumn("__peeled", recovered(cells, size)))
+        tried = checkpointed(waiting.withColumn("__peeled", recovered(cells(size), size)))
         whole = F.forall(F.col("__peeled.cells"), lambda x: x == 0)
-        done.append(tried.where(whole))
+        done.append((tried.where(whole).withColumn("found", F.col("__peeled.found")).drop("__peeled"), size))
         waiting = tried.where(~whole).drop("__peeled")
         if waiting.isEmpty():
-            break
+            return done
         size *= 2
-    solved = done[0]
-    for part in done[1:]:
-        solved = solved.unionByName(part)
-    both, differ = F.size(a) + F.size(b), F.size("__peeled.found")
-    shared = F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ))
-    return solved.withColumn("differing", F.col("__peeled.found")).withColumn("likeness", shared).drop("__peeled")
-
-
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>``: the value in the row with the next smaller
-    integer ``key``; after the smallest comes the largest. Rows without a key stay, with
-    nulls.
-
-    Rows are sorted in blocks of neighbouring keys, each with the first row of the
-    next block, so no task sorts them all. Blocks come from the counts of at most
-    65,536 equal spans of keys, which every task can hold."""
-    unplaced = docs.where(F.col(key).isNull()).select("*", *[F.lit(None).cast(docs.schema[c].dataType).alias(f"next_{c}") for c in columns])
-    docs = docs.where(F.col(key).isNotNull())
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    span = max(1, ((high or 0) - (low or 0)) // (MOST_SPANS - 1) + 1)
-    span_of = F.expr(f"(`{key}` - {low or 0}) div {span}")
-    spans = docs.groupBy(span_of.alias("__span")).agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top"))
-    upto = F.sum("n").over(Window.orderBy("__span"))
-    spans = checkpointed(spans.withColumn("__block", F.floor((upto - 1) / ROWS_PER_BLOCK)))
-    blocks = spans.groupBy("__block").agg(F.max("top").alias("top"))
-    in_order = Window.orderBy("__block")
-    above = F.coalesce(F.lead("__block").over(in_order), F.min("__block").over(Window.partitionBy()))
-    guests = blocks.select(F.col("top").alias(key), above.alias("__block"))
-    own = docs.withColumn("__span", span_of).join(F.broadcast(spans.select("__span", "__block")), "__span").drop("__span")
-    visiting = docs.join(F.broadcast(guests), key).select(*own.columns)
-    both = own.withColumn("__guest", F.lit(False)).unionByName(visiting.withColumn("__guest", F.lit(True)))
-    down = Window.partitionBy("__block").orderBy("__guest", F.col(key).desc())
-    followed = both.select("*", *[F.lead(c).over(down).alias(f"next_{c}") for c in columns])
-    return followed.where("NOT __guest").drop("__guest", "__block").unionByName(unplaced)
+
+
+def differing_digests(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with ``found``, the paragraph digests in one of the arrays ``a`` and
+    ``b`` but not in the other. Other columns stay."""
+
+    def difference(size: int) -> Column:
+        return F.zip_with(sketch(F.col(a), size), sketch(F.col(b), size), lambda x, y: x.bitwiseXOR(y))
+
+    return reduce(DataFrame.unionByName, [part for part, _ in _peeled(pairs, difference)])
+
+
+def likeness(pairs: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
+    """``keys`` and ``likeness``, the shared part of all paragraph digests in the arrays
+    ``a`` and ``b``, for each row of ``pairs`` with a digest. ``keys`` tell rows apart."""
+    sections = F.ceil((F.size(a) + F.size(b)) / PER_SECTION)
+
+    def side(digests: str, first: bool) -> Column:
+        return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(first).alias("first")))
+
+    each = pairs.select(*keys, sections.alias("sections"), F.explode(F.concat(side(a, True), side(b, False))).alias("d"))
+    each = each.select(*keys, "d.*", _section(F.col("d.digest"), F.col("sections")).alias("section"))
+    dealt = each.groupBy(*keys, "section").agg(
+        F.collect_list(F.when(F.col("first"), F.col("digest"))).alias("a"), F.collect_list(F.when(~F.col("first"), F.col("digest"))).alias("b")
+    )
+    compared = differing_digests(dealt, "a", "b")
+    both, differ = F.sum(F.size("a") + F.size("b")), F.sum(F.size("found"))
+    return compared.groupBy(*keys).agg(((both - differ) / (both + differ)).alias("likeness"))
+
+
+def fingerprints(texts: DataFrame, keys: list[str], digests: str) -> DataFrame:
+    """``keys`` and ``fingerprint`` of each row with a digest: the number of digests and the
+    cells of its sections in order, in hexadecimal. ``keys`` tell rows apart. Every section
+    is large enough to recover its digests, so equal texts have equal fingerprints."""
+    sections = F.ceil(F.size(digests) / PER_SECTION)
+    each = texts.select(*keys, F.size(digests).alias("n"), sections.alias("sections"), F.explode(digests).alias("digest"))
+    dealt = each.groupBy(*keys, "n", _section(F.col("digest"), F.col("sections")).alias("section")).agg(F.collect_list("digest").alias("digests"))
+
+    def written(part: DataFrame, size: int) -> DataFrame:
+        cells = F.transform(sketch(F.col("digests"), size), lambda cell: F.lpad(F.hex(cell), 16, "0"))
+        text = F.concat(F.col("section").cast("string"), F.lit("="), F.array_join(cells, ""))
+        return part.select(*keys, "n", F.struct("section", text.alias("text")).alias("part"))
+
+    parts = reduce(DataFrame.unionByName, [written(*p) for p in _peeled(dealt, lambda size: sketch(F.col("digests"), size))])
+    in_order = F.transform(F.array_sort(F.collect_list("part")), lambda p: p["text"])
+    return parts.groupBy(*keys, "n").agg(F.concat_ws(":", F.col("n").cast("string"), F.array_join(in_order, ":")).alias("fingerprint")).drop("n")
+
+
+def with_next(docs: DataFrame, key: str) -> DataFrame:
+    """``docs(key, text)`` with ``n_chars``, ``edited`` (the second half of the text
+    replaced by as much of the start of the next one) and ``next``, the next text's
+    paragraph digests. The next row has the next smaller integer ``key``; after the smallest
+    comes the largest. A row without a key is followed by an empty text. Of rows that share
+    a key, that with the smallest start is next.
+
+    Keys alone are put in order. A text travels to the row before it only as far as that row
+    takes it over."""
+    sized = docs.withColumn("n_chars", F.length("text").cast("long"))
+    takes = sized.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("taker")).agg(F.max(F.floor(F.col("n_chars") / 2)).alias("half"))
+    in_order = with_previous(takes, [], ["taker"], ["taker"])
+    last = takes.agg(F.max("taker")).first()[0]
+    after = in_order.select("taker", "half", F.coalesce("previous_taker", F.lit(last)).alias(key))
+    start = F.substring("text", F.lit(1), F.col("half").cast("int"))
+    given = sized.join(after, key).select("taker", F.struct(start.alias("start"), paragraph_digests(F.col("text")).alias("next")).alias("given"))
+    given = given.groupBy(F.col("taker").alias(key)).agg(F.min("given").alias("given"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    own = F.substring("text", F.lit(1), F.length("text") - half)
+    taken = F.coalesce(F.substring("given.start", F.lit(1), half), F.lit(""))
+    following = F.coalesce("given.next", F.array().cast("array<long>"))
+    return sized.join(given, key, "left").select(key, "text", "n_chars", F.concat(own, taken).alias("edited"), following.alias("next"))
 
 
 def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and that of an edited version, whose second half
     is the start of the next document, with the likeness of the fingerprint to those
     of the edited version and of the next document. A document without an id is
-    followed by an empty one."""
+    followed by an empty one. Repeated rows stay; an empty table gives an empty one."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs, "doc_id", ["text"]).fillna("", ["next_text"]).withColumn("n_chars", F.length("text").cast("long"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     digested = checkpointed(
-        pairs.withColumn("edited", edited).select(
+        with_next(docs, "doc_id").select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "n_chars",
             F.sha2("edited", 256).alias("edited_sha256"),
             paragraph_digests(F.col("text")).alias("own"),
             paragraph_digests(F.col("edited")).alias("edited"),
-            paragraph_digests(F.col("next_text")).alias("next"),
+            "next",
         )
     )
-    others = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), "edited"), F.struct(F.lit("next").alias("kind"), F.col("next").alias("edited"))))
-    compared = likeness(digested.select("row", "own", others.alias("other")).select("row", "own", "other.kind", F.col("other.edited").alias("other")), "own", "other")
-    near = compared.groupBy("row").agg(
-        F.max(F.when(F.col("kind") == "edited", F.col("likeness"))).alias("near_edited"),
-        F.max(F.when(F.col("kind") == "next", F.col("likeness"))).alias("near_next"),
-    )
 
-    def written(digests: str) -> Column:
-        cells = F.transform(sketch(F.col(digests)), lambda cell: F.lpad(F.hex(cell), 16, "0"))
-        return F.concat_ws(":", F.size(digests).cast("string"), F.array_join(cells, ""))
+    def each(*names: str) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col(n).alias("digests")) for n in names])).alias("text")
+
+    pairs = digested.select("row", "own", each("edited", "next")).select("row", "text.kind", "own", F.col("text.digests").alias("other"))
+    texts = digested.select("row", each("own", "edited")).select("row", "text.*")
+
+    def side_by_side(values: DataFrame, column: str, names: dict[str, str]) -> DataFrame:
+        return values.groupBy("row").agg(*[F.max(F.when(F.col("kind") == kind, F.col(column))).alias(n) for kind, n in names.items()])
 
-    return digested.join(near, "row").select(
+    near = side_by_side(likeness(pairs, ["row", "kind"], "own", "other"), "likeness", {"edited": "near_edited", "next": "near_next"})
+    written = side_by_side(fingerprints(texts, ["row", "kind"], "digests"), "fingerprint", {"own": "fingerprint", "edited": "edited_fingerprint"})
+    found = digested.select("row", "doc_id", "n_chars", "edited_sha256").join(near, "row", "left").join(written, "row", "left")
+    return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        written("own").alias("fingerprint"),
-        written("edited").alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
+        *[F.coalesce(c, F.lit("0")).alias(c) for c in ("fingerprint", "edited_fingerprint")],
+        *[F.coalesce(c, F.lit(1.0)).alias(c) for c in ("near_edited", "near_next")],
     )
