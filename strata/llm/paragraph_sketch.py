@@ -105,12 +105,17 @@ def recovered(cells: Column, size: int) -> Column:
 def _peeled(rows: DataFrame, cells: Callable[[int], Column]) -> list[tuple[DataFrame, int]]:
     """``rows`` with ``found``, the digests recovered from their ``cells`` at a table
     size; in parts, each with the least size at which all of its rows can be recovered."""
+
+    def whole(peeled: Column) -> Column:
+        return F.when(F.forall(peeled["cells"], lambda x: x == 0), peeled["found"])
+
     waiting, done, size = rows, [], SMALLEST
     while True:
-        tried = checkpointed(waiting.withColumn("__peeled", recovered(cells(size), size)))
-        whole = F.forall(F.col("__peeled.cells"), lambda x: x == 0)
-        done.append((tried.where(whole).withColumn("found", F.col("__peeled.found")).drop("__peeled"), size))
-        waiting = tried.where(~whole).drop("__peeled")
+        # The one-element array keeps what was peeled, so that it is worked out once.
+        found = F.get(F.transform(F.array(recovered(cells(size), size)), whole), F.lit(0))
+        tried = checkpointed(waiting.withColumn("found", found))
+        done.append((tried.where("found IS NOT NULL"), size))
+        waiting = tried.where("found IS NULL").drop("found")
         if waiting.isEmpty():
             return done
         size *= 2
