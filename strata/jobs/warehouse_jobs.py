@@ -145,6 +145,11 @@ def monthly_growth_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.monthly_growth(build_star(spark, source_dir).fact, approx=True)
 
 
+def song_plays_per_listener_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and distinct songs per listener and day, to watch how widely listeners explore."""
+    return rp.plays_per_listener_day(build_star(spark, source_dir).fact)
+
+
 def top_artists_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifteen most played (artist location, artist name) pairs over all locations."""
     s = build_star(spark, source_dir)

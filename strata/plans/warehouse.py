@@ -694,3 +694,8 @@ SELECT g.song, g.artist, g.plays,
                  AND lower(trim(s.artist_name)) = lower(trim(g.artist))) AS near_match
 FROM grouped g
 """
+
+PLAYS_PER_LISTENER_DAY_SQL = f"""
+SELECT user_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays, count(DISTINCT song_id) AS distinct_songs
+FROM ({SONGPLAY_ROWS_SQL}) WHERE user_id IS NOT NULL GROUP BY ALL
+"""

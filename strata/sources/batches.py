@@ -9,7 +9,7 @@ counts for nothing and can simply run again. One batch runs at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,7 +28,7 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str, database: str, schemas: Mapping[str, str]) -> None:
         self.spark, self.root, self.database, self.schemas = spark, root.rstrip("/"), database, schemas
         self._pending: dict[str, str] = {}
-        self._log = [row for row in self.log().collect()]
+        self._log: list[Row] = self.log().collect()
 
     def log(self) -> DataFrame:
         """One row per committed batch and table, with the rows added and those in total."""
@@ -66,17 +66,19 @@ class BatchStore:
         pending, self._pending = self._pending, {}
         written = {n: self.spark.read.schema(struct(self.schemas[n])).parquet(f"{self.root}/{n}/{f}") for n, f in pending.items()}
         added = {r.table_name: r.row_count for r in row_counts(written).collect()}
-        rows = [Row(batch, name, folder, added[name], self.total(name) + added[name]) for name, folder in pending.items()]
+        rows = [
+            Row(batch=batch, table_name=n, folder=f, added_rows=added[n], total_rows=self.total(n) + added[n]) for n, f in pending.items()
+        ]
         log = self.spark.createDataFrame(rows, LOG_DDL).coalesce(1)
         write_parquet(log, f"{self.root}/log/{batch}-{uuid.uuid4().hex}")
-        self._log = [row for row in self.log().collect()]
-        self.publish()
+        first, self._log = not self._log, [*self._log, *rows]
+        self.publish([name for name in pending if first or added[name]])
 
-    def publish(self) -> None:
-        """Point the views at all committed rows."""
+    def publish(self, names: Iterable[str] | None = None) -> None:
+        """Point the views of some tables, or of all, at all committed rows."""
         ensure_database(self.spark, self.database)
-        for name, ddl in self.schemas.items():
-            columns = struct(ddl).fields
+        for name in self.schemas if names is None else names:
+            columns = struct(self.schemas[name]).fields
             if folders := self._folders(name):
                 names = ", ".join(f"`{c.name}`" for c in columns)
                 query = f"SELECT {names} FROM parquet.`{self.root}/{name}/{{{','.join(folders)}}}`"
