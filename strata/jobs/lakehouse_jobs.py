@@ -159,6 +159,12 @@ def device_owners(spark: SparkSession, source_dir: str) -> DataFrame:
     return lk.device_owners(z.customers, z.readings, z.steps)
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per customer, merged from repeated and differently spelt records,
+    with all devices the customer ever registered."""
+    return lk.customer_master(landing(spark, source_dir).customers)
+
+
 def consent_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per month of their first research, public and friends consent."""
     return lk.consent_timeline(landing(spark, source_dir).customers)

@@ -191,7 +191,9 @@ def append_songplays_batch(
     Batches must not share plays (e.g. one batch per calendar month)."""
     try:
         start = spark.read.parquet(table_path).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         start = 0
     rows = wh.matched_plays(staged_events, staged_songs)
     numbered = with_dense_id(rows, SONGPLAY_COLUMNS, "songplay_id", start, distinct=True)

@@ -1,5 +1,5 @@
-"""Stored forms of the songplays fact for frequent questions: one folder per month, and
-daily summaries of its listeners."""
+"""Stored forms of the songplays fact for frequent questions: one folder per month, daily
+summaries of its listeners, and a cube of all subtotals that a dashboard shows."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from strata.jobs.star import build_star, staged_inputs
 from strata.plans import warehouse as wh
 from strata.plans.active_listeners import active_listeners, daily_summaries
-from strata.sources.sinks import ensure_database
+from strata.plans.reports import activity_cube
+from strata.sources.sinks import ensure_database, register_table, write_parquet
 from strata.sources.tables import new_run_dir, session_setting
 
 MONTHLY_DB = "strata_monthly"
+DASHBOARD_DB = "strata_dashboard"
 MONTH = {"year": F.year, "month": F.month}
 
 
@@ -62,3 +64,14 @@ def active_listeners_by_period(spark: SparkSession, source_dir: str) -> DataFram
     path = f"{new_run_dir(spark, 'daily_listeners')}/summaries"
     daily_summaries(build_star(spark, source_dir).fact).write.mode("append").parquet(path)
     return active_listeners(spark.read.parquet(path))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays and distinct listeners for every combination of month, hour, level and location,
+    with all subtotals, as the table ``activity``. Its files are sorted by kind of subtotal,
+    so that a dashboard reads little more than the rows it shows."""
+    cube = activity_cube(build_star(spark, source_dir).fact)
+    path = f"{new_run_dir(spark, 'dashboard')}/activity"
+    write_parquet(cube.sortWithinPartitions("grouped_by", "month", "hour"), path)
+    register_table(spark, DASHBOARD_DB, "activity", path)
+    return spark.table(f"`{DASHBOARD_DB}`.`activity`")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import epoch_ms_to_timestamp
@@ -318,6 +318,34 @@ def device_sharing_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_master(customers: DataFrame) -> DataFrame:
+    """One record per customer, with all serial numbers ever registered.
+
+    Records with the same email, but for case and white space around it, are one
+    customer's; those without an email are left out. Name, phone and birthday are the
+    latest known. Consent dates come from the latest records alone, as consent may have been
+    withdrawn since an earlier one. Equally late records give the smallest value."""
+    email = F.lower(F.regexp_replace("email", r"(?U)\A\s+|\s+\z", ""))
+    age = F.coalesce(-F.col("lastUpdateDate"), F.lit(2**63 - 1))
+
+    def latest(name: str, known: bool) -> Column:
+        value = F.struct(age.alias("age"), F.col(name).isNull().alias("unknown"), F.col(name).alias("value"))
+        return F.min(F.when(F.col(name).isNotNull(), value) if known else value)["value"].alias(name)
+
+    return (
+        customers.where(F.col("email").isNotNull())
+        .withColumn("email", email)
+        .groupBy("email")
+        .agg(
+            *[latest(name, known=True) for name in ("customerName", "phone", "birthDay")],
+            F.min("registrationDate").alias("registrationDate"),
+            F.max("lastUpdateDate").alias("lastUpdateDate"),
+            *[latest(f"shareWith{kind}AsOfDate", known=False) for kind in ("Research", "Public", "Friends")],
+            F.array_sort(F.collect_set("serialNumber")).alias("serialNumbers"),
+        )
+    )
+
+
 def consent_timeline(customers: DataFrame) -> DataFrame:
     """Customers (distinct emails) by the month, in UTC, of their earliest research,
     public and friends sharing consent; months without any are absent."""
@@ -389,3 +417,18 @@ reach(src, dst) AS (
 SELECT src AS email, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
 """
+
+CUSTOMER_MASTER_SQL = r"""
+WITH r AS (SELECT * REPLACE (lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email)
+           FROM customer_landing WHERE email IS NOT NULL)
+SELECT email,
+       first(customerName ORDER BY lastUpdateDate DESC NULLS LAST, customerName) FILTER (customerName IS NOT NULL),
+       first(phone ORDER BY lastUpdateDate DESC NULLS LAST, phone) FILTER (phone IS NOT NULL),
+       first(birthDay ORDER BY lastUpdateDate DESC NULLS LAST, birthDay) FILTER (birthDay IS NOT NULL),
+       min(registrationDate), max(lastUpdateDate),
+       first(shareWithResearchAsOfDate ORDER BY lastUpdateDate DESC NULLS LAST, shareWithResearchAsOfDate NULLS LAST),
+       first(shareWithPublicAsOfDate ORDER BY lastUpdateDate DESC NULLS LAST, shareWithPublicAsOfDate NULLS LAST),
+       first(shareWithFriendsAsOfDate ORDER BY lastUpdateDate DESC NULLS LAST, shareWithFriendsAsOfDate NULLS LAST),
+       coalesce(list_sort(list(DISTINCT serialNumber) FILTER (serialNumber IS NOT NULL)), [])
+FROM r GROUP BY email
+"""

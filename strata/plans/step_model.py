@@ -32,20 +32,22 @@ def holdout_flag(df: DataFrame, percent: int = 20) -> DataFrame:
 
 def train_step_detector(training: DataFrame, max_iter: int = 20) -> tuple[PipelineModel, DataFrame]:
     """Fit the model on the training split; returns it and a one-row report of
-    held-out RMSE, MAE and R^2 beside the mean-only baseline RMSE."""
+    held-out RMSE, MAE and R^2 beside the mean-only baseline RMSE. Rows without a distance
+    or with an axis that is null or not a number can't be learnt from; the report counts
+    them in ``left_out_rows``."""
+    usable = F.col("label").isNotNull()
+    for axis in FEATURES:
+        usable &= F.col(axis).isNotNull() & ~F.isnan(axis)
     # Materialised once: fitting and evaluation read the data several times.
-    data = checkpointed(
-        holdout_flag(
-            training.where(F.col(LABEL).isNotNull()).select(
-                *FEATURES, F.col(LABEL).cast("double").alias("label")
-            )
-        )
+    every = checkpointed(
+        holdout_flag(training.select(*FEATURES, F.col(LABEL).cast("double").alias("label"))).withColumn("usable", usable)
     )
+    data, left_out = every.where("usable"), every.where("NOT usable").count()
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip"),
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
         ]
     )
@@ -63,13 +65,14 @@ def train_step_detector(training: DataFrame, max_iter: int = 20) -> tuple[Pipeli
                 "linear_regression",
                 train_rows,
                 test_rows,
+                left_out,
                 float(ev.setMetricName("rmse").evaluate(scored)),
                 float(ev.setMetricName("mae").evaluate(scored)),
                 float(ev.setMetricName("r2").evaluate(scored)),
                 float(baseline) if baseline is not None else None,
             )
         ],
-        "model STRING, train_rows BIGINT, test_rows BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, "
+        "model STRING, train_rows BIGINT, test_rows BIGINT, left_out_rows BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, "
         "baseline_rmse DOUBLE",
     )
     return model, report

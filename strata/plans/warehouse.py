@@ -378,8 +378,11 @@ def churned_users(staged_events: DataFrame) -> DataFrame:
     )
     plays = song_plays(events).select(F.col("userId").alias("p_user"), F.col("ts").alias("p_ts"))
     until = churn.select(F.col("user_id").alias("c_user"), F.col("churned_at").alias("c_at"))
+    # The second key makes Spark shuffle both sides for this join, so that it can split a user
+    # with a large share of the plays.
+    same = (plays["p_user"] == until["c_user"]) & (F.hash(plays["p_user"]) == F.hash(until["c_user"]))
     counted = (
-        plays.join(until, (plays["p_user"] == until["c_user"]) & (plays["p_ts"] <= until["c_at"]))
+        plays.join(until, same & (plays["p_ts"] <= until["c_at"]))
         .groupBy(F.col("p_user").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("plays"))
     )

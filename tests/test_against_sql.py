@@ -10,8 +10,10 @@ from strata.jobs import lakehouse_build as lb
 from strata.jobs import lakehouse_jobs as lj
 from strata.jobs import warehouse_build as wb
 from strata.jobs import warehouse_jobs as wj
+from strata.jobs import warehouse_stores as ws
 from strata.plans import lakehouse as lk
 from strata.plans import quality as dq
+from strata.plans import reports as rp
 from strata.plans import warehouse as wh
 from strata.sources import inventory as inv
 from strata.sources import raw_json as rj
@@ -35,6 +37,8 @@ PURE = [
     (lj.device_sharing_groups, lk.DEVICE_SHARING_GROUPS_SQL),
     (lj.device_reading_gaps, lk.DEVICE_READING_GAPS_SQL),
     (lj.recording_sessions, lk.RECORDING_SESSIONS_SQL),
+    (lj.customer_master, lk.CUSTOMER_MASTER_SQL),
+    (ws.dashboard_cube, rp.ACTIVITY_CUBE_SQL),
     (ij.malformed_json_lines, rj.MALFORMED_JSON_LINES_SQL),
     (ij.source_inventory, inv.SOURCE_INVENTORY_SQL),
     (wb.duplicate_key_report, dq.DUPLICATE_KEY_REPORT_SQL),
