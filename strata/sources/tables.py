@@ -23,7 +23,8 @@ def workspace_root(spark: SparkSession) -> str:
 
     Taken from the ``spark.strata.workspace.dir`` session setting; otherwise a
     ``strata`` folder under the cluster's ``spark.checkpoint.dir`` (a shared
-    location by convention); otherwise under ``spark.sql.warehouse.dir``.
+    location by convention); otherwise, on a single machine only, under
+    ``spark.sql.warehouse.dir``, as executors elsewhere may not see that folder.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
@@ -31,6 +32,8 @@ def workspace_root(spark: SparkSession) -> str:
         if ckpt:
             root = f"{ckpt.rstrip('/')}/strata"
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/strata"
     return root.rstrip("/")
 

@@ -7,11 +7,12 @@ import datetime as dt
 import json
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from strata.sources import inventory, raw_json
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, workspace_root
 
 
 def write_files(root: str, files: dict[str, list[str]]) -> None:
@@ -166,3 +167,22 @@ def test_json_folder_exposed_as_typed_table(spark):
     # A second call keeps the existing table.
     ddl.expose_json_folder(spark, "ddl_json_db", "step_trainer_landing", "/nonexistent", STEP_TRAINER_DDL)
     assert spark.table(name).count() == 3
+
+
+@pytest.mark.parametrize(
+    "master, settings, root",
+    [
+        ("local[2]", {}, "/warehouse/strata"),
+        ("spark://host:7077", {"spark.checkpoint.dir": "/shared/"}, "/shared/strata"),
+        ("spark://host:7077", {"spark.strata.workspace.dir": "/runs/", "spark.checkpoint.dir": "/shared"}, "/runs"),
+        ("spark://host:7077", {}, None),
+    ],
+)
+def test_a_cluster_must_name_a_shared_folder(master, settings, root):
+    settings = {"spark.sql.warehouse.dir": "/warehouse"} | settings
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf=SimpleNamespace(get=lambda k, d=None: settings.get(k, d)))
+    if root:
+        assert workspace_root(session) == root
+    else:
+        with pytest.raises(ValueError):
+            workspace_root(session)
