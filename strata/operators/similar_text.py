@@ -3,7 +3,8 @@
 If one text turns into another by at most ``most`` edits, then of ``most + 1`` pieces of
 the one, at least one is untouched and stands in the other, shifted by no more than
 ``most`` places. So pieces are join keys: the pairs that share one are all that can be
-near, and edit distance confirms them. No near pair is lost.
+near, and edit distance confirms them as soon as they meet. No near pair is lost, and only
+near pairs are stored or sent on.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def _places(text: Column, most: int) -> Column:
 
 
 def near_text_pairs(a: DataFrame, b: DataFrame, text_a: str, text_b: str, most: int = 2) -> DataFrame:
-    """Distinct pairs ``(text_a, text_b)`` of texts that share an untouched piece: all
-    pairs within ``most`` edits, and some others. Null texts match nothing."""
+    """Distinct pairs ``(text_a, text_b)`` of texts within ``most`` edits of each other.
+    Null texts match nothing."""
     left = a.select(F.col(text_a)).distinct().select(text_a, F.explode(_places(F.col(text_a), most)).alias("key"))
     right = b.select(F.col(text_b)).distinct().select(text_b, F.explode(_pieces(F.col(text_b), most)).alias("key"))
-    return left.join(right, "key").select(text_a, text_b).distinct()
+    near = F.levenshtein(F.col(text_a), F.col(text_b), most) >= 0  # -1 stands for more than ``most``
+    return left.join(right, "key").where(near).select(text_a, text_b).distinct()

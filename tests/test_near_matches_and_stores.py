@@ -34,6 +34,7 @@ def test_no_near_pair_is_missed(spark, most):
     b = spark.createDataFrame([(t,) for t in [*texts[75:], None]], "b string")
     met = {tuple(r) for r in near_text_pairs(a, b, "a", "b", most).collect()}
     assert met >= {(x, y) for x in texts[:75] for y in texts[75:] if distance(x, y) <= most}
+    assert all(distance(x, y) <= most for x, y in met)
 
 
 def test_misspelt_plays_equal_comparing_all(spark, sf001):
