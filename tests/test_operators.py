@@ -12,6 +12,7 @@ from strata.operators.components import connected_components
 from strata.operators.gating import gate_by_key, semi_gate
 from strata.operators.ordering import with_previous
 from strata.operators.surrogate import with_dense_id
+from strata.sources.tables import session_setting
 
 
 def test_dense_ids_ignore_partitioning(spark):
@@ -124,3 +125,11 @@ def test_dense_ids_with_distinct_drop_repeats_like_distinct_first(spark):
     expected = with_dense_id(df.distinct(), ["a", "b"], "rid", start=3)
     assert sorted(got.collect()) == sorted(expected.collect())
     assert got.count() == len(set(rows))
+
+
+def test_numbering_cuts_rows_into_parts_that_a_task_can_hold(spark):
+    # Without this setting Spark makes small parts of small tables whatever their size limit.
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        rows = with_dense_id(spark.range(3_000_000).select(F.xxhash64("id").alias("v"), F.xxhash64("id", "id").alias("w")), ["v"], "n")
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 3
+    assert rows.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (0, 2_999_999, 3_000_000)
