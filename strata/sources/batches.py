@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from strata.plans.quality import row_counts
 from strata.sources.sinks import cast_to_schema, ensure_database, write_parquet
 from strata.schemas import struct
+from strata.sources.tables import session_setting
 
+# Each batch joins tables that keep growing. Only tables smaller than this go whole through
+# the driver, so that the sum over many batches stays small.
+BROADCAST_LIMIT = "1m"
 LOG_DDL = "batch INT, table_name STRING, folder STRING, added_rows BIGINT, total_rows BIGINT"
 
 
@@ -58,7 +62,8 @@ class BatchStore:
         """Write the running batch's rows of a table; returns them read back."""
         self._pending[name] = uuid.uuid4().hex
         schema = struct(self.schemas[name])
-        path = write_parquet(cast_to_schema(rows, schema), f"{self.root}/{name}/{self._pending[name]}")
+        with session_setting(self.spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT):
+            path = write_parquet(cast_to_schema(rows, schema), f"{self.root}/{name}/{self._pending[name]}")
         return self.spark.read.schema(schema).parquet(path)
 
     def commit(self, batch: int) -> None:

@@ -12,6 +12,7 @@ from strata.jobs.star import staged_inputs
 from strata.plans import quality as dq
 from strata.plans import warehouse as wh
 from strata.schemas import SONGPLAY_COLUMNS
+from strata.sources import batches
 
 
 def same_bag(a, b):
@@ -64,3 +65,12 @@ def test_warehouse_keeps_keys_and_equals_a_full_build(spark, sf001, tmp_path):
     with pytest.raises(dq.RequiredColumnsError):
         inc.update_warehouse(store, 3, (nameless, songs.limit(0)), (events, songs))
     assert {tuple(r) for r in store.read("songplays").collect()} == keys and not store.has(3)
+
+
+def test_a_batch_sends_no_large_table_through_the_driver(spark, tmp_path, monkeypatch, capsys):
+    write = batches.write_parquet
+    monkeypatch.setattr(batches, "write_parquet", lambda rows, path: (rows.explain(), write(rows, path))[1])
+    store = batches.BatchStore(spark, str(tmp_path / "joined"), "joined_batches", {"t": "id BIGINT"})
+    assert store.add("t", spark.range(400_000).join(spark.range(300_000), "id")).count() == 300_000
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
