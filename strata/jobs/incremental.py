@@ -10,6 +10,7 @@ so far would give.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs.lakehouse_jobs import Zones
 from strata.operators.surrogate import with_dense_id
@@ -93,17 +94,21 @@ def update_warehouse(
     if store.has(batch):
         return
     (events, songs), (old_events, old_songs) = new, earlier
-    plays = wh.matched_plays(events, old_songs.unionByName(songs)).unionByName(wh.matched_plays(old_events, songs))
-    known = store.read("songplays").select(*SONGPLAY_COLUMNS)
+    plays = wh.matched_plays(events, old_songs.unionByName(songs))
+    new_songs = not songs.isEmpty()
+    if new_songs:
+        plays = plays.unionByName(wh.matched_plays(old_events, songs))
+        near = F.lit(True)
+    else:
+        # Only plays of the same time can be in the tables already.
+        first, last = events.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+        near = F.col("start_time").between(*[F.lit(t).cast("timestamp_ntz") for t in (first, last)]) | F.col("start_time").isNull()
+    known = store.read("songplays").where(near).select(*SONGPLAY_COLUMNS)
     numbered = with_dense_id(plays.subtract(known), SONGPLAY_COLUMNS, "songplay_id", store.total("songplays"))
     added = {"songplays": store.add("songplays", numbered)}
-    dimensions = {
-        "users": wh.users_dimension(events),
-        "songs": wh.songs_dimension(songs),
-        "artists": wh.artists_dimension(songs),
-        "time": wh.time_dimension(added["songplays"]),
-    }
-    for name, rows in dimensions.items():
-        added[name] = store.add(name, rows.subtract(store.read(name)))
+    added["users"] = store.add("users", wh.users_dimension(events).subtract(store.read("users")))
+    for name, rows in {"songs": wh.songs_dimension(songs), "artists": wh.artists_dimension(songs)}.items():
+        added[name] = store.add(name, rows.subtract(store.read(name)) if new_songs else rows)
+    added["time"] = store.add("time", wh.time_dimension(added["songplays"]).subtract(store.read("time").where(near)))
     dq.assert_no_nulls(dq.null_counts(added))
     store.commit(batch)

@@ -67,6 +67,19 @@ def test_warehouse_keeps_keys_and_equals_a_full_build(spark, sf001, tmp_path):
     assert {tuple(r) for r in store.read("songplays").collect()} == keys and not store.has(3)
 
 
+def test_a_batch_without_new_songs_leaves_earlier_events_unread(spark, sf001, tmp_path):
+    events, songs = staged_inputs(spark, sf001)
+    month = F.date_trunc("month", "ts")
+    first, second = [r[0] for r in events.select(month.alias("m")).distinct().orderBy("m").limit(2).collect()]
+    none = events.limit(0), songs.limit(0)
+    store = inc.warehouse_store(spark, str(tmp_path / "unread"), "unread_events")
+    inc.update_warehouse(store, 1, (events.where(month == F.lit(first)), songs), none)
+    unreadable = events.where(month == F.lit(first)).withColumn("song", F.when(F.col("ts").isNotNull(), F.raise_error(F.lit("read again"))).cast("string"))
+    inc.update_warehouse(store, 2, (events.where(month == F.lit(second)), songs.where("year = -1")), (unreadable, songs))
+    expected = wh.songplay_rows(events.where(month <= F.lit(second)), songs).count()
+    assert store.total("songplays") == expected
+
+
 def test_a_batch_sends_no_large_table_through_the_driver(spark, tmp_path, monkeypatch, capsys):
     write = batches.write_parquet
     monkeypatch.setattr(batches, "write_parquet", lambda rows, path: (rows.explain(), write(rows, path))[1])
