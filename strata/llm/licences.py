@@ -2,11 +2,10 @@
 
 A multinomial logistic regression over hashed word pairs and single words tells the
 licence families, and text that is no notice, apart. It learns from variations of
-the notices below and from a bounded sample of ordinary paragraphs. Half of these
-calibrate it: the least probability that a family needs lets at most one in a
-thousand ordinary paragraphs through, among them those that mention a licence without being a
-notice. A prediction counts only if the paragraph also contains most of the word pairs of
-one of the family's notices.
+the notices below and from all ordinary paragraphs that have a telling word of some
+notice. These calibrate it too: the least probability that a family needs lets at most one
+in a thousand ordinary paragraphs through. A prediction counts only if the paragraph also
+contains most of the word pairs of one of the family's notices.
 
 Training and scoring are Spark ML transformers and column expressions.
 """
@@ -28,6 +27,7 @@ from strata.sources.tables import checkpointed, read_table
 UNKNOWN = "unknown"
 OVERLAP = 0.6
 NOT_A_NOTICE = 0.3
+LET_THROUGH = 0.001
 # Usual notices of each licence family.
 NOTICES = {
     "apache-2.0": [
@@ -132,11 +132,45 @@ def _terms(paragraph: Column) -> Column:
     return F.get(both, F.lit(0))
 
 
-def train_licences(paragraphs: DataFrame, column: str, most_rows: int = 4_000, features: int = 1 << 14) -> LicenceModel:
-    """A classifier of the families in ``NOTICES``. ``paragraphs`` gives about
-    ``most_rows`` ordinary paragraphs, picked by hash, half to learn from and half
-    to calibrate with. A paragraph that mentions licences or copyright is an ordinary one
-    if it has little of any notice."""
+def _telling_words() -> str:
+    """A pattern that every lower-case text with enough of a notice's word pairs matches:
+    of each notice, so many words that without them too few pairs are left."""
+    telling = set()
+    for notice in (n for ns in NOTICES.values() for n in ns):
+        pairs = [pair.split(" ") for pair in _inner_pairs(notice)]
+        left = pairs
+        for word in sorted({w for pair in pairs for w in pair}, key=lambda w: (-len(w), w)):
+            if len(left) < OVERLAP * len(pairs):
+                break
+            telling.add(word)
+            left = [pair for pair in left if word not in pair]
+    # Looking for them only where a word starts takes a fraction of the time.
+    return rf"(?<![a-z0-9])(?:{'|'.join(map(re.escape, sorted(telling)))})"
+
+
+def _has_telling_word(text: Column) -> Column:
+    return F.lower(text).rlike(_telling_words())
+
+
+def _fitted(examples: DataFrame, features: int) -> PipelineModel:
+    """A scorer learnt from ``examples(label, text, copies)``. Classes weigh the same
+    however many paragraphs each has."""
+    sizes = examples.groupBy("label").agg((F.lit(100.0) / F.sum("copies")).alias("share"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
+    ready = hashing.transform(examples.join(F.broadcast(sizes), "label").withColumn("terms", _terms(F.col("text"))))
+    ready = checkpointed(ready.select("label", (F.col("copies") * F.col("share")).alias("weight"), "features"))
+    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40, family="multinomial")
+    fitted: LogisticRegressionModel = regression.fit(ready)
+    return PipelineModel([hashing, fitted])
+
+
+def train_licences(paragraphs: DataFrame, column: str, features: int = 1 << 14) -> LicenceModel:
+    """A classifier of the families in ``NOTICES``. It learns what is no notice from every
+    one of ``paragraphs`` that has a telling word but little of any notice; paragraphs
+    without such a word never have enough of a notice to be taken for one.
+
+    The least probability comes from all of these paragraphs too: each half is scored by
+    a classifier that learnt from the other half."""
     spark = paragraphs.sparkSession
     families = [*NOTICES, UNKNOWN]
     notices = spark.createDataFrame([(float(i), n) for i, f in enumerate(NOTICES) for n in NOTICES[f]], "label double, text string")
@@ -150,28 +184,31 @@ def train_licences(paragraphs: DataFrame, column: str, most_rows: int = 4_000, f
         F.concat(F.lit("Copyright 2020 The Authors. "), F.col("text")),
         F.concat(F.col("text"), F.lit(". See the LICENSE file for details.")),
     )
-    varied = notices.select("label", F.explode(cuts).alias("text"))
-    plain = paragraphs.select(F.col(column).alias("text"))
-    every_notice = [n for family in NOTICES.values() for n in family]
-    mentions = F.col("text").rlike("(?i)licen[sc]e|copyright|SPDX")
-    share = int(1_000_000 * min(1.0, most_rows / max(1, plain.count())))
-    picked = checkpointed(plain.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share))
-    picked = picked.where(~mentions | (_contained(word_pairs(F.col("text")), every_notice) < NOT_A_NOTICE))
-    ordinary = checkpointed(picked.select("text", (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("learn")))
     filler = spark.createDataFrame([("See the file for details",), ("All rights reserved",), ("",)], "text string")
-    negative = ordinary.where("learn").select("text").unionByName(filler)
-    examples = varied.unionByName(negative.select(F.lit(float(len(NOTICES))).alias("label"), "text"))
-    # Classes weigh the same however many paragraphs each has.
-    sizes = examples.groupBy("label").agg((F.lit(100.0) / F.count("text")).alias("weight"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    ready = hashing.transform(examples.join(F.broadcast(sizes), "label").withColumn("terms", _terms(F.col("text"))))
-    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40, family="multinomial")
-    fitted: LogisticRegressionModel = regression.fit(checkpointed(ready.select("label", "weight", "features")))
-    scorer = PipelineModel([hashing, fitted])
-    held = scorer.transform(ordinary.where("NOT learn").withColumn("terms", _terms(F.col("text"))))
-    best = F.array_max(F.slice(vector_to_array("probability"), 1, len(NOTICES)))
-    passing = held.select(F.percentile_approx(best, 0.999, 10_000)).first()[0] or 0.0
-    return LicenceModel(scorer, families, max(0.5, passing))
+    no_notice = F.lit(float(len(NOTICES))).alias("label")
+    known = notices.select("label", F.explode(cuts).alias("text")).unionByName(filler.select(no_notice, "text"))
+    known = known.withColumn("copies", F.lit(1).cast("long"))
+
+    every_notice = [n for family in NOTICES.values() for n in family]
+    telling = paragraphs.where(_has_telling_word(F.col(column))).groupBy(F.col(column).alias("text")).agg(F.count(F.lit(1)).alias("copies"))
+    ordinary = telling.where(_contained(word_pairs(F.col("text")), every_notice) < NOT_A_NOTICE)
+    ordinary = checkpointed(ordinary.select(no_notice, "text", "copies", (F.xxhash64("text") % 2 == 0).alias("first")))
+
+    def scored(half: str, other: str) -> DataFrame:
+        scorer = _fitted(known.unionByName(ordinary.where(other).drop("first")), features)
+        probabilities = vector_to_array("probability")
+        best = F.array_max(F.slice(probabilities, 1, len(NOTICES)))
+        held = scorer.transform(ordinary.where(half).withColumn("terms", _terms(F.col("text"))))
+        # Rounded up, so that there are few different values however many paragraphs.
+        return held.select((F.ceil(best * 10_000) / 10_000).alias("best"), "copies")
+
+    least = 0.5
+    asked = ordinary.agg(F.sum("copies")).first()[0] or 0
+    let_through = paragraphs.count() * LET_THROUGH
+    if asked > let_through:
+        held = scored("first", "NOT first").unionByName(scored("NOT first", "first"))
+        least = max(least, held.select(F.percentile("best", 1 - let_through / asked, F.col("copies"))).first()[0])
+    return LicenceModel(_fitted(known.unionByName(ordinary.drop("first")), features), families, least)
 
 
 def find_licences(paragraphs: DataFrame, column: str, model: LicenceModel, overlap: float = OVERLAP) -> DataFrame:
@@ -191,21 +228,6 @@ def find_licences(paragraphs: DataFrame, column: str, model: LicenceModel, overl
     return confirmed.where(F.col("contained") >= overlap).select(*paragraphs.columns, "family", "probability", "contained")
 
 
-def _telling_words() -> str:
-    """A pattern that every lower-case text with enough of a notice's word pairs matches:
-    of each notice, so many words that without them too few pairs are left."""
-    telling = set()
-    for notice in (n for ns in NOTICES.values() for n in ns):
-        pairs = [pair.split(" ") for pair in _inner_pairs(notice)]
-        left = pairs
-        for word in sorted({w for pair in pairs for w in pair}, key=lambda w: (-len(w), w)):
-            if len(left) < OVERLAP * len(pairs):
-                break
-            telling.add(word)
-            left = [pair for pair in left if word not in pair]
-    return "|".join(map(re.escape, sorted(telling)))
-
-
 def _line_runs(text: Column) -> Column:
     """``(paragraph, lines, notice)`` for every run of lines that may hold a notice: number
     of the first line, how many there are, and the lines.
@@ -219,7 +241,7 @@ def _line_runs(text: Column) -> Column:
     def runs(lines: Column) -> Column:
         sizes = F.transform(lines, lambda line: F.length(F.trim(line)))
         numbers = F.filter(
-            F.transform(lines, lambda line, at: F.when(F.lower(line).rlike(_telling_words()), at)), lambda at: at.isNotNull()
+            F.transform(lines, lambda line, at: F.when(_has_telling_word(line), at)), lambda at: at.isNotNull()
         )
 
         def around(telling: Column) -> Column:
@@ -272,7 +294,7 @@ def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
     # Most documents have no telling word at all.
-    likely = docs.where(F.lower("text").rlike(_telling_words()))
+    likely = docs.where(_has_telling_word(F.col("text")))
     runs = likely.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.explode(_line_runs(F.col("text"))).alias("run"))
     found = find_licences(runs.select("row", "doc_id", "run.*"), "notice", train_licences(paragraphs, "notice"))
     return _best_runs(found)

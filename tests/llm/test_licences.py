@@ -3,8 +3,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.licences import find_licences, licence_notices, train_licences
+from strata.llm.licences import UNKNOWN, _terms, find_licences, licence_notices, train_licences
 from tests.llm.conftest import prose
 
 
@@ -35,6 +36,15 @@ def test_new_wordings_and_ordinary_text(spark, model):
     assert find_licences(df.where("family < 0").toDF("id", "line", "x"), "line", model).count() == 0
 
 
+def test_rare_ordinary_paragraphs_are_learnt_too(spark):
+    # Made-up sentences about other licences, few among many lines.
+    rare = [(f"The boat was licensed under the {name} ferry rules of the harbour",) for name in ("old", "new", "town", "river", "lake")]
+    lines = spark.range(200_000).select(F.concat(F.lit("line "), "id").alias("line")).unionByName(spark.createDataFrame(rare, "line string"))
+    model = train_licences(lines, "line")
+    scored = model.scorer.transform(spark.createDataFrame(rare, "line string").withColumn("terms", _terms(F.col("line"))))
+    assert {model.families[int(r.prediction)] for r in scored.select("prediction").collect()} == {UNKNOWN}
+
+
 def test_wrapped_notices_are_found_once_at_their_first_line(spark, tmp_path):
     # Made-up documents around the usual header of a program's files.
     header = [
