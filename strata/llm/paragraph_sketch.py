@@ -49,13 +49,13 @@ def _section(digest: Column, sections: Column) -> Column:
     return F.pmod(F.hash(digest), sections)
 
 
-def _places(digest: Column, size: int) -> list[Column]:
+def _places(digest: Column, size: int | Column) -> list[Column]:
     """The digest's cell in each of the three tables, numbered through."""
     spread = F.xxhash64(digest, F.lit(size))
     return [F.shiftrightunsigned(spread, 21 * t).bitwiseAND(F.lit(size - 1)) + t * size for t in range(3)]
 
 
-def _toggled(cells: Column, digests: Column, size: int) -> Column:
+def _toggled(cells: Column, digests: Column, size: int | Column) -> Column:
     """The cells after putting in, or taking out, each digest."""
     placed = F.transform(digests, lambda d: F.struct(d.alias("d"), F.array(*_places(d, size)).alias("at")))
 
@@ -71,7 +71,7 @@ def _toggled(cells: Column, digests: Column, size: int) -> Column:
     return F.get(F.transform(F.array(placed), filled), F.lit(0))
 
 
-def sketch(digests: Column, size: int = SMALLEST) -> Column:
+def sketch(digests: Column, size: int | Column = SMALLEST) -> Column:
     """Cells of the three tables of ``size`` (a power of two) cells each."""
     return _toggled(F.array_repeat(F.lit(0).cast("long"), 3 * size), digests, size)
 
@@ -157,14 +157,17 @@ def fingerprints(texts: DataFrame, keys: list[str], digests: str) -> DataFrame:
     each = texts.select(*keys, F.size(digests).alias("n"), sections.alias("sections"), F.explode(digests).alias("digest"))
     dealt = each.groupBy(*keys, "n", _section(F.col("digest"), F.col("sections")).alias("section")).agg(F.collect_list("digest").alias("digests"))
 
-    def written(part: DataFrame, size: int) -> DataFrame:
-        cells = F.transform(sketch(F.col("digests"), size), lambda cell: F.lpad(F.hex(cell), 16, "0"))
-        text = F.concat(F.col("section").cast("string"), F.lit("="), F.array_join(cells, ""))
-        return part.select(*keys, "n", F.struct("section", text.alias("text")).alias("part"))
+    def sized(part: DataFrame, size: int) -> DataFrame:
+        return part.select(*keys, "n", F.struct("section", F.lit(size).alias("size"), "digests").alias("part"))
 
-    parts = reduce(DataFrame.unionByName, [written(*p) for p in _peeled(dealt, lambda size: sketch(F.col("digests"), size))])
-    in_order = F.transform(F.array_sort(F.collect_list("part")), lambda p: p["text"])
-    return parts.groupBy(*keys, "n").agg(F.concat_ws(":", F.col("n").cast("string"), F.array_join(in_order, ":")).alias("fingerprint")).drop("n")
+    def written(part: Column) -> Column:
+        cells = F.transform(sketch(part["digests"], part["size"]), lambda cell: F.lpad(F.hex(cell), 16, "0"))
+        return F.concat(part["section"].cast("string"), F.lit("="), F.array_join(cells, ""))
+
+    # Cells take several times the room of their digests, so they are written last.
+    parts = reduce(DataFrame.unionByName, [sized(*p) for p in _peeled(dealt, lambda size: sketch(F.col("digests"), size))])
+    whole = parts.groupBy(*keys).agg(F.max("n").cast("string").alias("n"), F.array_sort(F.collect_list("part")).alias("parts"))
+    return whole.select(*keys, F.concat_ws(":", "n", F.array_join(F.transform("parts", written), ":")).alias("fingerprint"))
 
 
 def with_next(docs: DataFrame, key: str) -> DataFrame:
@@ -176,19 +179,25 @@ def with_next(docs: DataFrame, key: str) -> DataFrame:
 
     Keys alone are put in order. A text travels to the row before it only as far as that row
     takes it over."""
-    sized = docs.withColumn("n_chars", F.length("text").cast("long"))
-    takes = sized.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("taker")).agg(F.max(F.floor(F.col("n_chars") / 2)).alias("half"))
+    n_chars = F.length("text").cast("long")
+    keyed = docs.select(key, "text").where(F.col(key).isNotNull())
+    takes = keyed.groupBy(F.col(key).alias("taker")).agg(F.max(F.floor(n_chars / 2)).alias("half"))
     in_order = with_previous(takes, [], ["taker"], ["taker"])
     last = takes.agg(F.max("taker")).first()[0]
     after = in_order.select("taker", "half", F.coalesce("previous_taker", F.lit(last)).alias(key))
     start = F.substring("text", F.lit(1), F.col("half").cast("int"))
-    given = sized.join(after, key).select("taker", F.struct(start.alias("start"), paragraph_digests(F.col("text")).alias("next")).alias("given"))
+    # Both joins take the same columns of the same rows, so Spark shuffles the texts once.
+    given = keyed.join(after, key).select("taker", F.struct(start.alias("start"), paragraph_digests(F.col("text")).alias("next")).alias("given"))
     given = given.groupBy(F.col("taker").alias(key)).agg(F.min("given").alias("given"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
+    half = F.floor(n_chars / 2).cast("int")
     own = F.substring("text", F.lit(1), F.length("text") - half)
     taken = F.coalesce(F.substring("given.start", F.lit(1), half), F.lit(""))
-    following = F.coalesce("given.next", F.array().cast("array<long>"))
-    return sized.join(given, key, "left").select(key, "text", "n_chars", F.concat(own, taken).alias("edited"), following.alias("next"))
+    nothing = F.array().cast("array<long>")
+    followed = keyed.join(given, key, "left").select(
+        key, "text", n_chars.alias("n_chars"), F.concat(own, taken).alias("edited"), F.coalesce("given.next", nothing).alias("next")
+    )
+    alone = docs.where(F.col(key).isNull()).select(key, "text", n_chars.alias("n_chars"), own.alias("edited"), nothing.alias("next"))
+    return followed.unionByName(alone)
 
 
 def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,14 +222,12 @@ def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col(n).alias("digests")) for n in names])).alias("text")
 
     pairs = digested.select("row", "own", each("edited", "next")).select("row", "text.kind", "own", F.col("text.digests").alias("other"))
-    texts = digested.select("row", each("own", "edited")).select("row", "text.*")
-
-    def side_by_side(values: DataFrame, column: str, names: dict[str, str]) -> DataFrame:
-        return values.groupBy("row").agg(*[F.max(F.when(F.col("kind") == kind, F.col(column))).alias(n) for kind, n in names.items()])
-
-    near = side_by_side(likeness(pairs, ["row", "kind"], "own", "other"), "likeness", {"edited": "near_edited", "next": "near_next"})
-    written = side_by_side(fingerprints(texts, ["row", "kind"], "digests"), "fingerprint", {"own": "fingerprint", "edited": "edited_fingerprint"})
-    found = digested.select("row", "doc_id", "n_chars", "edited_sha256").join(near, "row", "left").join(written, "row", "left")
+    near = likeness(pairs, ["row", "kind"], "own", "other").groupBy("row").agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col("likeness"))).alias(f"near_{kind}") for kind in ("edited", "next")]
+    )
+    found = digested.select("row", "doc_id", "n_chars", "edited_sha256").join(near, "row", "left")
+    for digests, name in (("own", "fingerprint"), ("edited", "edited_fingerprint")):
+        found = found.join(fingerprints(digested, ["row"], digests).withColumnRenamed("fingerprint", name), "row", "left")
     return found.select(
         "doc_id",
         "n_chars",

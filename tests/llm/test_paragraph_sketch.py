@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.paragraph_sketch import differing_digests, edit_likeness, likeness, paragraph_digests, recovered, with_next
+from strata.sources.tables import session_setting
 from tests.llm.conftest import prose
 
 
@@ -42,6 +44,15 @@ def test_next_row_with_uneven_keys(spark):
     assert with_next(df.where("id < -7"), "id").count() == 0
 
 
+def test_texts_are_shuffled_once(spark, tmp_path, capsys):
+    spark.createDataFrame([(i, prose(i, 50)) for i in range(30)], "id long, text string").write.parquet(str(tmp_path / "texts"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        followed = with_next(spark.read.parquet(str(tmp_path / "texts")), "id")
+        assert len(followed.collect()) == 30
+    followed.explain()
+    assert re.search(r"ReusedExchange \[id#\w+, text#", capsys.readouterr().out)
+
+
 def test_rows_without_an_id_stay(spark, tmp_path):
     rows = [(1, "a\nb"), (2, "c\nd"), (2, "c\nd"), (None, "e\nf"), (None, "e\nf"), (None, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
