@@ -7,6 +7,10 @@ listener has not played yet are the suggestions.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +18,12 @@ from pyspark.sql import functions as F
 from strata.operators.surrogate import with_dense_id
 from strata.sources.tables import checkpointed
 
+# Listeners and songs that one task compares at a time, and listeners whose scores it holds.
+_BLOCK = 16_384
+_SLICE = 256
+# Songs in each group whose highest score is looked at first.
+_GROUP = 32
+
 
 def play_counts(fact: DataFrame) -> DataFrame:
     """``(user_id, song_id, plays)``; plays without a listener or song do not count."""
@@ -21,40 +31,68 @@ def play_counts(fact: DataFrame) -> DataFrame:
     return known.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def _best_unplayed(listeners: pd.DataFrame, songs: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` songs with the highest products for each listener, without the played ones."""
+    if listeners.empty or songs.empty:
+        return pd.DataFrame({"user_id": [], "song": [], "score": []})
+    songs = songs.sort_values("song", ignore_index=True)
+    ids, song_vectors = songs["song"].to_numpy(), np.stack(songs["features"]).astype("float32").T
+    found = []
+    for start in range(0, len(listeners), _SLICE):
+        some = listeners.iloc[start : start + _SLICE]
+        scores = np.stack(some["features"]).astype("float32") @ song_vectors
+        for row, played in enumerate(some["played"]):
+            if played is not None:
+                scores[row, np.searchsorted(ids, played)] = -np.inf
+        # The highest scores of groups of songs give a bound that at least k songs reach.
+        width, least = len(ids) // _GROUP, -np.inf
+        if width >= k:
+            highest = scores[:, : width * _GROUP].reshape(len(some), _GROUP, width).max(axis=1)
+            least = np.partition(highest, -k, axis=1)[:, -k, None]
+        row, column = np.divmod(np.flatnonzero(scores >= least), len(ids))
+        score = scores[row, column]
+        row, column, score = (a[score > -np.inf] for a in (row, column, score))
+        order = np.lexsort((column, -score, row))
+        row, column, score = row[order], column[order], score[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append(pd.DataFrame({"user_id": some["user_id"].to_numpy()[row[kept]], "song": ids[column[kept]], "score": score[kept]}))
+    return pd.concat(found)
+
+
+def best_unplayed(listeners: DataFrame, songs: DataFrame, played: DataFrame, k: int, block: int = _BLOCK) -> DataFrame:
+    """``(user_id, song, score, place)``: for every listener the ``k`` songs not in
+    ``played(user_id, song)`` whose vectors have the highest products with theirs.
+
+    Listeners and songs are cut into blocks, and every pair of blocks is a task of its own,
+    so a task stays as large as it is however many listeners and songs there are."""
+    across, down = (max(1, math.ceil(df.count() / block)) for df in (listeners, songs))
+    keys, pairs = ["listener_block", "song_block"], across * down
+    listener_block = F.pmod(F.hash("user_id"), F.lit(across)).alias("listener_block")
+    song_block = F.pmod(F.col("song"), F.lit(down)).alias("song_block")
+    known = played.groupBy("user_id", song_block).agg(F.collect_set("song").alias("played"))
+    left = listeners.select("*", listener_block, F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("song_block"))
+    left = left.join(known, ["user_id", "song_block"], "left")
+    right = songs.select("*", song_block, F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("listener_block"))
+    # Vectors are small for the work they cause, so Spark must not merge these parts by size.
+    left, right = (df.repartition(pairs, *keys).groupBy(*keys) for df in (left, right))
+    best = left.cogroup(right).applyInPandas(lambda a, b: _best_unplayed(a, b, k), "user_id int, song int, score double")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song"))
+    return best.withColumn("place", place).where(F.col("place") <= k)
+
+
 def suggest_songs(counts: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """``(user_id, place, song_id, score)``: the ``k`` best songs for every listener among
-    those not played yet, or fewer if fewer are left. Ties go to the smaller song id.
-
-    The best songs of most listeners include some that they know, so twice as many are
-    looked at; listeners who then have too few left look at more, four times as many in
-    each round."""
+    those not played yet, or fewer if fewer are left. Ties go to the smaller song id."""
     counts = checkpointed(counts)
     songs = checkpointed(with_dense_id(counts.select("song_id").distinct(), ["song_id"], "song"))
     played = checkpointed(counts.join(songs, "song_id").select("user_id", F.col("song").cast("int").alias("song"), "plays"))
-    total = songs.count()
-    if not total:
+    if songs.isEmpty():
         return counts.select("user_id", F.lit(0).alias("place"), "song_id", F.lit(0.0).alias("score"))
     als = ALS(
         userCol="user_id", itemCol="song", ratingCol="plays", implicitPrefs=True, rank=rank, alpha=10.0, regParam=0.1, seed=seed
     )
     model: ALSModel = als.fit(played)
-    waiting, looked_at, done = played.select("user_id").distinct(), min(total, 2 * k), []
-    while True:
-        best = model.recommendForUserSubset(waiting, looked_at)
-        each = best.select("user_id", F.explode("recommendations").alias("r")).select("user_id", "r.song", F.col("r.rating").cast("double").alias("score"))
-        new = each.join(played, ["user_id", "song"], "left_anti")
-        place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song"))
-        new = checkpointed(new.withColumn("place", place).where(F.col("place") <= k))
-        full = new.where(F.col("place") == k).select("user_id")
-        if looked_at == total:
-            done.append(new)
-            break
-        done.append(new.join(full, "user_id", "left_semi"))
-        waiting = checkpointed(waiting.join(full, "user_id", "left_anti"))
-        if waiting.isEmpty():
-            break
-        looked_at = min(total, 4 * looked_at)
-    found = done[0]
-    for part in done[1:]:
-        found = found.unionByName(part)
+    listener_vectors = model.userFactors.withColumnRenamed("id", "user_id")
+    song_vectors = model.itemFactors.withColumnRenamed("id", "song")
+    found = best_unplayed(listener_vectors, song_vectors, played, k)
     return found.join(songs, "song").select("user_id", "place", "song_id", "score")
