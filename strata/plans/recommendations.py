@@ -37,10 +37,12 @@ def _best_unplayed(listeners: pd.DataFrame, songs: pd.DataFrame, k: int) -> pd.D
         return pd.DataFrame({"user_id": [], "song": [], "score": []})
     songs = songs.sort_values("song", ignore_index=True)
     ids, song_vectors = songs["song"].to_numpy(), np.stack(songs["features"]).astype("float32").T
+    exact = song_vectors.astype("float64")
     found = []
     for start in range(0, len(listeners), _SLICE):
         some = listeners.iloc[start : start + _SLICE]
-        scores = np.stack(some["features"]).astype("float32") @ song_vectors
+        vectors = np.stack(some["features"]).astype("float32")
+        scores = vectors @ song_vectors
         for row, played in enumerate(some["played"]):
             if played is not None:
                 scores[row, np.searchsorted(ids, played)] = -np.inf
@@ -49,9 +51,12 @@ def _best_unplayed(listeners: pd.DataFrame, songs: pd.DataFrame, k: int) -> pd.D
         if width >= k:
             highest = scores[:, : width * _GROUP].reshape(len(some), _GROUP, width).max(axis=1)
             least = np.partition(highest, -k, axis=1)[:, -k, None]
-        row, column = np.divmod(np.flatnonzero(scores >= least), len(ids))
-        score = scores[row, column]
-        row, column, score = (a[score > -np.inf] for a in (row, column, score))
+            least -= np.float32(1e-5) * (1 + np.abs(least))  # products are rounded
+        row, column = np.divmod(np.flatnonzero((scores >= least) & (scores > -np.inf)), len(ids))
+        # Summed in one order for every pair, so that equal vectors get equal scores.
+        score = np.zeros(len(row), "float32")
+        for ours, theirs in zip(vectors.T.astype("float64"), exact):
+            score = (ours[row] * theirs[column] + score).astype("float32")
         order = np.lexsort((column, -score, row))
         row, column, score = row[order], column[order], score[order]
         kept = np.arange(len(row)) - np.searchsorted(row, row) < k
