@@ -17,7 +17,7 @@ from strata.plans import quality as dq
 from strata.plans import warehouse as wh
 from strata.sources.catalog import crawl_zones
 from strata.sources.sinks import write_parquet
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, session_setting
 from tests.fixtures import warehouse_inputs
 
 
@@ -111,3 +111,12 @@ def test_incremental_append_keeps_earlier_ids(spark):
         F.min("songplay_id").alias("lo"), F.max("songplay_id").alias("hi")
     ).orderBy("lo").collect()
     assert all(a.hi < b.lo for a, b in zip(by_month, by_month[1:]))
+
+
+def test_keys_are_counted_in_parts_that_a_task_can_hold(spark):
+    per_key = spark.range(3_000_000).groupBy(F.xxhash64("id")).count()
+    # Without this setting Spark makes small parts of small tables whatever their size limit.
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        parts = wb.counted_in_small_parts(per_key.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("count").alias("n")))
+    assert parts.count() >= 3
+    assert parts.agg(F.sum("n")).first()[0] == 3_000_000
