@@ -120,3 +120,13 @@ def test_keys_are_counted_in_parts_that_a_task_can_hold(spark):
         parts = wb.counted_in_small_parts(per_key.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("count").alias("n")))
     assert parts.count() >= 3
     assert parts.agg(F.sum("n")).first()[0] == 3_000_000
+
+
+def test_clustered_fact_keeps_the_small_parts_of_its_numbering(spark, sf001, monkeypatch):
+    monkeypatch.setattr("strata.operators.surrogate._PARTITION_SIZE", "1k")
+    merging = "spark.sql.adaptive.coalescePartitions"
+    with session_setting(spark, f"{merging}.parallelismFirst", "false"), session_setting(spark, f"{merging}.minPartitionSize", "1k"):
+        fact = wb.cluster_fact_by_time(spark, sf001)
+    ranges = fact.groupBy(F.input_file_name()).agg(F.min("start_time").alias("a"), F.max("start_time").alias("b"))
+    ranges = sorted((r.a, r.b) for r in ranges.collect())
+    assert len(ranges) > 1 and all(b <= a for (_, b), (a, _) in zip(ranges, ranges[1:]))
