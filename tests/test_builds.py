@@ -130,3 +130,11 @@ def test_clustered_fact_keeps_the_small_parts_of_its_numbering(spark, sf001, mon
     ranges = fact.groupBy(F.input_file_name()).agg(F.min("start_time").alias("a"), F.max("start_time").alias("b"))
     ranges = sorted((r.a, r.b) for r in ranges.collect())
     assert len(ranges) > 1 and all(b <= a for (_, b), (a, _) in zip(ranges, ranges[1:]))
+
+
+def test_published_tables_are_built_in_parts_that_a_task_can_hold(spark, sf001, monkeypatch):
+    monkeypatch.setattr(wb, "_BUILT_SIZE", "1k")
+    merging = "spark.sql.adaptive.coalescePartitions"
+    with session_setting(spark, f"{merging}.parallelismFirst", "false"), session_setting(spark, f"{merging}.minPartitionSize", "1k"):
+        tables = wb.publish_warehouse(spark, read_table(spark, sf001, "listen_events"), read_table(spark, sf001, "song_catalog"), "small_parts")
+    assert tables["time"].select(F.input_file_name()).distinct().count() > 1
