@@ -138,3 +138,14 @@ def test_published_tables_are_built_in_parts_that_a_task_can_hold(spark, sf001,
     with session_setting(spark, f"{merging}.parallelismFirst", "false"), session_setting(spark, f"{merging}.minPartitionSize", "1k"):
         tables = wb.publish_warehouse(spark, read_table(spark, sf001, "listen_events"), read_table(spark, sf001, "song_catalog"), "small_parts")
     assert tables["time"].select(F.input_file_name()).distinct().count() > 1
+
+
+def test_reports_are_computed_in_parts_that_a_task_can_hold(spark, sf001, monkeypatch):
+    monkeypatch.setattr(wb, "_BUILT_SIZE", "1k")
+    monkeypatch.setattr(wb, "REPORTS", {"plays_by_time": lambda t: t["songplays"].groupBy("start_time").count()})
+    merging = "spark.sql.adaptive.coalescePartitions"
+    with session_setting(spark, f"{merging}.parallelismFirst", "false"), session_setting(spark, f"{merging}.minPartitionSize", "1k"):
+        wb.publish_reports(spark, sf001)
+    report = spark.table(f"{wb.REPORTS_DB}.plays_by_time")
+    assert report.select(F.input_file_name()).distinct().count() > 1
+    spark.sql(f"DROP TABLE {wb.REPORTS_DB}.plays_by_time")
