@@ -149,3 +149,13 @@ def test_reports_are_computed_in_parts_that_a_task_can_hold(spark, sf001, monkey
     report = spark.table(f"{wb.REPORTS_DB}.plays_by_time")
     assert report.select(F.input_file_name()).distinct().count() > 1
     spark.sql(f"DROP TABLE {wb.REPORTS_DB}.plays_by_time")
+
+
+def test_required_columns_are_checked_in_parts_that_a_task_can_hold(spark, monkeypatch):
+    per_key = spark.range(3_000_000).groupBy(F.xxhash64("id")).count()
+    parts = per_key.groupBy(F.spark_partition_id().alias("part")).agg(F.count_if(F.col("count").isNull()).alias("null_count"))
+    monkeypatch.setattr(wb, "_built_in_memory", lambda *_: {})
+    monkeypatch.setattr(dq, "null_counts", lambda _: parts)
+    # Without this setting Spark makes small parts of small tables whatever their size limit.
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        assert wb.required_columns_check(spark, "").count() >= 3
